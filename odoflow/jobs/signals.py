@@ -14,10 +14,6 @@ def events(src: TableSource, as_of=None, days: float | None = 30) -> DataFrame:
     return upgrade_events(src.upgrade_intent_log, src.profiles, src.auth_users, as_of, days)
 
 
-def upgrade_events_build(spark: SparkSession, source_dir: str, as_of=None, days: float = 30) -> DataFrame:
-    return events(TableSource(spark, source_dir), as_of, days)
-
-
 def signal_kpis(spark: SparkSession, source_dir: str, as_of=None, days: float = 30) -> DataFrame:
     return ops.signal_kpis(events(TableSource(spark, source_dir), as_of, days))
 
