@@ -76,3 +76,7 @@ def never_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def active_users_approx(spark: SparkSession, source_dir: str, as_of=None, days: float = 365) -> DataFrame:
     return ops.active_users_approx(TableSource(spark, source_dir).trips, as_of, days)
+
+
+def pattern_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.user_pattern(TableSource(spark, source_dir).trips)
