@@ -135,7 +135,7 @@ def latest_trips(trips: DataFrame, limit: int = 20) -> DataFrame:
 def recent_trips(trips: DataFrame, profiles: DataFrame, limit: int = 20) -> DataFrame:
     """Live feed of the newest trips with user, tier, distance and duration."""
     latest = latest_trips(trips, limit)
-    ids = _bounded_ids(latest, "id")
+    ids = _bounded_ids(latest, "user_id")
     prof = profiles.join(ids, profiles["id"] == ids["_top_id"], "left_semi")
     return feed_rows(latest, prof).orderBy(F.col("time").desc(), F.col("trip_id").asc())
 
