@@ -112,6 +112,19 @@ def round_half_even(c, places: int) -> Column:
     return F.rint(col(c) * scale) / scale
 
 
+def exact_sum(c) -> Column:
+    """Sum as a decimal, so the total does not depend on the order rows are added in.
+
+    Values are taken to 9 decimal places; rounding such a total is then exact.
+    """
+    return F.sum(col(c).cast("decimal(38,9)"))
+
+
+def round_decimal(c, places: int) -> Column:
+    """Round a decimal half to even at ``places`` decimals and return a double."""
+    return F.bround(col(c), places).cast("double")
+
+
 def safe_pct(num, den) -> Column:
     """100 * num / den, and 0 when den is 0 or null."""
     return F.coalesce(F.try_divide(col(num) * 100.0, col(den)), F.lit(0.0))

@@ -53,13 +53,13 @@ def expense_type_summary(ledger: DataFrame) -> DataFrame:
     """Per type present: records, total and mean (rounded to the cent), receipts; largest first."""
     agg = ledger.groupBy("expense_type").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum("amount").alias("_total"),
+        C.exact_sum("amount").alias("_total"),
         F.count_if("has_receipt").alias("receipts"),
     )
     return agg.select(
         "expense_type", "records",
-        C.round_half_even("_total", 2).alias("total_amount"),
-        C.round_half_even(F.col("_total") / F.col("records"), 2).alias("avg_amount"),
+        C.round_decimal("_total", 2).alias("total_amount"),
+        C.round_decimal(F.col("_total") / F.col("records"), 2).alias("avg_amount"),
         "receipts",
     ).orderBy(F.col("total_amount").desc(), F.col("expense_type").asc())
 
@@ -71,21 +71,21 @@ def top_spenders(ledger: DataFrame, k: int = 10) -> DataFrame:
     owner, so ``max`` carries them through the partial aggregate; the ledger
     total is a one-row aggregate used as a scalar.
     """
-    total = ledger.agg(F.coalesce(F.sum("amount"), F.lit(0.0))).scalar()
+    total = ledger.agg(C.exact_sum("amount")).scalar()
     agg = ledger.groupBy("user_id").agg(
         F.max("user_display").alias("user_display"),
         F.max("subscription_tier").alias("subscription_tier"),
         F.count(F.lit(1)).alias("records"),
-        F.sum("amount").alias("_total"),
+        C.exact_sum("amount").alias("_total"),
         F.count_if("has_receipt").alias("receipts"),
     )
     top = agg.orderBy(F.col("_total").desc(), F.col("user_id").asc()).limit(k)
     return top.select(
         "user_id", "user_display", "subscription_tier", "records",
-        C.round_half_even("_total", 2).alias("total_amount"),
-        C.round_half_even(F.col("_total") / F.col("records"), 2).alias("avg_amount"),
+        C.round_decimal("_total", 2).alias("total_amount"),
+        C.round_decimal(F.col("_total") / F.col("records"), 2).alias("avg_amount"),
         "receipts",
-        C.round_half_even(C.safe_pct("_total", total), 1).alias("share_pct"),
+        F.coalesce(C.round_decimal(F.try_divide(F.col("_total") * 100, total), 1), F.lit(0.0)).alias("share_pct"),
         "_total",
     ).orderBy(F.col("_total").desc(), F.col("user_id").asc()).drop("_total")
 

@@ -140,7 +140,7 @@ def trip_period_summary(logs: DataFrame, period: str = "day") -> DataFrame:
             F.count(F.lit(1)).alias("trips"),
             F.count_distinct("user_id").alias("unique_users"),
             F.count_if("is_completed").alias("completed_trips"),
-            C.round_half_even(F.sum("distance"), 1).alias("total_distance"),
+            C.round_decimal(C.exact_sum("distance"), 1).alias("total_distance"),
         )
         .select("*", C.round_half_even(C.safe_pct("completed_trips", "trips"), 1).alias("completion_rate"))
         .orderBy(F.col("period_start").desc())

@@ -37,7 +37,7 @@ def users_at_risk(profiles: DataFrame, trips: DataFrame, as_of=None, inactivity_
     t = distinct_trips(trips, "user_id", "created_at", "actual_distance", "mileage")
     per_user = t.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("trip_count"),
-        C.round_half_even(F.sum(C.trip_distance()), 1).alias("total_distance"),
+        C.round_decimal(C.exact_sum(C.trip_distance()), 1).alias("total_distance"),
         F.max("created_at").alias("last_trip"),
     ).withColumn("days_since_last_trip", C.elapsed_days("last_trip", as_of))
     idle = per_user.where(F.col("days_since_last_trip") > inactivity_days)
