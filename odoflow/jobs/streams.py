@@ -29,10 +29,10 @@ def _table_glob(source_dir: str, table: str) -> str:
 
 def stream_trip_feed(spark: SparkSession, source_dir: str, sink_dir: str | None = None,
                      checkpoint_dir: str | None = None, watermark: str | None = None,
-                     trigger: dict | None = None) -> DataFrame:
+                     trigger: dict | None = None, files_per_batch: int | None = None) -> DataFrame:
     prepare_session(spark)
     sink, checkpoint = _paths(spark, "trip_feed", sink_dir, checkpoint_dir)
-    stream = feeds.read_stream(spark, _table_glob(source_dir, "trips"), feeds.TRIP_SCHEMA)
+    stream = feeds.read_stream(spark, _table_glob(source_dir, "trips"), feeds.TRIP_SCHEMA, files_per_batch)
     view = feeds.trip_feed(stream, TableSource(spark, source_dir).profiles, watermark)
     feeds.start_append(view, sink, checkpoint, trigger or AVAILABLE_NOW).awaitTermination()
     return spark.read.parquet(sink)
@@ -40,10 +40,10 @@ def stream_trip_feed(spark: SparkSession, source_dir: str, sink_dir: str | None
 
 def stream_hourly_trips(spark: SparkSession, source_dir: str, sink_dir: str | None = None,
                         checkpoint_dir: str | None = None, watermark: str | None = None,
-                        trigger: dict | None = None) -> DataFrame:
+                        trigger: dict | None = None, files_per_batch: int | None = None) -> DataFrame:
     prepare_session(spark)
     sink, checkpoint = _paths(spark, "hourly_trips", sink_dir, checkpoint_dir)
-    stream = feeds.read_stream(spark, _table_glob(source_dir, "trips"), feeds.TRIP_SCHEMA)
+    stream = feeds.read_stream(spark, _table_glob(source_dir, "trips"), feeds.TRIP_SCHEMA, files_per_batch)
     feeds.start_complete(feeds.hourly_trips(stream, watermark), sink, checkpoint,
                          trigger or AVAILABLE_NOW).awaitTermination()
     return spark.read.parquet(sink)
@@ -51,10 +51,11 @@ def stream_hourly_trips(spark: SparkSession, source_dir: str, sink_dir: str | No
 
 def stream_signal_timeline(spark: SparkSession, source_dir: str, granularity: str = "hour",
                            sink_dir: str | None = None, checkpoint_dir: str | None = None,
-                           watermark: str | None = None, trigger: dict | None = None) -> DataFrame:
+                           watermark: str | None = None, trigger: dict | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
     prepare_session(spark)
     sink, checkpoint = _paths(spark, "signal_timeline", sink_dir, checkpoint_dir)
-    stream = feeds.read_stream(spark, _table_glob(source_dir, "upgrade_intent_log"), feeds.LOG_SCHEMA)
+    stream = feeds.read_stream(spark, _table_glob(source_dir, "upgrade_intent_log"), feeds.LOG_SCHEMA, files_per_batch)
     feeds.start_complete(feeds.signal_timeline(stream, granularity, watermark), sink, checkpoint,
                          trigger or AVAILABLE_NOW).awaitTermination()
     return spark.read.parquet(sink)
@@ -62,11 +63,12 @@ def stream_signal_timeline(spark: SparkSession, source_dir: str, granularity: st
 
 def stream_upgrade_events_ingest(spark: SparkSession, source_dir: str, sink_dir: str | None = None,
                                  checkpoint_dir: str | None = None, watermark: str | None = None,
-                                 trigger: dict | None = None) -> DataFrame:
+                                 trigger: dict | None = None, files_per_batch: int | None = None) -> DataFrame:
     prepare_session(spark)
     sink, checkpoint = _paths(spark, "upgrade_events", sink_dir, checkpoint_dir)
     src = TableSource(spark, source_dir)
-    stream = feeds.read_stream(spark, _table_glob(source_dir, "upgrade_intent_log"), feeds.LOG_SCHEMA)
+    stream = feeds.read_stream(spark, _table_glob(source_dir, "upgrade_intent_log"), feeds.LOG_SCHEMA,
+                               files_per_batch)
     view = feeds.upgrade_events(stream, src.profiles, src.auth_users, watermark)
     feeds.start_append(view, sink, checkpoint, trigger or AVAILABLE_NOW, ["event_date"]).awaitTermination()
     return spark.read.parquet(sink).select(*EVENT_COLUMNS)
