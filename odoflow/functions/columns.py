@@ -113,11 +113,20 @@ def round_half_even(c, places: int) -> Column:
 
 
 def exact_sum(c) -> Column:
-    """Sum as a decimal, so the total does not depend on the order rows are added in.
+    """Sum that does not depend on the order rows are added in, as a decimal.
 
-    Values are taken to 9 decimal places; rounding such a total is then exact.
+    Each value is split into whole units and millionths, and both parts are
+    summed as longs (exact integer sums that keep Spark's hash aggregate and
+    map-side partial aggregation); the total is then rebuilt as a decimal, so
+    rounding it is exact. Values are taken to 6 decimal places.
     """
-    return F.sum(col(c).cast("decimal(38,9)"))
+    v = col(c)
+    whole = F.floor(v)
+    micros = F.rint((v - whole) * 1_000_000).cast("long")
+    return (
+        F.sum(whole.cast("long")).cast("decimal(38,6)")
+        + F.sum(micros).cast("decimal(38,6)") / F.lit(1_000_000)
+    ).cast("decimal(38,6)")
 
 
 def round_decimal(c, places: int) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from odoflow.operators import expenses as ops
-from odoflow.plans.ledger import expense_ledger
+from odoflow.plans.ledger import expense_ledger, expense_ledger_core
 from odoflow.sources import TableSource
 
 
@@ -18,26 +18,36 @@ def ledger(src: TableSource, as_of=None, days: float | None = 90) -> DataFrame:
     )
 
 
+def ledger_core(src: TableSource, as_of=None, days: float | None = 90) -> DataFrame:
+    """The ledger rows without owner details, for metrics that do not show owners."""
+    return expense_ledger_core(
+        src.read_optional("gas_expenses"), src.read_optional("maintenance_expenses"),
+        src.read_optional("custom_expenses"), src.read_optional("trip_expenses"), src.trips, as_of, days,
+    )
+
+
 def expense_kpis(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_kpis(ledger(TableSource(spark, source_dir), as_of, days))
+    return ops.expense_kpis(ledger_core(TableSource(spark, source_dir), as_of, days))
 
 
 def expense_type_share(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_type_share(ledger(TableSource(spark, source_dir), as_of, days))
+    return ops.expense_type_share(ledger_core(TableSource(spark, source_dir), as_of, days))
 
 
 def expense_daily_trend(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_daily_trend(ledger(TableSource(spark, source_dir), as_of, days))
+    return ops.expense_daily_trend(ledger_core(TableSource(spark, source_dir), as_of, days))
 
 
 def expense_type_summary(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_type_summary(ledger(TableSource(spark, source_dir), as_of, days))
+    return ops.expense_type_summary(ledger_core(TableSource(spark, source_dir), as_of, days))
 
 
 def top_spenders(spark: SparkSession, source_dir: str, as_of=None, days: float = 90, k: int = 10) -> DataFrame:
-    return ops.top_spenders(ledger(TableSource(spark, source_dir), as_of, days), k)
+    src = TableSource(spark, source_dir)
+    return ops.top_spenders(ledger_core(src, as_of, days), src.profiles, k)
 
 
 def expense_records(spark: SparkSession, source_dir: str, as_of=None, days: float = 90,
                     limit: int = 100) -> DataFrame:
-    return ops.expense_records(ledger(TableSource(spark, source_dir), as_of, days), limit)
+    src = TableSource(spark, source_dir)
+    return ops.expense_records(ledger_core(src, as_of, days), src.profiles, limit)

@@ -10,12 +10,12 @@ from odoflow.sources import TableSource
 
 def revenue_kpis(spark: SparkSession, source_dir: str, prices: dict | None = None) -> DataFrame:
     src = TableSource(spark, source_dir)
-    return ops.revenue_kpis(src.profiles, ops.price_table(spark, prices))
+    return ops.revenue_kpis(src.profiles, prices)
 
 
 def revenue_by_tier(spark: SparkSession, source_dir: str, prices: dict | None = None) -> DataFrame:
     src = TableSource(spark, source_dir)
-    return ops.revenue_by_tier(src.profiles, ops.price_table(spark, prices))
+    return ops.revenue_by_tier(src.profiles, prices)
 
 
 def period_growth(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Expense summaries over the ledger built by ``plans.ledger.expense_ledger``."""
+"""Expense summaries over the ledger built by ``plans.ledger``.
+
+The summaries take the core ledger (no owner details); the rankings attach
+owner name and tier only to their top rows.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
-from odoflow.plans.ledger import EXPENSE_TYPES
+from odoflow.plans.ledger import EXPENSE_TYPES, attach_owner_details
 
 
 def expense_kpis(ledger: DataFrame) -> DataFrame:
@@ -64,23 +68,24 @@ def expense_type_summary(ledger: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_amount").desc(), F.col("expense_type").asc())
 
 
-def top_spenders(ledger: DataFrame, k: int = 10) -> DataFrame:
+def top_spenders(ledger: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` owners with the largest spend and their share of all spend.
 
-    Ownerless rows form one group. Display name and tier are constant per
-    owner, so ``max`` carries them through the partial aggregate; the ledger
-    total is a one-row aggregate used as a scalar.
+    Ownerless rows form one group. Owners are ranked on numeric aggregates
+    alone; display name and tier are attached to the ``k`` winners only, by
+    a join against profiles cut down to those ids. The ledger total is a
+    one-row aggregate used as a scalar.
     """
     total = ledger.agg(C.exact_sum("amount")).scalar()
     agg = ledger.groupBy("user_id").agg(
-        F.max("user_display").alias("user_display"),
-        F.max("subscription_tier").alias("subscription_tier"),
         F.count(F.lit(1)).alias("records"),
         C.exact_sum("amount").alias("_total"),
         F.count_if("has_receipt").alias("receipts"),
     )
     top = agg.orderBy(F.col("_total").desc(), F.col("user_id").asc()).limit(k)
-    return top.select(
+    ids = F.broadcast(top.select(F.col("user_id").alias("_top_id")))
+    owners = profiles.join(ids, profiles["id"] == ids["_top_id"], "left_semi")
+    return attach_owner_details(top, owners).select(
         "user_id", "user_display", "subscription_tier", "records",
         C.round_decimal("_total", 2).alias("total_amount"),
         C.round_decimal(F.col("_total") / F.col("records"), 2).alias("avg_amount"),
@@ -90,11 +95,14 @@ def top_spenders(ledger: DataFrame, k: int = 10) -> DataFrame:
     ).orderBy(F.col("_total").desc(), F.col("user_id").asc()).drop("_total")
 
 
-def expense_records(ledger: DataFrame, limit: int = 100) -> DataFrame:
+def expense_records(ledger: DataFrame, profiles: DataFrame, limit: int = 100) -> DataFrame:
     """The newest ledger rows for review and export (amount rounded to the cent)."""
-    newest = ledger.orderBy(F.col("created_at").desc(), F.col("expense_type").asc(), F.col("id").asc()).limit(limit)
-    return newest.select(
+    order = [F.col("created_at").desc(), F.col("expense_type").asc(), F.col("id").asc()]
+    newest = ledger.orderBy(*order).limit(limit)
+    ids = F.broadcast(newest.select(F.col("user_id").alias("_top_id")))
+    owners = profiles.join(ids, profiles["id"] == ids["_top_id"], "left_semi")
+    return attach_owner_details(newest, owners).select(
         "id", "created_at", "expense_date", "user_display", "subscription_tier", "expense_type",
         "expense_subtype", C.round_half_even("amount", 2).alias("amount"), "vendor", "place_name",
         "trip_id", "has_receipt", "notes",
-    ).orderBy(F.col("created_at").desc(), F.col("expense_type").asc(), F.col("id").asc())
+    ).orderBy(*order)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
@@ -15,54 +15,59 @@ from odoflow.plans.trips import distinct_trips
 DEFAULT_PRICES = {"free": "0", "basic": "9.99", "premium": "19.99", "pro": "39.99", "enterprise": "99.99"}
 
 
-def price_table(spark: SparkSession, prices: dict | None = None) -> DataFrame:
-    """``tier, price decimal(10,2), tier_order`` from a price mapping (a handful of rows)."""
-    prices = prices or DEFAULT_PRICES
-    rows = [(tier, Decimal(str(price)), i) for i, (tier, price) in enumerate(prices.items())]
-    return spark.createDataFrame(rows, "tier string, price decimal(10,2), tier_order int")
-
-
-def _tier_counts(profiles: DataFrame, prices: DataFrame) -> DataFrame:
-    """Profiles per stored tier text, priced. Aggregated before the join, so the
-    join sees one row per distinct tier text; the price list is a handful of rows."""
-    counts = profiles.groupBy(F.col("subscription_tier").alias("_tier")).agg(F.count(F.lit(1)).alias("users"))
-    priced = counts.join(F.broadcast(prices), counts["_tier"] == prices["tier"], "left")
-    return priced.select("_tier", "users", F.coalesce("price", F.lit(Decimal("0.00"))).cast("decimal(10,2)").alias("price"))
+def tier_price(tier: Column, prices: dict | None = None) -> Column:
+    """Monthly price of a stored tier text as decimal(10,2); exact match, else 0."""
+    expr = F.lit(Decimal("0.00")).cast("decimal(10,2)")
+    for name, price in reversed(list((prices or DEFAULT_PRICES).items())):
+        expr = F.when(tier == F.lit(name), F.lit(Decimal(str(price))).cast("decimal(10,2)")).otherwise(expr)
+    return expr
 
 
-def revenue_kpis(profiles: DataFrame, prices: DataFrame) -> DataFrame:
-    """MRR, ARR, ARPU, total and paying users, paid tiers and paying share.
+def revenue_kpis(profiles: DataFrame, prices: dict | None = None) -> DataFrame:
+    """MRR, ARR, ARPU, total and paying users, paid tiers and paying share, in one pass.
 
-    Money is summed as decimals, exact to the cent.
+    Money is summed as decimals, exact to the cent. ``paid_tiers`` counts the
+    priced tiers that occur, from one per-tier count each.
     """
-    tiers = _tier_counts(profiles, prices)
-    agg = tiers.agg(
-        F.coalesce(F.sum(F.col("users") * F.col("price")), F.lit(Decimal("0.00"))).cast("decimal(20,2)").alias("mrr"),
-        F.coalesce(F.sum("users"), F.lit(0)).cast("bigint").alias("total_users"),
-        F.coalesce(F.sum(F.when(F.col("price") > 0, F.col("users"))), F.lit(0)).cast("bigint").alias("paying_users"),
-        F.count_if(F.col("price") > 0).alias("paid_tiers"),
+    prices = prices or DEFAULT_PRICES
+    tier = F.col("subscription_tier")
+    price = tier_price(tier, prices)
+    paid = [name for name, p in prices.items() if Decimal(str(p)) > 0]
+    agg = profiles.agg(
+        F.coalesce(F.sum(price), F.lit(Decimal("0.00"))).cast("decimal(20,2)").alias("mrr"),
+        F.count(F.lit(1)).alias("total_users"),
+        F.count_if(price > 0).alias("paying_users"),
+        *[F.count_if(tier == F.lit(name)).alias(f"_n_{i}") for i, name in enumerate(paid)],
     )
+    paid_tiers = sum((F.when(F.col(f"_n_{i}") > 0, 1).otherwise(0) for i in range(len(paid))), F.lit(0))
     return agg.select(
         "mrr",
         (F.col("mrr") * 12).cast("decimal(20,2)").alias("arr"),
         C.safe_ratio(F.col("mrr").cast("double"), "total_users").alias("arpu"),
-        "total_users", "paying_users", "paid_tiers",
+        "total_users", "paying_users", paid_tiers.cast("bigint").alias("paid_tiers"),
         C.safe_pct("paying_users", "total_users").alias("paying_share"),
     )
 
 
-def revenue_by_tier(profiles: DataFrame, prices: DataFrame) -> DataFrame:
-    """Users, price, revenue and user share of every priced tier, empty tiers included."""
-    counts = profiles.groupBy(F.col("subscription_tier").alias("_tier")).agg(F.count(F.lit(1)).alias("_users"))
-    all_users = profiles.agg(F.count(F.lit(1))).scalar()
-    joined = F.broadcast(prices).join(counts, prices["tier"] == counts["_tier"], "left")
-    users = F.coalesce("_users", F.lit(0)).cast("bigint")
-    return joined.select(
-        "tier", "price", users.alias("users"),
-        (users * F.col("price")).cast("decimal(20,2)").alias("revenue"),
-        C.safe_pct(users, all_users).alias("percent_of_users"),
-        "tier_order",
-    ).orderBy("tier_order").drop("tier_order")
+def revenue_by_tier(profiles: DataFrame, prices: dict | None = None) -> DataFrame:
+    """Users, price, revenue and user share of every priced tier, empty tiers included, in one pass."""
+    prices = prices or DEFAULT_PRICES
+    tier = F.col("subscription_tier")
+    items = list(prices.items())
+    agg = profiles.agg(
+        F.count(F.lit(1)).alias("_all"),
+        *[F.count_if(tier == F.lit(name)).alias(f"_n_{i}") for i, (name, _) in enumerate(items)],
+    )
+    rows = F.array(*[
+        F.struct(
+            F.lit(name).alias("tier"), F.lit(Decimal(str(p))).cast("decimal(10,2)").alias("price"),
+            F.col(f"_n_{i}").alias("users"),
+            (F.col(f"_n_{i}") * F.lit(Decimal(str(p)))).cast("decimal(20,2)").alias("revenue"),
+            C.safe_pct(f"_n_{i}", "_all").alias("percent_of_users"),
+        )
+        for i, (name, p) in enumerate(items)
+    ])
+    return agg.select(F.inline(rows))
 
 
 def _period_counts(df: DataFrame, ts: str, metric: str, as_of, periods) -> DataFrame:

@@ -102,7 +102,14 @@ def trip_expenses_harmonize(trip_expenses: DataFrame, trips: DataFrame) -> DataF
     needs_owner = C.is_blank("user_id")
     owned = base.where(~needs_owner)
     orphans = base.where(needs_owner).drop("user_id")
-    owners = trips.select(F.col("id").alias("_trip_id"), F.col("user_id").alias("_owner")).distinct()
+    # Only the trips these expenses point at are looked up (copies of a trip
+    # share one owner, so they are reduced to one row per trip id).
+    wanted = orphans.select(F.col("trip_id").alias("_wanted")).where(F.col("_wanted").isNotNull()).distinct()
+    owners = (
+        trips.select(F.col("id").alias("_trip_id"), F.col("user_id").alias("_owner"))
+        .join(wanted, F.col("_trip_id") == wanted["_wanted"], "left_semi")
+        .distinct()
+    )
     resolved = orphans.join(owners, orphans["trip_id"] == owners["_trip_id"], "left").select(
         *[F.coalesce(F.col("_owner"), F.lit("")).alias("user_id") if c == "user_id" else F.col(c)
           for c in base.columns]
@@ -110,15 +117,17 @@ def trip_expenses_harmonize(trip_expenses: DataFrame, trips: DataFrame) -> DataF
     return owned.unionByName(resolved)
 
 
-def expense_ledger(gas: DataFrame | None, maintenance: DataFrame | None, custom: DataFrame | None,
-                   trip_expenses: DataFrame | None, trips: DataFrame, profiles: DataFrame,
-                   as_of=None, days: float | None = 90) -> DataFrame:
-    """Union of the expense sources that exist, from the last ``days`` by ``created_at``.
+CORE_COLUMNS = [c for c in LEDGER_COLUMNS if c not in ("full_name", "subscription_tier", "user_display")]
+
+
+def expense_ledger_core(gas: DataFrame | None, maintenance: DataFrame | None, custom: DataFrame | None,
+                        trip_expenses: DataFrame | None, trips: DataFrame, as_of=None,
+                        days: float | None = 90) -> DataFrame:
+    """Union of the expense sources that exist, from the last ``days`` by ``created_at``, without owner details.
 
     Amounts are clipped at 0; null ids, notes and receipts become ''; null
-    vendor, place and subtype become '-'. Owner name and tier come from
-    profiles. Ownerless rows (user id '') can never match a profile, so they
-    skip the profile join instead of forming one hot join key.
+    vendor, place and subtype become '-'. Metrics that need no owner name or
+    tier read this frame and skip the profile join altogether.
     """
 
     def window(df):
@@ -141,7 +150,7 @@ def expense_ledger(gas: DataFrame | None, maintenance: DataFrame | None, custom:
     def blank(c):
         return F.coalesce(F.col(c), F.lit(""))
 
-    clean = union.select(
+    return union.select(
         "id", "expense_type", dash("expense_subtype").alias("expense_subtype"),
         F.greatest(F.coalesce("amount", F.lit(0.0)), F.lit(0.0)).alias("amount"),
         blank("user_id").alias("user_id"), blank("trip_id").alias("trip_id"), "created_at",
@@ -149,15 +158,30 @@ def expense_ledger(gas: DataFrame | None, maintenance: DataFrame | None, custom:
         blank("notes").alias("notes"), blank("receipt_image_url").alias("receipt_image_url"),
         (C.strip_ws(F.coalesce("receipt_image_url", F.lit(""))) != "").alias("has_receipt"),
     )
+
+
+def attach_owner_details(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``full_name``, ``subscription_tier`` ('-' without a profile) and ``user_display`` by ``user_id``.
+
+    Ownerless rows (user id '') can never match a profile, so they skip the
+    join instead of forming one hot join key.
+    """
     prof = profiles.select(F.col("id").alias("_pid"), "full_name", F.col("subscription_tier").alias("_tier"))
-    owned = clean.where(F.col("user_id") != "")
+    owned = rows.where(F.col("user_id") != "")
     with_owner = owned.join(prof, owned["user_id"] == prof["_pid"], "left").drop("_pid")
-    ownerless = clean.where(F.col("user_id") == "").select(
+    ownerless = rows.where(F.col("user_id") == "").select(
         "*", F.lit(None).cast("string").alias("full_name"), F.lit(None).cast("string").alias("_tier")
     )
     return with_owner.unionByName(ownerless).select(
-        *[c for c in LEDGER_COLUMNS if c not in ("full_name", "subscription_tier", "user_display")],
-        "full_name",
+        *[c for c in rows.columns], "full_name",
         F.coalesce("_tier", F.lit("-")).alias("subscription_tier"),
         C.user_display("full_name", "user_id").alias("user_display"),
     )
+
+
+def expense_ledger(gas: DataFrame | None, maintenance: DataFrame | None, custom: DataFrame | None,
+                   trip_expenses: DataFrame | None, trips: DataFrame, profiles: DataFrame,
+                   as_of=None, days: float | None = 90) -> DataFrame:
+    """The full ledger: the core rows with owner name, tier and display name."""
+    core = expense_ledger_core(gas, maintenance, custom, trip_expenses, trips, as_of, days)
+    return attach_owner_details(core, profiles).select(*LEDGER_COLUMNS)
