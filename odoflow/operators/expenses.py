@@ -74,14 +74,14 @@ def top_spenders(ledger: DataFrame, profiles: DataFrame, k: int = 10) -> DataFra
     Ownerless rows form one group. Owners are ranked on numeric aggregates
     alone; display name and tier are attached to the ``k`` winners only, by
     a join against profiles cut down to those ids. The ledger total is a
-    one-row aggregate used as a scalar.
+    sum of the per-owner totals, a one-row aggregate used as a scalar.
     """
-    total = ledger.agg(C.exact_sum("amount")).scalar()
     agg = ledger.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("records"),
         C.exact_sum("amount").alias("_total"),
         F.count_if("has_receipt").alias("receipts"),
     )
+    total = agg.agg(F.sum("_total")).scalar()
     top = agg.orderBy(F.col("_total").desc(), F.col("user_id").asc()).limit(k)
     ids = F.broadcast(top.select(F.col("user_id").alias("_top_id")))
     owners = profiles.join(ids, profiles["id"] == ids["_top_id"], "left_semi")

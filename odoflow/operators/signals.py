@@ -1,7 +1,8 @@
 """Upgrade signals: headline, funnel, timeline, per-user summary and feeds.
 
-Every operator takes the events built by ``plans.events.upgrade_events``
-(after any facet filter).
+Operators take the parsed events of ``plans.events.upgrade_events_core``
+(after any facet filter). Contact details are attached late: per user after
+aggregating, or to the newest rows of a feed only.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
+from odoflow.plans.accounts import account_emails
+from odoflow.plans.events import enrich_events
 
 UPGRADE_INTENT, CONVERSION_EVENT = "upgrade_intent", "conversion_event"
 
@@ -82,26 +85,28 @@ def signal_timeline(events: DataFrame, days: float = 30) -> DataFrame:
     )
 
 
-def signal_user_summary(events: DataFrame) -> DataFrame:
+def signal_user_summary(events: DataFrame, profiles: DataFrame, raw_auth: DataFrame) -> DataFrame:
     """Per user: display name, email, events, intents, conversions, first and last signal.
 
-    Name and email are constant per user, so ``max`` carries them through the
-    partial aggregate.
+    Events are aggregated per user first; name and email are then looked up
+    once per user (events without a user form one group and match nothing).
     """
     kind = F.col("event_kind")
     agg = events.groupBy("user_id").agg(
-        F.max("full_name").alias("_name"),
-        F.max("email").alias("_email"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(kind == UPGRADE_INTENT).alias("intents"),
         F.count_if(kind == CONVERSION_EVENT).alias("conversions"),
         F.min("event_ts").alias("first_signal"),
         F.max("event_ts").alias("last_signal"),
     )
-    return agg.select(
+    prof = profiles.select(F.col("id").alias("_pid"), F.col("full_name").alias("_name"))
+    emails = account_emails(raw_auth)
+    joined = agg.join(prof, agg["user_id"] == prof["_pid"], "left").join(
+        emails, F.col("user_id") == emails["_auth_id"], "left")
+    return joined.select(
         "user_id",
         C.user_display("_name", "user_id", blank_names=False).alias("display"),
-        F.coalesce("_email", F.lit("-")).alias("email"),
+        F.coalesce("email", F.lit("-")).alias("email"),
         "events", "intents", "conversions", "first_signal", "last_signal",
     ).orderBy(F.col("events").desc(), F.col("user_id").asc_nulls_first())
 
@@ -126,14 +131,23 @@ def top_actions(events: DataFrame, k: int = 10) -> DataFrame:
     return _top_counts(events, F.col("action_label"), "action", k)
 
 
-def signal_feed(events: DataFrame, limit: int = 100) -> DataFrame:
-    """The newest events formatted for review and export; missing text is '-'."""
-    newest = events.orderBy(F.col("event_ts").desc_nulls_last(), F.col("id").asc()).limit(limit)
+def signal_feed(events: DataFrame, profiles: DataFrame, raw_auth: DataFrame, limit: int = 100) -> DataFrame:
+    """The newest events formatted for review and export; missing text is '-'.
+
+    Contact details are attached to the ``limit`` newest events only, from
+    profiles and accounts cut down to their users (at most ``limit`` ids).
+    """
+    order = [F.col("event_ts").desc_nulls_last(), F.col("id").asc()]
+    newest = events.orderBy(*order).limit(limit)
+    ids = F.broadcast(newest.select(F.col("user_id").alias("_top_id")))
+    prof = profiles.join(ids, profiles["id"] == ids["_top_id"], "left_semi")
+    auth = raw_auth.join(ids, raw_auth["id"] == ids["_top_id"], "left_semi")
+    enriched = enrich_events(newest, prof, auth)
 
     def text(c):
         return F.coalesce(F.col(c), F.lit("-")).alias(c)
 
-    return newest.select(
+    return enriched.select(
         "id", F.col("event_ts").alias("time"),
         C.user_display("full_name", "user_id", blank_names=False).alias("user"),
         text("email"), text("event_family"), text("action_label"), text("feature_display"),
@@ -143,18 +157,24 @@ def signal_feed(events: DataFrame, limit: int = 100) -> DataFrame:
     ).orderBy(F.col("time").desc_nulls_last(), F.col("id").asc())
 
 
-def facet_options(events: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The distinct non-null values each signal and expense filter offers, ranked per facet."""
-    event_facets = {"family": "event_family", "platform": "platform", "feature": "feature_display",
-                    "signal_tier": "subscription_tier"}
-    ledger_facets = {"expense_type": "expense_type", "expense_tier": "subscription_tier"}
+def facet_options(events: DataFrame, ledger: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The distinct non-null values each signal and expense filter offers, ranked per facet.
 
-    def long_form(df, facets):
-        return df.select(F.inline(F.array(*[
-            F.struct(F.lit(name).alias("facet"), F.col(column).alias("value")) for name, column in facets.items()
-        ])))
-
-    values = long_form(events, event_facets).unionByName(long_form(ledger, ledger_facets))
+    Tier facets need owner tiers; they are resolved on distinct (user, tier)
+    pairs rather than on every event or expense row.
+    """
+    tiers = profiles.select(F.col("id").alias("_pid"), F.col("subscription_tier").alias("_profile_tier"))
+    event_users = events.select("user_id", "_event_tier").distinct()
+    signal_tiers = event_users.join(tiers, event_users["user_id"] == tiers["_pid"], "left").select(
+        F.lit("signal_tier").alias("facet"), F.coalesce("_event_tier", "_profile_tier").alias("value"))
+    ledger_users = ledger.select("user_id").distinct()
+    expense_tiers = ledger_users.join(tiers, ledger_users["user_id"] == tiers["_pid"], "left").select(
+        F.lit("expense_tier").alias("facet"), F.coalesce("_profile_tier", F.lit("-")).alias("value"))
+    plain = events.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("facet"), F.col(column).alias("value"))
+        for name, column in {"family": "event_family", "platform": "platform", "feature": "feature_display"}.items()
+    ]))).unionByName(ledger.select(F.lit("expense_type").alias("facet"), F.col("expense_type").alias("value")))
+    values = plain.unionByName(signal_tiers).unionByName(expense_tiers)
     distinct = values.where(F.col("value").isNotNull()).distinct()
     # Ranks values within a facet; a facet's window holds its output rows only.
     order = Window.partitionBy("facet").orderBy(F.col("value").asc())

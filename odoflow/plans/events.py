@@ -97,13 +97,19 @@ def enrich_events(events: DataFrame, profiles: DataFrame, raw_auth: DataFrame) -
     )
 
 
-def upgrade_events(log: DataFrame, profiles: DataFrame, raw_auth: DataFrame, as_of=None,
-                   days: float | None = 30) -> DataFrame:
-    """Analysis-ready upgrade events of the last ``days`` (None: all, null times kept).
+def upgrade_events_core(log: DataFrame, as_of=None, days: float | None = 30) -> DataFrame:
+    """Parsed upgrade events of the last ``days`` (None: all, null times kept), without contact details.
 
-    Re-sent copies of a log row (same id) count once.
+    Re-sent copies of a log row (same id) count once. Metrics that show no
+    contact details read this frame and skip the profile and account joins.
     """
     if days is not None:
         log = log.where(C.since("timestamp", as_of, days))
     distinct_log = log.select("id", "user_id", "feature_name", "timestamp", "metadata").distinct()
-    return enrich_events(parse_events(distinct_log), profiles, raw_auth)
+    return parse_events(distinct_log)
+
+
+def upgrade_events(log: DataFrame, profiles: DataFrame, raw_auth: DataFrame, as_of=None,
+                   days: float | None = 30) -> DataFrame:
+    """Analysis-ready upgrade events of the last ``days`` with contact details."""
+    return enrich_events(upgrade_events_core(log, as_of, days), profiles, raw_auth)
