@@ -42,6 +42,21 @@ def since(ts, as_of, days: float) -> Column:
     return col(ts) >= days_before(as_of, days)
 
 
+def between_days(ts, as_of, start_days: float, end_days: float) -> Column:
+    """Half-open lookback range: ``as_of - start_days <= ts < as_of - end_days``."""
+    return (col(ts) >= days_before(as_of, start_days)) & (col(ts) < days_before(as_of, end_days))
+
+
+def coerce_numeric(c, default: float | None = None, lower: float | None = None) -> Column:
+    """A number from text or a number: unparseable and NaN become null, then ``default``; optional lower clip."""
+    value = F.nanvl(col(c).try_cast("double"), F.lit(None).cast("double"))
+    if default is not None:
+        value = F.coalesce(value, F.lit(float(default)))
+    if lower is not None:
+        value = F.when(value < lower, F.lit(float(lower))).otherwise(value)
+    return value
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (tabs and newlines too, unlike ``trim``)."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
@@ -167,6 +182,37 @@ def weekday_number(ts) -> Column:
     return (F.weekday(col(ts)) + 1).cast("int")
 
 
+def calendar_parts(ts) -> Column:
+    """UTC date, hour, full weekday name, full month name and ISO week of ``ts``, as a struct."""
+    t = col(ts)
+    return F.struct(
+        F.to_date(t).alias("date"), F.hour(t).alias("hour"), F.date_format(t, "EEEE").alias("weekday"),
+        F.date_format(t, "MMMM").alias("month"), F.weekofyear(t).alias("iso_week"),
+    )
+
+
+PERIOD_UNITS = ("hour", "day", "week", "month")
+
+
+def period_bucket(ts, unit: str) -> Column:
+    """Start of the UTC hour, day, Monday week or month holding ``ts``."""
+    if unit not in PERIOD_UNITS:
+        raise ValueError(f"unit must be one of {PERIOD_UNITS}")
+    return F.date_trunc(unit, col(ts))
+
+
+def period_bucket_label(ts, unit: str) -> Column:
+    """Label of a period: 'yyyy-MM-dd HH:00', 'yyyy-MM-dd', 'Week of yyyy-MM-dd' or 'yyyy-MM'."""
+    start = period_bucket(ts, unit)
+    if unit == "hour":
+        return F.date_format(start, "yyyy-MM-dd HH:00")
+    if unit == "week":
+        return F.concat(F.lit("Week of "), F.date_format(start, "yyyy-MM-dd"))
+    if unit == "month":
+        return F.date_format(start, "yyyy-MM")
+    return F.date_format(start, "yyyy-MM-dd")
+
+
 def title_case(c) -> Column:
     """Upper-case each letter that follows a non-letter, lower-case the others.
 
@@ -267,6 +313,17 @@ def period_change(current, previous) -> Column:
     )
 
 
+def period_change_record(current, previous) -> Column:
+    """Both values, absolute change, percent change rounded to 0.1, and trend from the unrounded percent."""
+    pct = period_change(current, previous)
+    return F.struct(
+        col(current).alias("current"), col(previous).alias("previous"),
+        (col(current) - col(previous)).alias("change_absolute"),
+        round_half_even(pct, 1).alias("change_percent"),
+        F.when(pct > 0, "up").when(pct < 0, "down").otherwise("stable").alias("trend"),
+    )
+
+
 def parse_mixed_timestamp(c) -> Column:
     """ISO-8601 text with any fraction length and optional offset to a UTC instant.
 

@@ -50,6 +50,25 @@ def merge_batch(snapshot: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_versions(rows)
 
 
+def table_update(df: DataFrame, assignments: dict[str, Column], predicate: Column) -> DataFrame:
+    """A new snapshot of ``df`` with ``assignments`` applied to the rows matching ``predicate``.
+
+    A predicate is required (an update without one is refused); rows where it
+    is null are left unchanged. Columns keep their types.
+    """
+    if predicate is None:
+        raise ValueError("an update needs a predicate")
+    unknown = set(assignments) - set(df.columns)
+    if unknown:
+        raise ValueError(f"unknown columns: {sorted(unknown)}")
+    hit = F.coalesce(predicate, F.lit(False))
+    types = dict(df.dtypes)
+    return df.select(*[
+        F.when(hit, assignments[c].cast(types[c])).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+        for c in df.columns
+    ])
+
+
 def delete_cascade(profiles: DataFrame, trips: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
     """Profiles without those matching ``predicate``, and trips without their trips.
 

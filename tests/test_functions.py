@@ -134,3 +134,60 @@ def test_event_parsing_with_odd_metadata(spark):
     assert (got["e6"].event_family, got["e6"].feature_display, got["e6"].platform, got["e6"].trip_id) == \
         ("Other", "reports", "ios", "42")
     assert got["e6"].action_label == "Tax Report"
+
+
+def test_coerce_numeric(spark):
+    got = one_column(spark, ["12.5", "abc", None, "NaN", "-3"], lambda c: C.coerce_numeric(c, default=0.0, lower=0.0))
+    assert got == [12.5, 0.0, 0.0, 0.0, 0.0]
+    raw = one_column(spark, ["12.5", "abc", "NaN"], C.coerce_numeric)
+    assert raw == [12.5, None, None]
+
+
+def test_calendar_parts_and_period_buckets(spark):
+    ts = dt.datetime(2026, 1, 1, 13, 45, tzinfo=UTC)
+    df = spark.createDataFrame([(ts,)], "ts timestamp")
+    parts = df.select(C.calendar_parts("ts").alias("p")).first().p
+    assert (parts.date, parts.hour, parts.weekday, parts.month, parts.iso_week) == (
+        dt.date(2026, 1, 1), 13, "Thursday", "January", 1)
+    labels = df.select(*[C.period_bucket_label("ts", u).alias(u) for u in C.PERIOD_UNITS]).first()
+    assert tuple(labels) == ("2026-01-01 13:00", "2026-01-01", "Week of 2025-12-29", "2026-01")
+
+
+def test_period_change_record(spark):
+    df = spark.createDataFrame([(15, 10), (5, 10), (0, 0)], "c long, p long")
+    got = [r[0] for r in df.select(C.period_change_record("c", "p")).collect()]
+    assert [(g.change_absolute, g.change_percent, g.trend) for g in got] == [
+        (5, 50.0, "up"), (-5, -50.0, "down"), (0, 0.0, "stable")]
+
+
+def test_between_days_is_half_open(spark):
+    as_of = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    values = [as_of - dt.timedelta(days=14), as_of - dt.timedelta(days=7), as_of - dt.timedelta(days=10)]
+    got = one_column(spark, values, lambda c: C.between_days(c, as_of, 14, 7), "timestamp")
+    assert got == [True, False, True]
+
+
+def test_table_update_needs_predicate_and_keeps_types(spark):
+    from odoflow.sinks.tables import table_update
+    df = spark.createDataFrame([("a", 1.0), ("b", 2.0), (None, 3.0)], "id string, v double")
+    out = table_update(df, {"v": F.lit(0)}, F.col("id") == "b")
+    assert [tuple(r) for r in out.collect()] == [("a", 1.0), ("b", 0.0), (None, 3.0)]
+    assert dict(out.dtypes)["v"] == "double"
+
+
+def test_enrichment_keeps_rows_and_falls_back_to_existing_email(spark):
+    from odoflow.operators.enrich import email_lookup, profile_enrich
+    # Made-up accounts: one id appears twice, one fact has no account.
+    auth = spark.createDataFrame(
+        [("u1", "a@x", dt.datetime(2025, 1, 1), None), ("u1", "b@x", dt.datetime(2025, 2, 1), None)],
+        "id string, email string, created_at timestamp, last_sign_in_at timestamp",
+    ).select("*", F.lit(None).cast("string").alias("phone"),
+             F.lit(None).cast("struct<provider:string,providers:array<string>>").alias("app_metadata"),
+             F.lit(None).cast("timestamp").alias("email_confirmed_at"), F.lit(None).cast("timestamp").alias("confirmed_at"))
+    facts = spark.createDataFrame([("f1", "u1", "old@x"), ("f2", "u2", "keep@x"), ("f3", None, None)],
+                                  "fid string, user_id string, email string")
+    got = {r.fid: r.email for r in email_lookup(facts, auth).collect()}
+    assert got == {"f1": "a@x", "f2": "keep@x", "f3": None}
+    profiles = spark.createDataFrame([("u1", "Ann", None, "pro")],
+                                     "id string, full_name string, phone_number string, subscription_tier string")
+    assert profile_enrich(facts, profiles).count() == 3
