@@ -8,8 +8,11 @@ temporary views, and SQL functions over them:
 * ``top_profiles_by_trips(lim)`` -- the profile leaderboard;
 * ``cohort_retention_monthly()`` -- monthly signup cohort retention.
 
-The clock is fixed when the functions are registered. Parameters are used in
-projections, never inside aggregates, so the bodies decorrelate into joins.
+The clock is fixed when the functions are registered. Table-function
+parameters are used in projections, never inside aggregates, so the bodies
+decorrelate into plain joins. The scalar ``active_users`` keeps its argument
+as a one-row relation that Spark broadcasts into a nested-loop join; with one
+row on the broadcast side that join is a filter over the trips scan.
 """
 
 from __future__ import annotations
