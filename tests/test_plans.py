@@ -41,3 +41,15 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_leaderboard_broadcasts_only_the_top_ids(spark, sf001):
     text = plan_text(leaderboards.top_active_users(spark, sf001))
     assert "TakeOrderedAndProject" in text and "BroadcastHashJoin LeftSemi" in text
+
+
+def test_column_samples_are_limited_before_the_shuffle(spark, sf001):
+    from odoflow.operators.profiling import column_profile
+    from odoflow.sources import TableSource
+    text = plan_text(column_profile({"trips": TableSource(spark, sf001).trips}))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_per_user_sums_use_hash_aggregation(spark, sf001):
+    for job in (scoring.users_at_risk, expenses.top_spenders, trips.trip_period_summary, signals.signal_user_summary):
+        assert "SortAggregate" not in plan_text(job(spark, sf001))
