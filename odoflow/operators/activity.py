@@ -278,8 +278,8 @@ def cumulative_signups(profiles: DataFrame, n: int = 30) -> DataFrame:
 
 
 def never_active_users(profiles: DataFrame, trips: DataFrame) -> DataFrame:
-    """Profiles whose id matches no trip owner."""
-    owners = trips.select(F.col("user_id").alias("_owner"))
+    """Profiles whose id matches no trip owner (owners are made distinct first)."""
+    owners = trips.select(F.col("user_id").alias("_owner")).distinct()
     return profiles.join(owners, profiles["id"] == owners["_owner"], "left_anti").select(
         "id", "full_name", "subscription_tier", "created_at"
     )

@@ -190,13 +190,15 @@ def relationship_inference(tables: dict[str, DataFrame], aliases: dict | None =
     """Per inferred foreign key: rows with a value, rows whose value matches the referenced id, the rest."""
     parts = []
     for table, column, ref in reference_candidates(tables, aliases):
-        values = tables[table].select(F.col(column).alias("_v")).where(
-            F.col("_v").isNotNull() & (F.col("_v") != "")
-        )
+        # Rows are counted per value first, so a value held by a large share of
+        # rows reaches the join as one row.
+        values = tables[table].where(F.col(column).isNotNull() & (F.col(column) != "")).groupBy(
+            F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
         keys = tables[ref].select(F.col("id").alias("_k")).distinct()
         joined = values.join(keys, values["_v"] == keys["_k"], "left")
         parts.append(joined.agg(
-            F.count(F.lit(1)).alias("with_value"), F.count("_k").alias("matched"),
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("with_value"),
+            F.coalesce(F.sum(F.when(F.col("_k").isNotNull(), F.col("_n"))), F.lit(0)).alias("matched"),
         ).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(ref).alias("ref_table"),
             "with_value", "matched", (F.col("with_value") - F.col("matched")).alias("unmatched"),

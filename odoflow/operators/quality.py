@@ -126,7 +126,7 @@ def constraint_check(profiles: DataFrame, trips: DataFrame, auth_users: DataFram
     """Violation counts of keys and checks the storage does not enforce, rows as stored.
 
     Each table is checked in one aggregate (plus one grouping for its key),
-    and the trip-to-profile key with one anti-join.
+    and the trip-to-profile key with one anti-join of per-owner row counts.
     """
     by_email = auth_users.where(F.col("email").isNotNull()).groupBy("email").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -138,7 +138,8 @@ def constraint_check(profiles: DataFrame, trips: DataFrame, auth_users: DataFram
         + F.when(F.col("_n") > 1, F.col("_null_ids")).otherwise(0)
     ), F.lit(0)))
     profile_ids = profiles.select(F.col("id").alias("_pid"))
-    orphans = trips.join(profile_ids, trips["user_id"] == profile_ids["_pid"], "left_anti")
+    per_owner = trips.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_owner.join(profile_ids, per_owner["user_id"] == profile_ids["_pid"], "left_anti")
     trip_checks = trips.agg(
         F.count_if(F.col("user_id").isNull()).alias("user_id_not_null"),
         F.count_if(F.col("created_at").isNull()).alias("created_at_not_null"),
@@ -150,7 +151,7 @@ def constraint_check(profiles: DataFrame, trips: DataFrame, auth_users: DataFram
         _key_violations(trips).scalar().alias("trips_pk"),
         _key_violations(auth_users).scalar().alias("auth_pk"),
         email_dupes.scalar().alias("unique_email"),
-        orphans.agg(F.count(F.lit(1))).scalar().alias("user_foreign_key"),
+        orphans.agg(F.coalesce(F.sum("_n"), F.lit(0))).scalar().alias("user_foreign_key"),
     )
     rows = (
         _rows("profiles", [("primary_key", "profiles_pk")])

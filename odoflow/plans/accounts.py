@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
@@ -10,31 +10,36 @@ from odoflow.functions import columns as C
 AUTH_COLUMNS = ["id", "email", "phone", "provider", "created_at", "email_confirmed_at", "last_sign_in_at"]
 
 
+_MAX_MICROS = 2 ** 62
+
+
 def auth_users_normalize(raw: DataFrame) -> DataFrame:
     """One row per account id with provider and confirmation time resolved.
 
     Null ids are dropped. Among rows sharing an id the earliest ``created_at``
-    wins, then the latest ``last_sign_in_at`` (null lowest). Provider is a
-    non-empty ``app_metadata.provider``, else the first of its ``providers``.
-    The window is partitioned by account id, which is close to unique.
+    wins, then the latest ``last_sign_in_at`` (null lowest); remaining ties are
+    identical rows. The choice is a ``max`` over a struct whose leading fields
+    encode that order, so it runs as an aggregate with map-side partial
+    aggregation: any number of copies of one account is reduced before the
+    shuffle instead of meeting in one task. Provider is a non-empty
+    ``app_metadata.provider``, else the first of its ``providers``.
     """
     meta = F.col("app_metadata")
     provider = F.when(
         meta.getField("provider").isNotNull() & (meta.getField("provider") != ""),
         meta.getField("provider"),
     ).otherwise(F.get(meta.getField("providers"), 0))
-    order = Window.partitionBy("id").orderBy(F.col("created_at").asc(), F.col("last_sign_in_at").desc_nulls_last())
-    return (
-        raw.where(F.col("id").isNotNull())
-        .select(
-            "id", "email", "phone", provider.alias("provider"), "created_at",
-            F.coalesce("email_confirmed_at", "confirmed_at").alias("email_confirmed_at"),
-            "last_sign_in_at",
-        )
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") == 1)
-        .select(*AUTH_COLUMNS)
+    rank = F.struct(
+        (-F.coalesce(F.unix_micros("created_at"), F.lit(_MAX_MICROS))).alias("_created"),
+        F.coalesce(F.unix_micros("last_sign_in_at"), F.lit(-_MAX_MICROS)).alias("_signed_in"),
+        *[F.col(c).alias(c) for c in ("email", "phone")],
+        provider.alias("provider"),
+        "created_at",
+        F.coalesce("email_confirmed_at", "confirmed_at").alias("email_confirmed_at"),
+        "last_sign_in_at",
     )
+    best = raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(rank).alias("_best"))
+    return best.select("id", *[F.col(f"_best.{c}").alias(c) for c in AUTH_COLUMNS if c != "id"])
 
 
 def account_emails(raw_auth: DataFrame) -> DataFrame:
@@ -82,12 +87,13 @@ def registration_source(auth_raw: DataFrame | None, legacy_users: DataFrame | No
         elif kind == "legacy":
             confirmed = [c for c in ("email_confirmed_at", "confirmed_at") if c in df.columns]
             date = F.coalesce(*[F.col(c) for c in confirmed]) if confirmed else F.lit(None).cast("timestamp")
-            first = Window.partitionBy("id").orderBy(F.col("created_at").asc_nulls_last())
+            earliest = F.struct(
+                F.coalesce(F.unix_micros("created_at"), F.lit(_MAX_MICROS)).alias("_created"),
+                F.to_date(date).alias("registration_date"),
+            )
             users = (
-                df.where(F.col("id").isNotNull())
-                .withColumn("_rank", F.row_number().over(first))
-                .where(F.col("_rank") == 1)
-                .select("id", F.to_date(date).alias("registration_date"))
+                df.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(earliest).alias("_first"))
+                .select("id", "_first.registration_date")
             )
         else:
             users = df.select("id", F.to_date("created_at").alias("registration_date"))

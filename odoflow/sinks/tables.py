@@ -6,7 +6,7 @@ Parquet files are immutable, so every change produces a new snapshot folder
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
@@ -29,13 +29,17 @@ def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per id: the greatest ``updated_at``, then the greatest ``created_at``.
 
-    Remaining ties are identical copies. The window is partitioned by trip id,
-    which spreads evenly whatever the owner skew.
+    Remaining ties are identical copies. The pick is a ``max`` over a struct led
+    by the two times (nulls compare lowest), so it runs as an aggregate with
+    map-side partial aggregation: many versions or copies of one id are
+    reduced on each task before the shuffle.
     """
-    order = Window.partitionBy("id").orderBy(
-        F.col("updated_at").desc_nulls_last(), F.col("created_at").desc_nulls_last()
-    )
-    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+    others = [c for c in rows.columns if c != "id"]
+    latest = F.max(F.struct(
+        F.col("updated_at").alias("_updated"), F.col("created_at").alias("_created"),
+        *[F.col(c).alias(c) for c in others],
+    ))
+    return rows.groupBy("id").agg(latest.alias("_v")).select("id", *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
 def merge_batch(snapshot: DataFrame | None, batch: DataFrame) -> DataFrame:

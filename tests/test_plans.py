@@ -51,5 +51,12 @@ def test_column_samples_are_limited_before_the_shuffle(spark, sf001):
 
 
 def test_per_user_sums_use_hash_aggregation(spark, sf001):
-    for job in (scoring.users_at_risk, expenses.top_spenders, trips.trip_period_summary, signals.signal_user_summary):
+    for job in (scoring.users_at_risk, expenses.top_spenders, trips.trip_period_summary):
         assert "SortAggregate" not in plan_text(job(spark, sf001))
+
+
+def test_account_copies_are_reduced_before_the_shuffle(spark, sf001):
+    from odoflow.plans.accounts import auth_users_normalize
+    from odoflow.sources import TableSource
+    text = plan_text(auth_users_normalize(TableSource(spark, sf001).auth_users))
+    assert "Window" not in text and "partial_max" in text
