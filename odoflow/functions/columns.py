@@ -286,7 +286,8 @@ def format_compact_number(x) -> Column:
     """One decimal plus B, M or K from 1e9, 1e6 or 1e3 up; else no decimals."""
     v = col(x)
     return (
-        F.when(v >= 1e9, F.format_string("%.1fB", round_half_even(v / 1e9, 1)))
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(v >= 1e9, F.format_string("%.1fB", round_half_even(v / 1e9, 1)))
         .when(v >= 1e6, F.format_string("%.1fM", round_half_even(v / 1e6, 1)))
         .when(v >= 1e3, F.format_string("%.1fK", round_half_even(v / 1e3, 1)))
         .otherwise(F.format_string("%.0f", F.rint(v)))

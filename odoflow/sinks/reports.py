@@ -14,6 +14,45 @@ from odoflow.functions import columns as C
 
 MANIFEST_SCHEMA = "name string, path string, rows bigint"
 
+# Display formats of report_format: how a column is turned into text.
+FORMATS = ("datetime", "money", "percent", "miles", "minutes", "yesno", "text")
+
+
+def report_format(df: DataFrame, spec: dict[str, str], headers: dict[str, str] | None = None) -> DataFrame:
+    """Export-ready text columns: ``spec`` maps a column to one of ``FORMATS``.
+
+    datetime -> 'yyyy-MM-dd HH:mm UTC'; money -> '$1,234.50'; percent -> '12.3%';
+    miles -> '12.3 mi'; minutes -> '12.3 min'; yesno -> 'Yes'/'No'; text as is.
+    Null or empty values become '-'. ``headers`` renames the output columns.
+    Numbers are rounded half to even before formatting.
+    """
+    unknown = set(spec.values()) - set(FORMATS)
+    if unknown:
+        raise ValueError(f"unknown formats: {sorted(unknown)}")
+
+    def fmt(c: str, kind: str):
+        v = F.col(c)
+        if kind == "datetime":
+            text = F.concat(F.date_format(v, "yyyy-MM-dd HH:mm"), F.lit(" UTC"))
+        elif kind == "money":
+            text = F.concat(F.lit("$"), F.format_number(C.round_half_even(v, 2), 2))
+        elif kind == "percent":
+            text = F.concat(F.format_string("%.1f", C.round_half_even(v, 1)), F.lit("%"))
+        elif kind == "miles":
+            text = F.concat(F.format_string("%.1f", C.round_half_even(v, 1)), F.lit(" mi"))
+        elif kind == "minutes":
+            text = F.concat(F.format_string("%.1f", C.round_half_even(v, 1)), F.lit(" min"))
+        elif kind == "yesno":
+            text = F.when(v, F.lit("Yes")).when(~v, F.lit("No"))
+        else:
+            text = v.cast("string")
+        return C.dash_if_missing(F.when(v.isNotNull(), text))
+
+    headers = headers or {}
+    return df.select(*[
+        (fmt(c, spec[c]) if c in spec else F.col(c)).alias(headers.get(c, c)) for c in df.columns
+    ])
+
 
 def csv_export(df: DataFrame, path: str) -> str:
     """UTF-8 CSV with a header, quotes escaped by doubling, text kept as is (no trimming).

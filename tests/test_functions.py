@@ -191,3 +191,26 @@ def test_enrichment_keeps_rows_and_falls_back_to_existing_email(spark):
     profiles = spark.createDataFrame([("u1", "Ann", None, "pro")],
                                      "id string, full_name string, phone_number string, subscription_tier string")
     assert profile_enrich(facts, profiles).count() == 3
+
+
+def test_compact_numbers_and_period_labels(spark):
+    got = one_column(spark, [999.0, 1500.0, 2_500_000.0, 3_200_000_000.0, -5000.0], C.format_compact_number, "double")
+    assert got == ["999", "1.5K", "2.5M", "3.2B", "-5000"]
+    labels = one_column(spark, [1, 7, 30, 90, 365, 14], C.period_label, "int")
+    assert labels == ["Today", "Last Week", "Last Month", "Last Quarter", "Last Year", "Last 14 Days"]
+
+
+def test_report_format(spark):
+    from odoflow.sinks.reports import report_format
+    df = spark.createDataFrame(
+        [(dt.datetime(2025, 3, 1, 9, 5, tzinfo=UTC), 1234.5, 12.34, True, None, "")],
+        "at timestamp, cost double, share double, done boolean, miles double, note string")
+    row = report_format(df, {"at": "datetime", "cost": "money", "share": "percent", "done": "yesno",
+                             "miles": "miles", "note": "text"}, {"at": "Time"}).first()
+    assert tuple(row) == ("2025-03-01 09:05 UTC", "$1,234.50", "12.3%", "Yes", "-", "-")
+
+
+def test_command_line_runs_a_job(spark, sf0001, capsys):
+    from odoflow.__main__ import main
+    assert main(["trip_statistics", sf0001, "--as-of", "2026-01-01T00:00:00Z", "--show"]) == 0
+    assert "total_trips" in capsys.readouterr().out
