@@ -51,65 +51,86 @@ def table_inventory(spark, tables: dict[str, DataFrame | None], candidates=None)
     return _union_all(parts)
 
 
-def _sample_text(c, dtype: T.DataType):
-    """Text form of a sample value; timestamps as UTC 'yyyy-MM-dd HH:mm:ss[.ffffff]'."""
-    if isinstance(dtype, T.TimestampType):
-        whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        frac = F.regexp_replace(F.date_format(c, "SSSSSS"), "0+$", "")
-        return F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), frac))
-    return c.cast("string")
+_COMPLEX = (T.StructType, T.ArrayType, T.MapType)
+_VALUE_TYPE = "struct<s:string,l:bigint,d:double,t:timestamp,b:boolean,dt:date>"
+
+
+def _typed_value(c, dtype: T.DataType):
+    """A column's value in a struct with one slot per type family, so values of one
+    column sort in their natural order while all columns share one schema."""
+    slots = {"s": None, "l": None, "d": None, "t": None, "b": None, "dt": None}
+    if isinstance(dtype, T.StringType):
+        slots["s"] = c
+    elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        slots["l"] = c.cast("long")
+    elif isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        slots["d"] = c.cast("double")
+    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        slots["t"] = c.cast("timestamp")
+    elif isinstance(dtype, T.BooleanType):
+        slots["b"] = c
+    elif isinstance(dtype, T.DateType):
+        slots["dt"] = c
+    else:
+        slots["s"] = c.cast("string")
+    kinds = {"s": "string", "l": "long", "d": "double", "t": "timestamp", "b": "boolean", "dt": "date"}
+    return F.struct(*[
+        (slots[k] if slots[k] is not None else F.lit(None)).cast(kinds[k]).alias(k) for k in kinds
+    ])
+
+
+def _sample_text(v):
+    """Text of a typed value; timestamps as UTC 'yyyy-MM-dd HH:mm:ss' plus the fraction when non-zero."""
+    whole = F.date_format(v["t"], "yyyy-MM-dd HH:mm:ss")
+    frac = F.regexp_replace(F.date_format(v["t"], "SSSSSS"), "0+$", "")
+    ts_text = F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), frac))
+    return F.coalesce(v["s"], v["l"].cast("string"), v["d"].cast("string"), ts_text, v["b"].cast("string"),
+                      v["dt"].cast("string"))
 
 
 def column_profile(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFrame:
     """Per table column: position, SQL type name, whether nulls occur, the smallest distinct values.
 
-    Columns of one type are unpivoted together so values keep their natural
-    order. Distinct values are then ranked per column with a row-number limit
-    that Spark applies on each partition before the shuffle, so a column with
-    many values never gathers them in one task.
+    All columns of all tables are unpivoted into one frame of typed values.
+    The k-th smallest distinct value of each column is the minimum of the
+    values above the (k-1)-th, so ``n_samples`` aggregate passes find them:
+    each pass is a scan with map-side partial ``min`` aggregation, and the
+    values carried between passes (one row per column, a bound set by the
+    schema) are broadcast. No pass shuffles the column values themselves.
+    Struct, array and map columns have no samples.
     """
-    parts = []
+    metas, values = [], []
     for table, df in tables.items():
         fields = df.schema.fields
-        nulls = df.agg(*[F.bool_or(F.col(f.name).isNull()).alias(f.name) for f in fields])
-        meta = nulls.select(F.inline(F.array(*[
+        metas.append(df.sparkSession.createDataFrame(
+            [(table, f.name, i + 1, f.dataType.simpleString(), isinstance(f.dataType, _COMPLEX))
+             for i, f in enumerate(fields)],
+            "table_name string, column_name string, position int, data_type string, _complex boolean",
+        ))
+        values.append(df.select(F.inline(F.array(*[
             F.struct(
                 F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
-                F.lit(i + 1).cast("int").alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.coalesce(F.col(f.name), F.lit(False)).alias("has_nulls"),
+                F.col(f.name).isNull().alias("_null"),
+                (F.lit(None).cast(_VALUE_TYPE) if isinstance(f.dataType, _COMPLEX)
+                 else F.when(F.col(f.name).isNotNull(), _typed_value(F.col(f.name), f.dataType))).alias("value"),
             )
-            for i, f in enumerate(fields)
-        ])))
-        by_type: dict[str, list[T.StructField]] = {}
-        for f in fields:
-            if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
-                continue
-            by_type.setdefault(f.dataType.simpleString(), []).append(f)
-        sample_parts = []
-        for group in by_type.values():
-            long = df.select(F.inline(F.array(*[
-                F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("value")) for f in group
-            ]))).where(F.col("value").isNotNull()).distinct()
-            rank = Window.partitionBy("column_name").orderBy(F.col("value").asc())
-            smallest = long.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= n_samples)
-            sample_parts.append(smallest.select(
-                "column_name", "_rank", _sample_text(F.col("value"), group[0].dataType).alias("_text")
-            ))
-        if sample_parts:
-            samples = _union_all(sample_parts).groupBy("column_name").agg(
-                F.transform(F.array_sort(F.collect_list(F.struct("_rank", "_text"))), lambda s: s["_text"])
-                .alias("samples")
-            )
-            profiled = meta.join(samples, "column_name", "left")
-        else:
-            profiled = meta.select("*", F.lit(None).cast("array<string>").alias("samples"))
-        complex_cols = [f.name for f in fields if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))]
-        parts.append(profiled.select(
-            "table_name", "column_name", "position", "data_type", "has_nulls",
-            F.when(F.col("column_name").isin(complex_cols), F.lit(None).cast("array<string>"))
-            .otherwise(F.coalesce("samples", F.array().cast("array<string>"))).alias("samples"),
-        ))
-    return _union_all(parts).orderBy("table_name", "position")
+            for f in fields
+        ]))))
+    keys = ["table_name", "column_name"]
+    long = _union_all(values)
+    found = long.groupBy(*keys).agg(F.bool_or("_null").alias("has_nulls"), F.min("value").alias("_v1"))
+    for k in range(2, n_samples + 1):
+        # One row per column: a bounded broadcast.
+        previous = F.broadcast(found.select(*keys, F.col(f"_v{k - 1}").alias("_prev")).where(F.col("_prev").isNotNull()))
+        above = long.join(previous, keys).where(F.col("value") > F.col("_prev"))
+        found = found.join(above.groupBy(*keys).agg(F.min("value").alias(f"_v{k}")), keys, "left")
+    texts = F.filter(F.array(*[_sample_text(F.col(f"_v{k}")) for k in range(1, n_samples + 1)]),
+                     lambda x: x.isNotNull())
+    return _union_all(metas).join(found, keys, "left").select(
+        "table_name", "column_name", "position", "data_type",
+        F.coalesce("has_nulls", F.lit(False)).alias("has_nulls"),
+        F.when(F.col("_complex"), F.lit(None).cast("array<string>")).otherwise(texts).alias("samples"),
+    ).orderBy("table_name", "position")
 
 
 def numeric_profile(df: DataFrame, columns=None) -> DataFrame:

@@ -43,11 +43,11 @@ def test_leaderboard_broadcasts_only_the_top_ids(spark, sf001):
     assert "TakeOrderedAndProject" in text and "BroadcastHashJoin LeftSemi" in text
 
 
-def test_column_samples_are_limited_before_the_shuffle(spark, sf001):
+def test_column_samples_never_shuffle_the_values(spark, sf001):
     from odoflow.operators.profiling import column_profile
     from odoflow.sources import TableSource
     text = plan_text(column_profile({"trips": TableSource(spark, sf001).trips}))
-    assert "WindowGroupLimit" in text and "Partial" in text
+    assert "partial_min(value" in text and "Window" not in text
 
 
 def test_per_user_sums_use_hash_aggregation(spark, sf001):
