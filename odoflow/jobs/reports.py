@@ -8,6 +8,7 @@ without collecting report rows to the driver.
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,12 +51,20 @@ def _report_frames(spark: SparkSession, source_dir: str, as_of=None) -> dict[str
     }
 
 
-def csv_report_exports(spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+def _write_all(tasks: dict, write, parallelism: int) -> dict[str, str]:
+    """Run independent writes as concurrent Spark jobs (each is small next to a cluster)."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(write, name, task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def csv_report_exports(spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=None,
+                       parallelism: int = 4) -> DataFrame:
     """Write the nine CSV reports (header, UTF-8, whole tables) and return their manifest."""
     prepare_session(spark)
     root = out_dir or fresh_path(output_root(spark), "csv_reports")
     frames = _report_frames(spark, source_dir, as_of)
-    written = {name: files.csv_export(df, f"{root}/{name}") for name, df in frames.items()}
+    written = _write_all(frames, lambda name, df: files.csv_export(df, f"{root}/{name}"), parallelism)
     return files.csv_manifest(spark, written)
 
 
@@ -127,19 +136,21 @@ DASHBOARD_METRICS = {
 
 
 def dashboard_snapshot_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                               as_of=None) -> DataFrame:
+                               as_of=None, parallelism: int = 4) -> DataFrame:
     """Compute every dashboard metric set at one ``as_of`` and write each as a table.
 
-    Jobs whose signature takes a clock get ``as_of``; the manifest lists each
-    table with its row count read back.
+    Jobs whose signature takes a clock get ``as_of``. The metric sets are
+    independent, so up to ``parallelism`` of them run as concurrent Spark jobs.
+    The manifest lists each table with its row count read back.
     """
     prepare_session(spark)
     root = out_dir or fresh_path(output_root(spark), "dashboard")
-    written = {}
-    for name, job in DASHBOARD_METRICS.items():
+
+    def write(name, job):
         clock = {"as_of": as_of} if "as_of" in inspect.signature(job).parameters else {}
-        df = job(spark, source_dir, **clock)
-        written[name] = files.write_parquet(df, f"{root}/{name}")
+        return files.write_parquet(job(spark, source_dir, **clock), f"{root}/{name}")
+
+    written = _write_all(DASHBOARD_METRICS, write, parallelism)
     return files.parquet_manifest(spark, written)
 
 
