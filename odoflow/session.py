@@ -70,10 +70,15 @@ def output_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to a folder in the warehouse directory only where the setting is
-    unset (local runs and tests).
+    Then the folder set with ``SparkContext.setCheckpointDir``; a folder in the
+    warehouse directory only where neither is set (local runs and tests).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
