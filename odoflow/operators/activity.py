@@ -85,6 +85,11 @@ def trip_statistics(trips: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def trip_rate_kpis(trips: DataFrame, as_of=None) -> DataFrame:
+    """Hours driven, trips per day (all-time / 30 and 30-day / 30) and average speed."""
+    return trip_statistics(trips, as_of).select("total_hours", "trips_per_day", "trips_per_day_30d", "avg_speed_mph")
+
+
 def engagement_kpis(profiles: DataFrame, trips: DataFrame, as_of=None, days: float = 30) -> DataFrame:
     """Active share of users, trips per user, power users and a capped activity score.
 
@@ -211,6 +216,18 @@ def trips_by_weekday_and_hour(trips: DataFrame, as_of=None, days: float = 30) ->
     ).orderBy("dimension", "sort_key")
 
 
+def trips_by_weekday(trips: DataFrame, as_of=None, days: float = 30) -> DataFrame:
+    """Trips per UTC weekday of the window, Monday first."""
+    return trips_by_weekday_and_hour(trips, as_of, days).where(F.col("dimension") == "weekday").select(
+        F.col("bucket").alias("weekday"), F.col("sort_key").alias("weekday_number"), "trips").orderBy("weekday_number")
+
+
+def trips_by_hour(trips: DataFrame, as_of=None, days: float = 30) -> DataFrame:
+    """Trips per UTC hour of day of the window."""
+    return trips_by_weekday_and_hour(trips, as_of, days).where(F.col("dimension") == "hour").select(
+        F.col("sort_key").alias("hour"), "trips").orderBy("hour")
+
+
 def pattern_hourly(trips: DataFrame) -> DataFrame:
     """All-time trips, mean distance and mean positive duration per UTC hour of day."""
     t = distinct_trips(trips, "created_at", "actual_distance", "mileage", "start_time", "end_time")

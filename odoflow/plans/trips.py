@@ -64,3 +64,12 @@ def user_rollup(trips: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_trip_at"),
         F.min(F.when(done, F.col("created_at"))).alias("first_completed_trip_at"),
     )
+
+
+def user_trip_completion(trips: DataFrame) -> DataFrame:
+    """Per owner: trips, completed trips, whether any trip completed, first, last and first completed trip."""
+    return user_rollup(trips).select(
+        "user_id", F.col("trip_count").alias("total_trips"), "completed_trips",
+        (F.col("completed_trips") > 0).alias("completed_any_trip"),
+        F.col("first_trip_at"), F.col("last_trip_at"), "first_completed_trip_at",
+    )

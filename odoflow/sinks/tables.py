@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from odoflow.functions import columns as C
 from odoflow.sources import schemas
@@ -102,15 +103,24 @@ def fill_defaults(trips: DataFrame, as_of) -> DataFrame:
     ])
 
 
-TRIPS_TABLE_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.TRIPS.fields)
+def table_create(spark: SparkSession, name: str, schema, location: str, partition_by: list[str] | None = None,
+                 fmt: str = "parquet") -> None:
+    """Create a table with ``schema`` at ``location`` unless it exists (then it is left as is).
+
+    Partition columns (for example a month of the creation time) give the
+    file layout that time-range reads prune on.
+    """
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{parts} LOCATION '{location}'")
+
+
+TRIPS_TABLE_SCHEMA = T.StructType(schemas.TRIPS.fields + [T.StructField("created_month", T.DateType(), True)])
 
 
 def create_trips_table(spark: SparkSession, name: str, location: str) -> None:
     """Create the trips table at ``location``, laid out by creation month, unless it exists."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({TRIPS_TABLE_DDL}, `created_month` date) "
-        f"USING parquet PARTITIONED BY (created_month) LOCATION '{location}'"
-    )
+    table_create(spark, name, TRIPS_TABLE_SCHEMA, location, ["created_month"])
 
 
 def append_trips(spark: SparkSession, name: str, trips: DataFrame, as_of) -> None:

@@ -94,3 +94,30 @@ class TableSource:
     @cached_property
     def query_log(self) -> DataFrame:
         return self.read("query_log")
+
+
+def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, columns: list[str] | None = None,
+               filters: list | None = None, order: list | None = None, limit: int | None = None) -> DataFrame:
+    """Read a table with an optional declared schema, then select, filter, order and limit.
+
+    Filters are Column predicates (for example ``F.col("created_at") >= ts`` or
+    ``F.col("id").isin(ids)``); comparisons of stored columns with literals
+    reach the file scan. ``limit`` needs ``order`` for a deterministic result.
+    """
+    reader = prepare_session(spark).read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif fmt == "csv":
+        reader = reader.option("header", True).option("inferSchema", True)
+    df = reader.load(path)
+    for predicate in filters or []:
+        df = df.where(predicate)
+    if columns:
+        df = df.select(*columns)
+    if order:
+        df = df.orderBy(*order)
+    if limit is not None:
+        if not order:
+            raise ValueError("a limit needs an order")
+        df = df.limit(limit)
+    return df

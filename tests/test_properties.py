@@ -94,3 +94,32 @@ def test_approximate_distinct_users_within_five_percent(spark, sf001):
     assert within >= 0.95 * len(approx)
     whole = [r for r in approx if r.date is None][0]
     assert abs(whole.approx_active_users - exact[None]) <= 0.05 * exact[None]
+
+
+def test_split_activity_views_agree_with_the_combined_one(spark, sf001):
+    from odoflow.operators import activity as ops
+    t = TableSource(spark, sf001).trips
+    combined = {(r.dimension, r.sort_key): r.trips for r in ops.trips_by_weekday_and_hour(t).collect()}
+    assert {("weekday", r.weekday_number): r.trips for r in ops.trips_by_weekday(t).collect()} == \
+        {k: v for k, v in combined.items() if k[0] == "weekday"}
+    assert {("hour", r.hour): r.trips for r in ops.trips_by_hour(t).collect()} == \
+        {k: v for k, v in combined.items() if k[0] == "hour"}
+    rates = ops.trip_rate_kpis(t).first()
+    assert rates.trips_per_day == activity.trip_statistics(spark, sf001).first().total_trips / 30
+
+
+def test_table_scan_filters_orders_and_limits(spark, sf001):
+    from odoflow.sources.tables import table_scan
+    from odoflow.sources import schemas
+    df = table_scan(spark, f"{sf001}/trips.parquet", schema=schemas.TRIPS, columns=["id", "created_at"],
+                    filters=[F.col("created_at") >= F.lit("2025-12-01 00:00:00").cast("timestamp")],
+                    order=[F.col("created_at").desc(), "id"], limit=5)
+    rows = df.collect()
+    assert len(rows) == 5 and rows == sorted(rows, key=lambda r: (-r.created_at.timestamp(), r.id))
+
+
+def test_trip_completion_matches_rollup(spark, sf001):
+    from odoflow.plans.trips import user_rollup, user_trip_completion
+    t = TableSource(spark, sf001).trips
+    done = {r.user_id: (r.total_trips, r.completed_any_trip) for r in user_trip_completion(t).collect()}
+    assert all(done[r.user_id] == (r.trip_count, r.completed_trips > 0) for r in user_rollup(t).collect())
