@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odoflow.operators import logs
 from odoflow.plans import accounts
-from odoflow.sources import TableSource
+from odoflow.sources import open_source
 
 
 def users_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """The legacy users list is the login accounts cut to id, email and creation time."""
-    return accounts.users_clean(TableSource(spark, source_dir).auth_users)
+    return accounts.users_clean(open_source(spark, source_dir).auth_users)
 
 
 def new_users(spark: SparkSession, source_dir: str, as_of=None, days: float = 30, completed: str = "all",
               limit: int = 50) -> DataFrame:
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return logs.new_users(src.auth_users, src.profiles, src.trips, as_of, days, completed, limit)
 
 
 def new_user_kpis(spark: SparkSession, source_dir: str, as_of=None, days: float = 30) -> DataFrame:
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return logs.new_user_kpis(src.auth_users, src.profiles, src.trips, as_of, days)
 
 
 def new_users_daily(spark: SparkSession, source_dir: str, as_of=None, days: float = 30) -> DataFrame:
-    return logs.new_users_daily(TableSource(spark, source_dir).auth_users, as_of, days)
+    return logs.new_users_daily(open_source(spark, source_dir).auth_users, as_of, days)

@@ -17,7 +17,7 @@ from odoflow.plans.ledger import LEDGER_COLUMNS
 from odoflow.plans.trips import normalized_trips, user_rollup
 from odoflow.session import checkpoint_root, fresh_path, output_root, prepare_session
 from odoflow.sinks import tables as sink
-from odoflow.sources import TableSource, schemas
+from odoflow.sources import open_source, schemas
 from odoflow.streaming import feeds, upserts
 
 from odoflow.jobs.expenses import ledger
@@ -36,21 +36,21 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
 def trips_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalized trips, one row per id, written partitioned by creation month (rerun replaces)."""
     path = _out(spark, "trips_normalized", out_dir)
-    sink.write_table(normalized_trips(TableSource(spark, source_dir).trips), path, ["trip_month"])
+    sink.write_table(normalized_trips(open_source(spark, source_dir).trips), path, ["trip_month"])
     return sink.read_back(spark, path, NORMALIZED_TRIP_COLUMNS)
 
 
 def auth_users_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalized login accounts, one row per id."""
     path = _out(spark, "auth_users_normalized", out_dir)
-    sink.write_table(auth_users_normalize(TableSource(spark, source_dir).auth_users), path)
+    sink.write_table(auth_users_normalize(open_source(spark, source_dir).auth_users), path)
     return sink.read_back(spark, path, AUTH_COLUMNS)
 
 
 def user_rollup_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The per-user trip rollup most user metrics read."""
     path = _out(spark, "user_rollup", out_dir)
-    sink.write_table(user_rollup(TableSource(spark, source_dir).trips), path)
+    sink.write_table(user_rollup(open_source(spark, source_dir).trips), path)
     return sink.read_back(spark, path, ROLLUP_COLUMNS)
 
 
@@ -58,7 +58,7 @@ def expense_ledger_build(spark: SparkSession, source_dir: str, as_of=None, days:
                          out_dir: str | None = None) -> DataFrame:
     """The unified expense ledger, written partitioned by expense type."""
     path = _out(spark, "expense_ledger", out_dir)
-    sink.write_table(ledger(TableSource(spark, source_dir), as_of, days), path, ["expense_type"])
+    sink.write_table(ledger(open_source(spark, source_dir), as_of, days), path, ["expense_type"])
     return sink.read_back(spark, path, LEDGER_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def upgrade_events_build(spark: SparkSession, source_dir: str, as_of=None, days:
                          out_dir: str | None = None) -> DataFrame:
     """Parsed and enriched upgrade events, written partitioned by event date."""
     path = _out(spark, "upgrade_events", out_dir)
-    built = events(TableSource(spark, source_dir), as_of, days).select("*", F.to_date("event_ts").alias("event_date"))
+    built = events(open_source(spark, source_dir), as_of, days).select("*", F.to_date("event_ts").alias("event_date"))
     sink.write_table(built, path, ["event_date"])
     return sink.read_back(spark, path, EVENT_COLUMNS)
 
@@ -86,7 +86,7 @@ def trips_upsert_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: st
 def user_delete_cascade(spark: SparkSession, source_dir: str, predicate: Column | None = None,
                         out_dir: str | None = None) -> DataFrame:
     """Delete matching profiles and all their trips; write both snapshots, return the trips one."""
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     kept_profiles, kept_trips = sink.delete_cascade(
         src.profiles, src.trips, predicate if predicate is not None else sink.trial_tier()
     )
@@ -103,11 +103,11 @@ def trips_table_write(spark: SparkSession, source_dir: str, as_of=None, location
     location = location or fresh_path(output_root(spark), "trips_table")
     name = table_name or f"trips_{uuid.uuid4().hex[:12]}"
     sink.create_trips_table(spark, name, location)
-    sink.append_trips(spark, name, TableSource(spark, source_dir).trips, as_of)
+    sink.append_trips(spark, name, open_source(spark, source_dir).trips, as_of)
     return spark.table(name).select(*schemas.TRIP_COLUMNS)
 
 
 def trips_parallel_load(spark: SparkSession, source_dir: str, column: str = "created_at",
                         partitions: int = 8) -> DataFrame:
     """Every trips row, read as parallel range scans of ``column`` (nulls in the first range)."""
-    return sink.partitioned_scan(TableSource(spark, source_dir).trips, column, partitions)
+    return sink.partitioned_scan(open_source(spark, source_dir).trips, column, partitions)

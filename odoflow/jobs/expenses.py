@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odoflow.operators import expenses as ops
 from odoflow.plans.ledger import expense_ledger, expense_ledger_core
-from odoflow.sources import TableSource
+from odoflow.sources import TableSource, open_source
 
 
 def ledger(src: TableSource, as_of=None, days: float | None = 90) -> DataFrame:
@@ -27,27 +27,27 @@ def ledger_core(src: TableSource, as_of=None, days: float | None = 90) -> DataFr
 
 
 def expense_kpis(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_kpis(ledger_core(TableSource(spark, source_dir), as_of, days))
+    return ops.expense_kpis(ledger_core(open_source(spark, source_dir), as_of, days))
 
 
 def expense_type_share(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_type_share(ledger_core(TableSource(spark, source_dir), as_of, days))
+    return ops.expense_type_share(ledger_core(open_source(spark, source_dir), as_of, days))
 
 
 def expense_daily_trend(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_daily_trend(ledger_core(TableSource(spark, source_dir), as_of, days))
+    return ops.expense_daily_trend(ledger_core(open_source(spark, source_dir), as_of, days))
 
 
 def expense_type_summary(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_type_summary(ledger_core(TableSource(spark, source_dir), as_of, days))
+    return ops.expense_type_summary(ledger_core(open_source(spark, source_dir), as_of, days))
 
 
 def top_spenders(spark: SparkSession, source_dir: str, as_of=None, days: float = 90, k: int = 10) -> DataFrame:
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return ops.top_spenders(ledger_core(src, as_of, days), src.profiles, k)
 
 
 def expense_records(spark: SparkSession, source_dir: str, as_of=None, days: float = 90,
                     limit: int = 100) -> DataFrame:
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return ops.expense_records(ledger_core(src, as_of, days), src.profiles, limit)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from odoflow.operators import destinations as ops
-from odoflow.sources import TableSource
+from odoflow.sources import open_source
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.destinations_clean(TableSource(spark, source_dir).global_destinations)
+    return ops.destinations_clean(open_source(spark, source_dir).global_destinations)
 
 
 def destinations_clean(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,20 +11,21 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from odoflow.jobs import activity, expenses, leaderboards, quality, retention, revenue, scoring, signals, trips
 from odoflow.jobs.quality import existing_tables
 from odoflow.operators import logs, profiling, sql_surface as surface
 from odoflow.operators.generate import generate_sample
-from odoflow.session import fresh_path, output_root, prepare_session
+from odoflow.plans.trips import normalized_trips
+from odoflow.session import checkpoint_root, fresh_path, output_root, prepare_session
+from odoflow.sinks.tables import write_table
 from odoflow.sinks import reports as files
-from odoflow.sources import TableSource
+from odoflow.sources import TableSource, open_source
 
 
 def sql_surface(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Register the SQL views and functions, then query them: lifecycle counts with 30-day actives."""
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     surface.register_sql_surface(spark, src.profiles, src.trips, as_of)
     return spark.sql(
         "SELECT l.*, active_users(30) AS active_users_30d, "
@@ -37,7 +38,7 @@ def sql_surface(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
 
 def _report_frames(spark: SparkSession, source_dir: str, as_of=None) -> dict[str, DataFrame]:
     """The nine exported reports, as the dashboard offers them for download."""
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return {
         "at_risk_users": scoring.users_at_risk(spark, source_dir, as_of),
         "retention": retention.retention_report(spark, source_dir),
@@ -88,7 +89,7 @@ def export_bundle(spark: SparkSession, source_dir: str, out_dir: str | None = No
 def database_profile_report(spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Write one JSON document with generation time and every table profile, and read it back."""
     prepare_session(spark)
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     tables = existing_tables(src)
     sections = {
         "inventory": profiling.table_inventory(spark, existing_tables(src, profiling.DEFAULT_CANDIDATES)),
@@ -139,16 +140,24 @@ def dashboard_snapshot_refresh(spark: SparkSession, source_dir: str, out_dir: st
                                as_of=None, parallelism: int = 4) -> DataFrame:
     """Compute every dashboard metric set at one ``as_of`` and write each as a table.
 
+    Trips are normalized once (written to the checkpoint folder) and shared.
     Jobs whose signature takes a clock get ``as_of``. The metric sets are
     independent, so up to ``parallelism`` of them run as concurrent Spark jobs.
     The manifest lists each table with its row count read back.
     """
     prepare_session(spark)
     root = out_dir or fresh_path(output_root(spark), "dashboard")
+    src = open_source(spark, source_dir)
+    # Trips are normalized once into the shared checkpoint folder: every metric
+    # then reads one row per trip id without its own copy removal, and the
+    # metric plans start from a written table instead of the raw export.
+    staged = fresh_path(checkpoint_root(spark), "refresh-trips")
+    write_table(normalized_trips(src.trips), staged, ["trip_month"])
+    source = TableSource(spark, src.base_dir, src.fmt, {**src.overrides, "trips": staged})
 
     def write(name, job):
         clock = {"as_of": as_of} if "as_of" in inspect.signature(job).parameters else {}
-        return files.write_parquet(job(spark, source_dir, **clock), f"{root}/{name}")
+        return files.write_parquet(job(spark, source, **clock), f"{root}/{name}")
 
     written = _write_all(DASHBOARD_METRICS, write, parallelism)
     return files.parquet_manifest(spark, written)
@@ -156,6 +165,6 @@ def dashboard_snapshot_refresh(spark: SparkSession, source_dir: str, out_dir: st
 
 def sample_data_generate(spark: SparkSession, source_dir: str, scale: float = 1.0, seed: int = 42) -> DataFrame:
     """Synthetic trips at ``scale`` times the source's users, drawn from the source's distributions."""
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     _, generated_trips = generate_sample(src.profiles, src.trips, scale, seed)
     return generated_trips

@@ -5,38 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from odoflow.operators import scoring as ops
-from odoflow.sources import TableSource
+from odoflow.sources import open_source
 
 
 def users_at_risk(spark: SparkSession, source_dir: str, as_of=None, inactivity_days: int = 14) -> DataFrame:
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return ops.users_at_risk(src.profiles, src.trips, as_of, inactivity_days)
 
 
 def lapsed_users(spark: SparkSession, source_dir: str, as_of=None, long: float = 30, short: float = 7) -> DataFrame:
-    return ops.lapsed_users(TableSource(spark, source_dir).trips, as_of, long, short)
+    return ops.lapsed_users(open_source(spark, source_dir).trips, as_of, long, short)
 
 
 def predictive_metrics(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return ops.predictive_metrics(TableSource(spark, source_dir).trips, as_of)
+    return ops.predictive_metrics(open_source(spark, source_dir).trips, as_of)
 
 
 def user_segments(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return ops.user_segments(TableSource(spark, source_dir).trips, as_of)
+    return ops.user_segments(open_source(spark, source_dir).trips, as_of)
 
 
 def user_lifetime_value(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return ops.user_lifetime_value(TableSource(spark, source_dir).trips, as_of)
+    return ops.user_lifetime_value(open_source(spark, source_dir).trips, as_of)
 
 
 def churn_probability(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return ops.churn_probability(TableSource(spark, source_dir).trips, as_of)
+    return ops.churn_probability(open_source(spark, source_dir).trips, as_of)
 
 
 def user_engagement_score(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return ops.user_engagement_score(TableSource(spark, source_dir).trips, as_of)
+    return ops.user_engagement_score(open_source(spark, source_dir).trips, as_of)
 
 
 def metric_alerts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return ops.metric_alerts(src.profiles, src.trips, as_of)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from odoflow.jobs.expenses import ledger_core
 from odoflow.operators import signals as ops
 from odoflow.plans.events import upgrade_events, upgrade_events_core
-from odoflow.sources import TableSource
+from odoflow.sources import TableSource, open_source
 
 
 def events(src: TableSource, as_of=None, days: float | None = 30) -> DataFrame:
@@ -21,35 +21,35 @@ def events_core(src: TableSource, as_of=None, days: float | None = 30) -> DataFr
 
 
 def signal_kpis(spark: SparkSession, source_dir: str, as_of=None, days: float = 30) -> DataFrame:
-    return ops.signal_kpis(events_core(TableSource(spark, source_dir), as_of, days))
+    return ops.signal_kpis(events_core(open_source(spark, source_dir), as_of, days))
 
 
 def conversion_funnel(spark: SparkSession, source_dir: str, as_of=None, days: float = 30) -> DataFrame:
-    return ops.conversion_funnel(events_core(TableSource(spark, source_dir), as_of, days))
+    return ops.conversion_funnel(events_core(open_source(spark, source_dir), as_of, days))
 
 
 def signal_timeline(spark: SparkSession, source_dir: str, as_of=None, days: float = 30) -> DataFrame:
-    return ops.signal_timeline(events_core(TableSource(spark, source_dir), as_of, days), days)
+    return ops.signal_timeline(events_core(open_source(spark, source_dir), as_of, days), days)
 
 
 def signal_user_summary(spark: SparkSession, source_dir: str, as_of=None, days: float = 30) -> DataFrame:
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return ops.signal_user_summary(events_core(src, as_of, days), src.profiles, src.auth_users)
 
 
 def top_intent_features(spark: SparkSession, source_dir: str, as_of=None, days: float = 30, k: int = 10) -> DataFrame:
-    return ops.top_intent_features(events_core(TableSource(spark, source_dir), as_of, days), k)
+    return ops.top_intent_features(events_core(open_source(spark, source_dir), as_of, days), k)
 
 
 def top_actions(spark: SparkSession, source_dir: str, as_of=None, days: float = 30, k: int = 10) -> DataFrame:
-    return ops.top_actions(events_core(TableSource(spark, source_dir), as_of, days), k)
+    return ops.top_actions(events_core(open_source(spark, source_dir), as_of, days), k)
 
 
 def signal_feed(spark: SparkSession, source_dir: str, as_of=None, days: float = 30, limit: int = 100) -> DataFrame:
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return ops.signal_feed(events_core(src, as_of, days), src.profiles, src.auth_users, limit)
 
 
 def facet_options(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    src = TableSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return ops.facet_options(events_core(src, as_of, 30), ledger_core(src, as_of, 90), src.profiles)

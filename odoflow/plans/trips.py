@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 from odoflow.functions import columns as C
 
 
+# A column only normalized trips carry: frames that have it hold one row per id.
+NORMALIZED_MARKER = "status_norm"
+
+
 def distinct_trips(trips: DataFrame, *columns: str, since=None) -> DataFrame:
     """One row per trip id with ``id`` plus ``columns``.
 
     ``since`` is an optional lookback predicate, applied before the shuffle so
-    it reaches the file scan.
+    it reaches the file scan. Normalized trips (written by the ingest job) are
+    already one row per id and skip the copy removal and its shuffle.
     """
     df = trips if since is None else trips.where(since)
     keep = ["id"] + [c for c in dict.fromkeys(columns) if c != "id"]
+    if NORMALIZED_MARKER in trips.columns:
+        return df.select(*keep)
     return df.select(*keep).distinct()
 
 

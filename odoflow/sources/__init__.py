@@ -1,5 +1,5 @@
 """Sources: declared schemas and table readers."""
 
-from odoflow.sources.tables import TableSource
+from odoflow.sources.tables import TableSource, open_source
 
-__all__ = ["TableSource"]
+__all__ = ["TableSource", "open_source"]

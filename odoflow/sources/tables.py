@@ -23,16 +23,24 @@ class TableSource:
     pruning and filters on the returned frames reach the file scan.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, base_dir: str, fmt: str = "parquet",
+                 overrides: dict[str, str] | None = None):
         self.spark = prepare_session(spark)
         self.base_dir = base_dir.rstrip("/")
         self.fmt = fmt
+        self.overrides = dict(overrides or {})
 
     def path(self, name: str) -> str:
-        return f"{self.base_dir}/{name}.{self.fmt}"
+        return self.overrides.get(name) or f"{self.base_dir}/{name}.{self.fmt}"
 
     def read(self, name: str) -> DataFrame:
-        """Read a table; declared tables get their schema, others keep the stored one."""
+        """Read a table; declared tables get their schema, others keep the stored one.
+
+        A table given in ``overrides`` is a table this package wrote (for
+        example the normalized trips) and is read with its stored schema.
+        """
+        if name in self.overrides:
+            return self.spark.read.parquet(self.overrides[name])
         reader = self.spark.read.format(self.fmt)
         declared = schemas.DECLARED.get(name)
         if declared is not None:
@@ -96,6 +104,11 @@ class TableSource:
         return self.read("query_log")
 
 
+def open_source(spark: SparkSession, source) -> TableSource:
+    """A ``TableSource`` for an export folder, or the given source itself."""
+    return source if isinstance(source, TableSource) else TableSource(spark, source)
+
+
 def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, columns: list[str] | None = None,
                filters: list | None = None, order: list | None = None, limit: int | None = None) -> DataFrame:
     """Read a table with an optional declared schema, then select, filter, order and limit.

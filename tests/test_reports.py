@@ -29,10 +29,11 @@ def test_csv_export_round_trip_keeps_odd_text(spark, scratch_dir):
 
 
 def test_dashboard_refresh_tables_equal_direct_jobs(spark, sf0001, scratch_dir):
+    """The refresh reads trips normalized once; every table equals the job run on the raw export."""
     manifest = reports.dashboard_snapshot_refresh(spark, sf0001, f"{scratch_dir}/dash")
     written = {r.name: (r.path, r.rows) for r in manifest.collect()}
     assert set(written) == set(reports.DASHBOARD_METRICS)
-    for name in ("trip_statistics", "top_active_users", "expense_type_summary", "signal_timeline"):
+    for name in reports.DASHBOARD_METRICS:
         direct = reports.DASHBOARD_METRICS[name](spark, sf0001)
         stored = spark.read.parquet(written[name][0]).select(*direct.columns)
         assert not compare(spark_rows(direct)[1], spark_rows(stored)[1]), name
