@@ -117,9 +117,6 @@ def trip_expenses_harmonize(trip_expenses: DataFrame, trips: DataFrame) -> DataF
     return owned.unionByName(resolved)
 
 
-CORE_COLUMNS = [c for c in LEDGER_COLUMNS if c not in ("full_name", "subscription_tier", "user_display")]
-
-
 def expense_ledger_core(gas: DataFrame | None, maintenance: DataFrame | None, custom: DataFrame | None,
                         trip_expenses: DataFrame | None, trips: DataFrame, as_of=None,
                         days: float | None = 90) -> DataFrame:
@@ -173,7 +170,7 @@ def attach_owner_details(rows: DataFrame, profiles: DataFrame) -> DataFrame:
         "*", F.lit(None).cast("string").alias("full_name"), F.lit(None).cast("string").alias("_tier")
     )
     return with_owner.unionByName(ownerless).select(
-        *[c for c in rows.columns], "full_name",
+        *rows.columns, "full_name",
         F.coalesce("_tier", F.lit("-")).alias("subscription_tier"),
         C.user_display("full_name", "user_id").alias("user_display"),
     )
