@@ -27,3 +27,4 @@ def email_lookup(df: DataFrame, raw_auth: DataFrame, key: str = "user_id") -> Da
     if "email" in df.columns:
         return joined.withColumn("email", F.coalesce("_auth_email", "email")).drop("_auth_email")
     return joined.withColumnRenamed("_auth_email", "email")
+

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
-from odoflow.plans.accounts import auth_users_normalize
+from odoflow.plans.accounts import auth_users_normalize, owner_contacts
 from odoflow.plans.trips import distinct_trips, user_rollup
 
 NEW_USER_COLUMNS = [
@@ -105,13 +105,15 @@ def log_trips(trips: DataFrame, as_of=None, days: float = 90) -> DataFrame:
 
 def trip_logs(trips: DataFrame, profiles: DataFrame, auth_raw: DataFrame, as_of=None,
               days: float = 90) -> DataFrame:
-    """Trip log rows of the window with owner name, email, phone and tier (left joins)."""
+    """Trip log rows of the window with owner name, email, phone and tier.
+
+    Fact rows take part in one left join, against the per-user contacts, so
+    AQE can split the partitions of a very active owner.
+    """
     logs = log_trips(trips, as_of, days)
-    prof = profiles.select(F.col("id").alias("_pid"), "full_name", "phone_number", "subscription_tier")
-    emails = auth_users_normalize(auth_raw).select(F.col("id").alias("_aid"), "email")
+    contacts = owner_contacts(profiles, auth_raw)
     return (
-        logs.join(prof, logs["user_id"] == prof["_pid"], "left")
-        .join(emails, F.col("user_id") == emails["_aid"], "left")
+        logs.join(contacts, logs["user_id"] == contacts["_contact_id"], "left")
         .select(
             "trip_id", "user_id", "created_at", "status", "is_completed", "distance", "duration_mins",
             "start_location", "end_location", "purpose", "full_name", "email", "phone_number",

@@ -47,6 +47,24 @@ def account_emails(raw_auth: DataFrame) -> DataFrame:
     return auth_users_normalize(raw_auth).select(F.col("id").alias("_auth_id"), "email")
 
 
+def owner_contacts(profiles: DataFrame, raw_auth: DataFrame) -> DataFrame:
+    """One row per user id known to profiles or login accounts: name, phone and tier from the
+    profile, email from the account.
+
+    Built from two one-row-per-user tables, so fact rows meet their owner's
+    contact details in a single join; with a single join of fact rows AQE can
+    split the partitions of a very active owner.
+    """
+    prof = profiles.select(F.col("id").alias("_pid"), "full_name", "phone_number",
+                           F.col("subscription_tier").alias("subscription_tier"))
+    emails = account_emails(raw_auth)
+    both = prof.join(emails, prof["_pid"] == emails["_auth_id"], "full_outer")
+    return both.select(
+        F.coalesce("_pid", "_auth_id").alias("_contact_id"), "full_name", "phone_number", "subscription_tier",
+        "email",
+    )
+
+
 def users_clean(raw_auth: DataFrame) -> DataFrame:
     """The legacy users list (id, email, created_at) with a name and a clean email.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
-from odoflow.plans.accounts import account_emails
+from odoflow.plans.accounts import owner_contacts
 from odoflow.sources.schemas import EVENT_METADATA
 
 EVENT_COLUMNS = [
@@ -75,19 +75,12 @@ def parse_events(log: DataFrame) -> DataFrame:
 def enrich_events(events: DataFrame, profiles: DataFrame, raw_auth: DataFrame) -> DataFrame:
     """Add name, phone and tier from profiles and email from login accounts.
 
-    The event's own tier wins over the profile's. Both lookups are left joins
-    on the user id, so the event count never changes (profile and account ids
-    are one row each after normalization).
+    The event's own tier wins over the profile's. Events take part in one left
+    join, against the per-user contacts (one row per id), so the event count
+    never changes and AQE can split the partitions of a very active user.
     """
-    prof = profiles.select(
-        F.col("id").alias("_profile_id"), "full_name", "phone_number",
-        F.col("subscription_tier").alias("_profile_tier"),
-    )
-    emails = account_emails(raw_auth)
-    joined = (
-        events.join(prof, events["user_id"] == prof["_profile_id"], "left")
-        .join(emails, F.col("user_id") == emails["_auth_id"], "left")
-    )
+    contacts = owner_contacts(profiles, raw_auth).withColumnRenamed("subscription_tier", "_profile_tier")
+    joined = events.join(contacts, events["user_id"] == contacts["_contact_id"], "left")
     return joined.select(
         *[
             F.coalesce("_event_tier", "_profile_tier").alias("subscription_tier")

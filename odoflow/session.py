@@ -16,19 +16,19 @@ UTC = _dt.timezone.utc
 # The default clock: the end of the exported history.
 DEFAULT_AS_OF = _dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=UTC)
 
-# Session settings every job relies on. Times are UTC instants; AQE re-plans
-# joins and partition counts from runtime sizes and splits skewed join
-# partitions (one fleet account can own a large share of trips and expenses).
-_SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
+# The one session setting results depend on: dates, hours and weeks are
+# taken in UTC.
+_SESSION_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the session settings the jobs depend on (idempotent)."""
+    """Apply the session settings the jobs' results depend on (idempotent).
+
+    Execution settings are left to the cluster: the jobs are written for
+    Spark's defaults, under which AQE re-plans joins and partition counts from
+    runtime sizes and splits skewed join partitions (one fleet account can own
+    a large share of trips and expenses).
+    """
     for key, value in _SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

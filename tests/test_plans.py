@@ -60,3 +60,50 @@ def test_account_copies_are_reduced_before_the_shuffle(spark, sf001):
     from odoflow.sources import TableSource
     text = plan_text(auth_users_normalize(TableSource(spark, sf001).auth_users))
     assert "Window" not in text and "partial_max" in text
+
+
+def test_a_hot_owner_is_split_in_the_contact_join(spark):
+    # Made-up trips: one owner holds a third of them.
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from odoflow.operators.logs import trip_logs
+    from odoflow.sources import schemas
+
+    base = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+    ids = spark.range(30000)
+    trips_df = ids.select(*[
+        (F.col("id").cast("string") if f.name == "id"
+         else F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string"))
+         if f.name == "user_id"
+         else F.lit(base) if f.name == "created_at" else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schemas.TRIPS.fields
+    ])
+    profiles = spark.range(1000).select(F.col("id").cast("string").alias("id"), F.lit("n").alias("full_name"),
+                                        F.lit(None).cast("string").alias("phone_number"),
+                                        F.lit("free").alias("subscription_tier")).union(
+        spark.createDataFrame([("hot", "Fleet", None, "enterprise")],
+                              "id string, full_name string, phone_number string, subscription_tier string"))
+    auth = spark.createDataFrame([], schemas.AUTH_USERS)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        logs = trip_logs(trips_df, profiles, auth, as_of=base + dt.timedelta(days=1))
+        assert len(logs.collect()) == 30000
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            logs.explain()
+        assert "SortMergeJoin(skew=true)" in out.getvalue()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
