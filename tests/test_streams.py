@@ -77,3 +77,18 @@ def test_upgrade_events_stream_keeps_each_event_once(spark, sf0001, arriving, sc
                                                files_per_batch=1)
     ids = spark.read.parquet(f"{sf0001}/upgrade_intent_log.parquet").select("id").distinct().count()
     assert got.count() == ids and got.select("id").distinct().count() == ids
+
+
+def test_daily_timeline_and_watermark_bound(spark, sf0001, arriving, scratch_dir):
+    daily = streams.stream_signal_timeline(spark, arriving, "day", f"{scratch_dir}/d", f"{scratch_dir}/dck",
+                                           files_per_batch=1)
+    log = spark.read.parquet(f"{sf0001}/upgrade_intent_log.parquet")
+    batch_days = log.where(F.col("timestamp").isNotNull()).select("id", "timestamp").distinct().groupBy(
+        F.date_trunc("day", "timestamp").alias("bucket_start")).count()
+    per_day = daily.groupBy("bucket_start").agg(F.sum("events").alias("count"))
+    assert not compare(spark_rows(batch_days)[1], spark_rows(per_day)[1])
+    bounded = streams.stream_hourly_trips(spark, arriving, f"{scratch_dir}/w", f"{scratch_dir}/wck",
+                                          watermark="2 hours", files_per_batch=1)
+    full = spark.read.parquet(f"{sf0001}/trips.parquet").select("id").distinct().count()
+    total = bounded.agg(F.sum("trips")).first()[0]
+    assert 0 < total <= full
