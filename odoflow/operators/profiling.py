@@ -121,7 +121,9 @@ def column_profile(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFram
     found = long.groupBy(*keys).agg(F.bool_or("_null").alias("has_nulls"), F.min("value").alias("_v1"))
     for k in range(2, n_samples + 1):
         # One row per column: a bounded broadcast.
-        previous = F.broadcast(found.select(*keys, F.col(f"_v{k - 1}").alias("_prev")).where(F.col("_prev").isNotNull()))
+        previous = F.broadcast(
+            found.select(*keys, F.col(f"_v{k - 1}").alias("_prev")).where(F.col("_prev").isNotNull())
+        )
         above = long.join(previous, keys).where(F.col("value") > F.col("_prev"))
         found = found.join(above.groupBy(*keys).agg(F.min("value").alias(f"_v{k}")), keys, "left")
     texts = F.filter(F.array(*[_sample_text(F.col(f"_v{k}")) for k in range(1, n_samples + 1)]),
