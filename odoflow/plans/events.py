@@ -29,6 +29,15 @@ def parse_metadata(text: Column) -> Column:
     return F.when(is_object, parsed)
 
 
+METADATA_KEYS = [f.name for f in EVENT_METADATA.fields]
+
+
+def event_metadata_flatten(events: DataFrame, column: str = "metadata", prefix: str = "") -> DataFrame:
+    """The metadata keys as columns (``prefix`` + key); metadata that is not an object gives nulls."""
+    meta = parse_metadata(F.col(column))
+    return events.select("*", *[meta.getField(k).alias(prefix + k) for k in METADATA_KEYS])
+
+
 def event_kind(meta: Column, feature_name: Column) -> Column:
     prefix = F.substring_index(feature_name, ":", 1)
     return F.coalesce(meta.getField("event_kind"), prefix, F.lit("unknown"))

@@ -78,8 +78,7 @@ def trip_expenses_harmonize(trip_expenses: DataFrame, trips: DataFrame) -> DataF
 
     Amount is the first amount alias, and when that is null or not above 0,
     quantity x unit price (nulls as 0) if both columns exist. A null or blank
-    owner takes the owner of ``trip_id``; unresolved owners become ''. Only the
-    rows that need an owner take part in the lookup join.
+    owner takes the owner of ``trip_id`` (see ``expense_owner_backfill``).
     """
     cols = schema_conform(
         trip_expenses, TRIP_EXPENSE_ALIASES, defaults={"expense_subtype": "Trip Expense"},
@@ -99,11 +98,19 @@ def trip_expenses_harmonize(trip_expenses: DataFrame, trips: DataFrame) -> DataF
         cols["vendor"].alias("vendor"), cols["place_name"].alias("place_name"),
         cols["notes"].alias("notes"), cols["receipt_image_url"].alias("receipt_image_url"),
     )
+    return expense_owner_backfill(base, trips)
+
+
+def expense_owner_backfill(expenses: DataFrame, trips: DataFrame) -> DataFrame:
+    """Expenses whose ``user_id`` is null or blank take the owner of their ``trip_id``; unresolved ones get ''.
+
+    Only the rows that need an owner take part in the lookup, and only the
+    trips they point at are read (copies of a trip share one owner, so they are
+    reduced to one row per trip id).
+    """
     needs_owner = C.is_blank("user_id")
-    owned = base.where(~needs_owner)
-    orphans = base.where(needs_owner).drop("user_id")
-    # Only the trips these expenses point at are looked up (copies of a trip
-    # share one owner, so they are reduced to one row per trip id).
+    owned = expenses.where(~needs_owner)
+    orphans = expenses.where(needs_owner).drop("user_id")
     wanted = orphans.select(F.col("trip_id").alias("_wanted")).where(F.col("_wanted").isNotNull()).distinct()
     owners = (
         trips.select(F.col("id").alias("_trip_id"), F.col("user_id").alias("_owner"))
@@ -112,7 +119,7 @@ def trip_expenses_harmonize(trip_expenses: DataFrame, trips: DataFrame) -> DataF
     )
     resolved = orphans.join(owners, orphans["trip_id"] == owners["_trip_id"], "left").select(
         *[F.coalesce(F.col("_owner"), F.lit("")).alias("user_id") if c == "user_id" else F.col(c)
-          for c in base.columns]
+          for c in expenses.columns]
     )
     return owned.unionByName(resolved)
 

@@ -33,6 +33,27 @@ def distinct_trips(trips: DataFrame, *columns: str, since=None) -> DataFrame:
     return df.select(*keep).distinct()
 
 
+def lookback_filter(df: DataFrame, ts: str, as_of=None, days: float | None = None,
+                    start_days: float | None = None, end_days: float | None = None) -> DataFrame:
+    """Rows of the last ``days`` (``ts >= as_of - days``, open upper end), or of the
+    half-open range ``as_of - start_days <= ts < as_of - end_days``.
+
+    The predicates compare the stored column with literals, so they reach the scan.
+    """
+    if days is not None:
+        return df.where(C.since(ts, as_of, days))
+    if start_days is None or end_days is None:
+        raise ValueError("give days, or start_days and end_days")
+    return df.where(C.between_days(ts, as_of, start_days, end_days))
+
+
+def trip_status_normalize(trips: DataFrame) -> DataFrame:
+    """Trips with ``status`` (null -> 'unknown') and ``is_completed`` ('completed' or 'complated',
+    whatever the case and padding)."""
+    return trips.withColumn("is_completed", C.is_completed()).withColumn(
+        "status", F.coalesce(F.col("status"), F.lit("unknown")))
+
+
 def normalized_trips(trips: DataFrame) -> DataFrame:
     """All 21 stored columns, one row per id, plus the derived trip fields.
 

@@ -214,3 +214,25 @@ def test_command_line_runs_a_job(spark, sf0001, capsys):
     from odoflow.__main__ import main
     assert main(["trip_statistics", sf0001, "--as-of", "2026-01-01T00:00:00Z", "--show"]) == 0
     assert "total_trips" in capsys.readouterr().out
+
+
+def test_dataframe_helpers(spark):
+    from odoflow.plans.events import event_metadata_flatten
+    from odoflow.plans.ledger import expense_owner_backfill
+    from odoflow.plans.trips import lookback_filter, trip_status_normalize
+    as_of = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    df = spark.createDataFrame([(as_of - dt.timedelta(days=d), s) for d, s in [(1, " Complated "), (10, None), (40, "x")]],
+                               "created_at timestamp, status string")
+    assert lookback_filter(df, "created_at", as_of, days=30).count() == 2
+    assert lookback_filter(df, "created_at", as_of, start_days=30, end_days=5).count() == 1
+    assert [(r.status, r.is_completed) for r in trip_status_normalize(df).collect()] == [
+        (" Complated ", True), ("unknown", False), ("x", False)]
+    # Made-up metadata texts.
+    meta = spark.createDataFrame([('{"platform": "ios", "flow": "a"}',), ("[]",), (None,)], "metadata string")
+    flat = event_metadata_flatten(meta, prefix="m_").collect()
+    assert (flat[0].m_platform, flat[0].m_flow, flat[1].m_platform, flat[2].m_flow) == ("ios", "a", None, None)
+    trips = spark.createDataFrame([("t1", "owner"), ("t1", "owner")], "id string, user_id string")
+    exp = spark.createDataFrame([("e1", "t1", None), ("e2", "t1", " "), ("e3", "t9", None), ("e4", "t1", "me")],
+                                "id string, trip_id string, user_id string")
+    got = {r.id: r.user_id for r in expense_owner_backfill(exp, trips).collect()}
+    assert got == {"e1": "owner", "e2": "owner", "e3": "", "e4": "me"}
