@@ -33,9 +33,12 @@ def stream_trip_feed(spark: SparkSession, source_dir: str, sink_dir: str | None
     prepare_session(spark)
     sink, checkpoint = _paths(spark, "trip_feed", sink_dir, checkpoint_dir)
     stream = feeds.read_stream(spark, _table_glob(source_dir, "trips"), feeds.TRIP_SCHEMA, files_per_batch)
-    view = feeds.trip_feed(stream, TableSource(spark, source_dir).profiles, watermark)
-    feeds.start_append(view, sink, checkpoint, trigger or AVAILABLE_NOW).awaitTermination()
-    return spark.read.parquet(sink)
+    profiles = TableSource(spark, source_dir).profiles
+    feeds.start_batch_folders(
+        feeds.distinct_trips_stream(stream, watermark), lambda batch: feeds.feed_rows(batch, profiles),
+        sink, checkpoint, trigger or AVAILABLE_NOW,
+    ).awaitTermination()
+    return spark.read.parquet(sink).drop("batch_id")
 
 
 def stream_hourly_trips(spark: SparkSession, source_dir: str, sink_dir: str | None = None,
@@ -69,6 +72,9 @@ def stream_upgrade_events_ingest(spark: SparkSession, source_dir: str, sink_dir:
     src = TableSource(spark, source_dir)
     stream = feeds.read_stream(spark, _table_glob(source_dir, "upgrade_intent_log"), feeds.LOG_SCHEMA,
                                files_per_batch)
-    view = feeds.upgrade_events(stream, src.profiles, src.auth_users, watermark)
-    feeds.start_append(view, sink, checkpoint, trigger or AVAILABLE_NOW, ["event_date"]).awaitTermination()
+    feeds.start_batch_folders(
+        feeds.distinct_log_stream(stream, watermark),
+        lambda batch: feeds.enriched_events(batch, src.profiles, src.auth_users),
+        sink, checkpoint, trigger or AVAILABLE_NOW, ["event_date"],
+    ).awaitTermination()
     return spark.read.parquet(sink).select(*EVENT_COLUMNS)

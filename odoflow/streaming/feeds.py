@@ -8,8 +8,11 @@ dropped. Progress and state live in the checkpoint, so a stopped query
 resumes without loss or duplicates.
 
 Aggregated views run in complete mode and replace their sink table on every
-micro-batch (idempotent per batch); row feeds append to a file sink, whose
-commit log makes each row land once.
+micro-batch (idempotent per batch). Row feeds are de-duplicated in the
+stream and joined to their static lookups inside ``foreachBatch``, where each
+micro-batch is a batch DataFrame, so AQE picks broadcast or shuffle joins and
+splits a hot owner's partitions; each batch is written to its own
+``batch_id=<n>`` folder with overwrite, so a replayed batch lands once.
 """
 
 from __future__ import annotations
@@ -41,10 +44,14 @@ def _distinct_ids(stream: DataFrame, ts: str, watermark: str | None) -> DataFram
     return stream.withWatermark(ts, watermark).dropDuplicatesWithinWatermark(["id"])
 
 
+def distinct_trips_stream(trip_stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Each distinct arriving trip once, however often it is re-sent."""
+    return _distinct_ids(trip_stream, "created_at", watermark)
+
+
 def trip_feed(trip_stream: DataFrame, profiles: DataFrame, watermark: str | None = None) -> DataFrame:
     """Feed rows of each distinct arriving trip, with owner name and tier from a static lookup."""
-    trips = _distinct_ids(trip_stream, "created_at", watermark)
-    return feed_rows(trips, profiles)
+    return feed_rows(distinct_trips_stream(trip_stream, watermark), profiles)
 
 
 def hourly_trips(trip_stream: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -67,13 +74,22 @@ def signal_timeline(log_stream: DataFrame, granularity: str = "hour", watermark:
     ).agg(F.count(F.lit(1)).alias("events"))
 
 
+def distinct_log_stream(log_stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Each distinct arriving upgrade-log row once, however often it is re-sent."""
+    return _distinct_ids(log_stream, "timestamp", watermark)
+
+
+def enriched_events(events: DataFrame, profiles: DataFrame, raw_auth: DataFrame) -> DataFrame:
+    """Parsed, enriched events with their UTC event date."""
+    return enrich_events(parse_events(events), profiles, raw_auth).select(
+        *EVENT_COLUMNS, F.to_date("event_ts").alias("event_date")
+    )
+
+
 def upgrade_events(log_stream: DataFrame, profiles: DataFrame, raw_auth: DataFrame,
                    watermark: str | None = None) -> DataFrame:
     """Parsed, enriched events of each distinct arriving log row (static contact lookups)."""
-    log = _distinct_ids(log_stream, "timestamp", watermark)
-    return enrich_events(parse_events(log), profiles, raw_auth).select(
-        *EVENT_COLUMNS, F.to_date("event_ts").alias("event_date")
-    )
+    return enriched_events(distinct_log_stream(log_stream, watermark), profiles, raw_auth)
 
 
 def replace_table_each_batch(path: str):
@@ -94,6 +110,22 @@ def start_complete(view: DataFrame, sink_path: str, checkpoint: str, trigger: di
     )
 
 
+def start_batch_folders(rows: DataFrame, transform, sink_path: str, checkpoint: str, trigger: dict,
+                        partition_by: list[str] | None = None) -> StreamingQuery:
+    """Apply ``transform`` to each micro-batch of ``rows`` as a batch job and write it to
+    ``<sink>/batch_id=<n>`` (overwrite), so a replayed batch replaces its own output."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writer = transform(batch).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{sink_path}/batch_id={batch_id}")
+
+    return (
+        rows.writeStream.outputMode("append").foreachBatch(write)
+        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    )
+
+
 def start_append(view: DataFrame, sink_path: str, checkpoint: str, trigger: dict,
                  partition_by: list[str] | None = None) -> StreamingQuery:
     writer = view.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
