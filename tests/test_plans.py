@@ -43,11 +43,16 @@ def test_leaderboard_broadcasts_only_the_top_ids(spark, sf001):
     assert "TakeOrderedAndProject" in text and "BroadcastHashJoin LeftSemi" in text
 
 
-def test_column_samples_never_shuffle_the_values(spark, sf001):
+def test_column_samples_agree_between_both_methods(spark, sf001):
     from odoflow.operators.profiling import column_profile
     from odoflow.sources import TableSource
-    text = plan_text(column_profile({"trips": TableSource(spark, sf001).trips}))
+    src = TableSource(spark, sf001)
+    tables = {"trips": src.trips, "auth_users": src.auth_users, "query_log": src.query_log}
+    by_minimums = column_profile(tables, low_cardinality=0)
+    text = plan_text(by_minimums)
     assert "partial_min(value" in text and "Window" not in text
+    by_distinct = column_profile(tables, low_cardinality=10 ** 9)
+    assert [tuple(r) for r in by_minimums.collect()] == [tuple(r) for r in by_distinct.collect()]
 
 
 def test_per_user_sums_use_hash_aggregation(spark, sf001):
