@@ -173,10 +173,11 @@ def metric_alerts(profiles: DataFrame, trips: DataFrame, as_of=None) -> DataFram
     """One row per alert rule that fires on the headline metrics (zero to four rows)."""
     engagement = engagement_kpis(profiles, trips, as_of)
     predictive = predictive_metrics(trips, as_of)
+    forecast = predictive.select(F.struct("churn_risk_rate", "weekly_growth_trend")).scalar()
     metrics = engagement.select(
         "total_users", "engagement_rate",
-        predictive.select("churn_risk_rate").scalar().alias("churn_risk_rate"),
-        predictive.select("weekly_growth_trend").scalar().alias("weekly_growth_trend"),
+        forecast["churn_risk_rate"].alias("churn_risk_rate"),
+        forecast["weekly_growth_trend"].alias("weekly_growth_trend"),
     )
     rules = [
         ("low_engagement", "engagement_rate", F.col("engagement_rate") < 20),
