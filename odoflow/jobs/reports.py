@@ -11,6 +11,7 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from odoflow.jobs import activity, expenses, leaderboards, quality, retention, revenue, scoring, signals, trips
 from odoflow.jobs.quality import existing_tables
@@ -75,9 +76,9 @@ def export_bundle(spark: SparkSession, source_dir: str, out_dir: str | None = No
     root = out_dir or fresh_path(output_root(spark), "export_bundle")
     stats = activity.trip_statistics(spark, source_dir, as_of)
     engagement = activity.engagement_kpis(spark, source_dir, as_of)
-    metrics = stats.select(
-        "*", *[engagement.select(c).scalar().alias(c) for c in ("total_users", "active_users", "engagement_rate")]
-    )
+    names = ("total_users", "active_users", "engagement_rate")
+    figures = engagement.select(F.struct(*names)).scalar()
+    metrics = stats.select("*", *[figures[c].alias(c) for c in names])
     frames = {
         "users_summary": activity.user_trip_stats(spark, source_dir),
         "trips_summary": trips.trip_period_summary(spark, source_dir, as_of),

@@ -51,7 +51,8 @@ def mpg_histogram(fuel: DataFrame, bins: int = 20) -> DataFrame:
     """
     positive = fuel.where(F.col("mpg") > 0).select("mpg")
     stats = positive.agg(F.min("mpg").alias("lo"), F.max("mpg").alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    bounds = stats.select(F.struct("lo", "hi")).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / bins
     bucket = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.floor((F.col("mpg") - lo) / width) + 1, F.lit(bins))

@@ -231,11 +231,12 @@ def signup_profile(profiles: DataFrame, as_of=None) -> DataFrame:
     per_tier = profiles.where(F.col("subscription_tier").isNotNull()).groupBy("subscription_tier").agg(
         F.count(F.lit(1)).alias("profiles")
     )
+    figures = whole.select(F.struct("first_signup", "latest_signup", "signups_30d")).scalar()
     return per_tier.select(
         "subscription_tier", "profiles",
-        whole.select("first_signup").scalar().alias("first_signup"),
-        whole.select("latest_signup").scalar().alias("latest_signup"),
-        whole.select("signups_30d").scalar().alias("signups_30d"),
+        figures["first_signup"].alias("first_signup"),
+        figures["latest_signup"].alias("latest_signup"),
+        figures["signups_30d"].alias("signups_30d"),
     ).orderBy("subscription_tier")
 
 
