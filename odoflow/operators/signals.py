@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
-from odoflow.plans.accounts import account_emails
+from odoflow.plans.accounts import owner_contacts
 from odoflow.plans.events import enrich_events
 
 UPGRADE_INTENT, CONVERSION_EVENT = "upgrade_intent", "conversion_event"
@@ -99,13 +99,11 @@ def signal_user_summary(events: DataFrame, profiles: DataFrame, raw_auth: DataFr
         F.min("event_ts").alias("first_signal"),
         F.max("event_ts").alias("last_signal"),
     )
-    prof = profiles.select(F.col("id").alias("_pid"), F.col("full_name").alias("_name"))
-    emails = account_emails(raw_auth)
-    joined = agg.join(prof, agg["user_id"] == prof["_pid"], "left").join(
-        emails, F.col("user_id") == emails["_auth_id"], "left")
+    contacts = owner_contacts(profiles, raw_auth)
+    joined = agg.join(contacts, agg["user_id"] == contacts["_contact_id"], "left")
     return joined.select(
         "user_id",
-        C.user_display("_name", "user_id", blank_names=False).alias("display"),
+        C.user_display("full_name", "user_id", blank_names=False).alias("display"),
         F.coalesce("email", F.lit("-")).alias("email"),
         "events", "intents", "conversions", "first_signal", "last_signal",
     ).orderBy(F.col("events").desc(), F.col("user_id").asc_nulls_first())
