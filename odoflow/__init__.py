@@ -18,7 +18,8 @@ Layout:
 * ``sinks``     -- table writes, snapshots, CSV and JSON reports.
 * ``streaming`` -- Structured Streaming versions of the live views.
 * ``jobs``      -- entry points of the form ``job(spark, source_dir)`` that read
-  the exports and run one metric.
+  the exports and run one metric; ``python -m odoflow <job> <source_dir>``
+  runs any of them from the command line.
 """
 
 from odoflow.session import DEFAULT_AS_OF, prepare_session

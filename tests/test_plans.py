@@ -112,3 +112,16 @@ def test_a_hot_owner_is_split_in_the_contact_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_normalized_trips_skip_the_copy_removal(spark, sf001, scratch_dir):
+    from odoflow.jobs import builds
+    from odoflow.operators import activity as ops
+    from odoflow.sources import TableSource
+    normalized = builds.trips_ingest(spark, sf001, f"{scratch_dir}/trips")
+    raw_plan = plan_text(ops.trip_statistics(TableSource(spark, sf001).trips))
+    fast_plan = plan_text(ops.trip_statistics(normalized))
+    assert raw_plan.count("HashAggregate") > fast_plan.count("HashAggregate")
+    from tests.frames import compare, spark_rows
+    assert not compare(spark_rows(ops.trip_statistics(TableSource(spark, sf001).trips))[1],
+                       spark_rows(ops.trip_statistics(normalized))[1])
