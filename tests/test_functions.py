@@ -236,3 +236,10 @@ def test_dataframe_helpers(spark):
                                 "id string, trip_id string, user_id string")
     got = {r.id: r.user_id for r in expense_owner_backfill(exp, trips).collect()}
     assert got == {"e1": "owner", "e2": "owner", "e3": "", "e4": "me"}
+
+
+def test_command_line_writes_the_result(spark, sf0001, scratch_dir):
+    from odoflow.__main__ import main
+    out = f"{scratch_dir}/stats"
+    assert main(["revenue_by_tier", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 5
