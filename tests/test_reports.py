@@ -136,3 +136,17 @@ def test_column_profile_brute_force(spark, sf001):
     assert row.samples == functions[:3] and row.has_nulls == any(r.function is None for r in ql)
     assert row.position == 1 and row.data_type == "string"
     assert prof[("auth_users", "app_metadata")].samples is None
+
+
+def test_generator_output_does_not_depend_on_partitioning(spark, sf0001):
+    src = TableSource(spark, sf0001)
+
+    def run(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            _, made = generate_sample(src.profiles.repartition(partitions), src.trips, scale=1.5, seed=3)
+            return sorted(tuple(r) for r in made.select("id", "user_id", "created_at", "mileage", "purpose").collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    assert run(3) == run(11)
