@@ -89,3 +89,12 @@ def test_ingest_rerun_replaces_output(spark, sf0001, scratch_dir):
     first = builds.trips_ingest(spark, sf0001, f"{scratch_dir}/trips").count()
     second = builds.trips_ingest(spark, sf0001, f"{scratch_dir}/trips").count()
     assert first == second == spark.read.parquet(f"{sf0001}/trips.parquet").select("id").distinct().count()
+
+
+def test_upsert_result_does_not_depend_on_batch_split(spark, sf0001, tmp_path):
+    from tests.test_streams import split_table
+    target = str(tmp_path)
+    split_table(spark, sf0001, "trips", target, 3)
+    in_batches = builds.trips_upsert_snapshot(spark, target, files_per_batch=1)
+    at_once = builds.trips_upsert_snapshot(spark, sf0001)
+    assert not compare(spark_rows(at_once)[1], spark_rows(in_batches)[1])
