@@ -25,6 +25,7 @@ TEMPLATES = {
                    " compliance with the License. You may obtain a copy of the License at"
                    " http://www.apache.org/licenses/LICENSE-2.0"),
     "GPL-3.0": ("Licensed under the GNU General Public License, version 3.",
+                "This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
                 " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
                 " option) any later version."),
@@ -33,6 +34,7 @@ TEMPLATES = {
                      " provided that the following conditions are met:"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"
                 " was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
     "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
     "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",),
 }
