@@ -50,12 +50,13 @@ def shingle_sets(texts: pa.Array, size: int):
 def _levels(percent: int, largest: int) -> tuple[np.ndarray, list[tuple[np.ndarray, int]]]:
     """Size classes and, for each, the edges of its segments and how many of them linked sets must share.
 
-    The sizes of two linked sets lie in the same class or in neighbouring ones.
+    The smaller of two linked sets lies in the same class as the larger or in
+    the one below; the smaller one's class tells how they are cut.
     """
     starts, cuts, start = [], [], 1
     while True:
         top = start * 100 // percent
-        differing = 2 * top * (100 - percent) // (100 + percent)
+        differing = top * (100 - percent) // percent
         spare = 1 + differing // 8
         parts = differing + spare
         edges = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
@@ -67,7 +68,7 @@ def _levels(percent: int, largest: int) -> tuple[np.ndarray, list[tuple[np.ndarr
 
 
 def segment_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the segments of one set, in its own size class and the next.
+    """Hashes of the segments of one set, cut for its own size class and for the one below.
 
     Segments of few shingles are left out unless the set has so many of them
     that nothing else might match; the same rule holds for both sets of a pair.
@@ -78,7 +79,7 @@ def segment_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     own = int(np.searchsorted(starts, len(shingles), side="right")) - 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
     found = []
-    for level in (own, own + 1):
+    for level in range(max(0, own - 1), own + 1):
         edges, spare = cuts[level]
         bounds = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
         counts = np.diff(bounds)
@@ -89,40 +90,46 @@ def segment_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _describe(size: int, percent: int):
+def _set_key(shingles: np.ndarray) -> int:
+    return int(mix(shingles).sum(dtype=np.uint64).astype(np.int64))
+
+
+def _describe(size: int):
     def describe(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column(2), size))
-            sums = [(int(mix(s).sum(dtype=np.uint64)), int(mix(~s).sum(dtype=np.uint64))) for s in sets]
-            segments = [segment_hashes(s, percent) for s in sets]
-            lengths = np.cumsum([0] + [len(s) for s in segments])
-            flat = np.concatenate([*segments, np.zeros(0, dtype=np.uint64)]).view(np.int64)
-            keys = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys[:, 0]),
-                pa.array(keys[:, 1]), pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(flat))],
-                ["doc_id", "text_key", "n_shingles", "set_a", "set_b", "segments"])
+                batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([_set_key(s) for s in sets], pa.int64()), pa.array([_set_key(~s) for s in sets], pa.int64())],
+                ["doc_id", "text_key", "n_shingles", "set_a", "set_b"])
     return describe
 
 
-def _segment_rows(batches):
-    """One row per segment and batch, and direct links between the batch's documents that share one."""
-    for batch in batches:
-        owners = batch.column(0).to_numpy()
-        segments = batch.column(1)
-        keys = segments.flatten().to_numpy()
-        owner = np.repeat(owners, np.diff(segments.offsets.to_numpy()))
-        order = np.lexsort((owner, keys))
-        keys, owner = keys[order], owner[order]
-        first = np.ones(len(keys), dtype=bool)
-        first[1:] = keys[1:] != keys[:-1]
-        roots = owner[np.flatnonzero(first)]
-        root = np.repeat(roots, np.diff(np.append(np.flatnonzero(first), len(keys))))
-        linked = np.unique(np.stack([owner, root], axis=1)[owner != root], axis=0)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([keys[first], linked[:, 0]])), pa.array(np.concatenate([roots, linked[:, 0]])),
-            pa.array(np.concatenate([roots, linked[:, 1]]), mask=np.arange(len(roots) + len(linked)) < len(roots))],
-            ["key", "a", "b"])
+def _segment_rows(size: int, percent: int):
+    """One row (key, a) per segment and batch, and direct links (a, b) between the batch's sets that share one.
+
+    Rows keep the order of the texts: neighbouring rows of one set compress well.
+    """
+    def rows(batches):
+        for batch in batches:
+            sets = list(shingle_sets(batch.column(0), size))
+            segments = [segment_hashes(s, percent) for s in sets]
+            if not sum(map(len, segments)):
+                continue
+            keys = np.concatenate(segments).view(np.int64)
+            owner = np.repeat(np.array([_set_key(s) for s in sets], dtype=np.int64), [len(s) for s in segments])
+            order = np.lexsort((owner, keys))
+            first = np.ones(len(keys), dtype=bool)
+            first[1:] = keys[order][1:] != keys[order][:-1]
+            roots = owner[order[first]][np.cumsum(first) - 1]
+            linked = np.stack([owner[order], roots], axis=1)
+            linked = np.unique(linked[linked[:, 0] != linked[:, 1]], axis=0)
+            sent = np.sort(order[first])
+            no_link = np.arange(len(sent) + len(linked)) < len(sent)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([keys[sent], linked[:, 0]])), pa.array(np.concatenate([owner[sent], linked[:, 0]])),
+                pa.array(np.concatenate([owner[sent], linked[:, 1]]), mask=no_link)], ["key", "a", "b"])
+    return rows
 
 
 def linked_pairs(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -181,8 +188,7 @@ def _search(size: int, percent: int):
         keys = table["set_a"].to_numpy()
         sets, nodes, sides = [], [], []
         for i, shingles in enumerate(shingle_sets(table["text"].combine_chunks(), size)):
-            same = int(mix(shingles).sum(dtype=np.uint64).astype(np.int64)) == keys[i]
-            if same and node[i] not in seen:
+            if _set_key(shingles) == keys[i] and node[i] not in seen:
                 seen.add(node[i])
                 sets.append(shingles)
                 nodes.append(node[i])
@@ -209,25 +215,19 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
                         F.col("text").cast("string").alias("text"))
-    described = staged(
-        texts.mapInArrow(_describe(size, percent), "doc_id long, text_key long, n_shingles long, set_a long,"
-                                                   " set_b long, segments array<long>")
-        .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-    rows = described.drop("segments")
-    sets = (rows.where("n_shingles > 0").groupBy("set_a", "set_b")
-            .agg(F.min_by(F.struct("node", "doc_id", "n_shingles"), "node").alias("kept"),
-                 F.min("doc_id").alias("first_id"))
-            .select("set_a", "set_b", "first_id", "kept.*"))
-    sets = staged(sets, "distinct-sets")
-
-    shared = (described.select("node", "segments").join(sets.select("node"), "node", "left_semi")
-              .mapInArrow(_segment_rows, "key long, a long, b long"))
-    of_key = Window.partitionBy("key")
-    neighbours = (shared.withColumn("root", F.coalesce("b", F.min(F.when(F.col("b").isNull(), F.col("a"))).over(of_key)))
-                  .select("a", F.col("root").alias("b")))
-    near = connected_components(neighbours)
-
-    placed = near.join(sets, near["node"] == sets["node"]).select(
+    rows = staged(texts.mapInArrow(_describe(size), "doc_id long, text_key long, n_shingles long, set_a long, set_b long")
+                  .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    sets = staged(rows.where("n_shingles > 0").groupBy("set_a", "set_b")
+                  .agg(F.min_by(F.struct("node", "doc_id", "n_shingles"), "node").alias("kept"),
+                       F.min("doc_id").alias("first_id"))
+                  .select("set_a", "set_b", "first_id", "kept.*"), "distinct-sets")
+
+    # Here set_a names a set; should two sets share it, their neighbourhoods are merely searched together.
+    shared = texts.select("text").mapInArrow(_segment_rows(size, percent), "key long, a long, b long")
+    lowest = F.min(F.when(F.col("b").isNull(), F.col("a"))).over(Window.partitionBy("key"))
+    near = connected_components(shared.select("a", F.coalesce("b", lowest).alias("b")))
+
+    placed = near.join(sets, near["node"] == sets["set_a"]).select(
         sets["node"], "component", "doc_id", "set_a", "n_shingles")
     weights = placed.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
     slices = F.ceil(F.col("weight") / F.lit(block_shingles))
