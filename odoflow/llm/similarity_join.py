@@ -11,13 +11,14 @@
    probed, and documents that reach the required overlap are linked.
 4. Connected components over these links give the groups.
 
-A neighbourhood too large for one block is dealt into slices, and every pair
-of slices is searched in a task of its own. Documents already known to be
+A neighbourhood too large for one block is dealt into slices by size, and every
+pair of slices whose sizes allow links is searched in a task of its own. Documents already known to be
 connected are not compared again.
 """
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -193,7 +194,8 @@ def _search(size: int, percent: int):
                 sets.append(shingles)
                 nodes.append(node[i])
                 sides.append(table["side"][i].as_py())
-        links = linked_pairs(sets, np.array(sides), percent) if sets else []
+        lone_side = table["low"][0] != table["high"][0] and len(set(sides)) < 2
+        links = [] if lone_side or not sets else linked_pairs(sets, np.array(sides), percent)
         return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()),
                          "b": pa.array([nodes[j] for _, j in links], pa.int64())})
     return search
@@ -229,19 +231,24 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
 
     placed = near.join(sets, near["node"] == sets["set_a"]).select(
         sets["node"], "component", "doc_id", "set_a", "n_shingles")
-    weights = placed.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    slices = F.ceil(F.col("weight") / F.lit(block_shingles))
-    packs = placed.agg(F.ceil(F.sum("n_shingles") / F.lit(block_shingles // 2)).alias("packs"))
-    n_packs = max(1, packs.first()["packs"] or 1)
-    dealt = placed.join(weights.select("component", slices.alias("slices")), "component").withColumn(
-        "slice", F.pmod(F.xxhash64("node"), F.col("slices")))
-    # Slice i meets every slice j: as the first of the pair (side 0) or as the second (side 1).
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    # Linked sets lie in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log("n_shingles") / F.lit(math.log(100 / percent) * 1.000001))
+    placed = placed.withColumn("band", band)
+    slices = (placed.groupBy("component", "band").agg(F.sum("n_shingles").alias("weight"))
+              .groupBy("component").agg(F.sum("weight").alias("weight"), F.max("weight").alias("heaviest"))
+              .select("component", (F.col("weight") > block_shingles).alias("large"),
+                      F.ceil(F.col("heaviest") / F.lit(block_shingles)).alias("slices")))
+    n_packs = max(1, -(-(placed.agg(F.sum("n_shingles")).first()[0] or 0) // (block_shingles // 2)))
+    dealt = placed.join(slices, "component")
+    # A slice meets all slices of its own and the neighbouring bands: as the first of the pair (side 0) or the second (1).
+    first = (F.col("band") - 1) * F.col("slices")
+    dealt = dealt.withColumn("slice", F.col("band") * F.col("slices") + F.pmod(F.xxhash64("node"), F.col("slices"))).withColumn(
+        "other", F.explode(F.when(F.col("large"), F.sequence(first, first + 3 * F.col("slices") - 1)).otherwise(F.array("slice"))))
+    low, high = F.least("slice", "other"), F.greatest("slice", "other")
     blocks = dealt.select(
         "node", "doc_id", "set_a",
-        F.when(F.col("slices") == 1, F.pmod(F.xxhash64("component"), F.lit(n_packs))).otherwise(F.col("component")).alias("block"),
-        F.when(F.col("slices") == 1, F.lit(-1)).otherwise(F.least("slice", "other")).alias("low"),
-        F.when(F.col("slices") == 1, F.lit(-1)).otherwise(F.greatest("slice", "other")).alias("high"),
+        F.when(F.col("large"), F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(n_packs))).alias("block"),
+        F.when(F.col("large"), low).otherwise(-9).alias("low"), F.when(F.col("large"), high).otherwise(-9).alias("high"),
         (F.col("slice") > F.col("other")).cast("int").alias("side"))
     found = (texts.join(blocks, texts["doc_id"].eqNullSafe(blocks["doc_id"]))
              .select("block", "low", "high", "side", "node", "set_a", "text")
