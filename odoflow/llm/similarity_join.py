@@ -29,8 +29,10 @@ from odoflow.llm.components import connected_components
 from odoflow.llm.hashing import mix, text_slices, window_hashes, word_hashes
 from odoflow.llm.staging import staged
 
-# A segment of fewer shared shingles says little about the rest of a text.
-TELLING_SHINGLES = 4
+# Shingles in this many sets of one batch are common, and the most frequent of
+# them are kept: a segment made of common shingles says little about a text.
+COMMON_IN_BATCH = 4
+MOST_COMMON = 500_000
 # DivideSkip's weight of a merged entry against a probe.
 SKIP_WEIGHT = 0.01
 
@@ -68,25 +70,27 @@ def _levels(percent: int, largest: int) -> tuple[np.ndarray, list[tuple[np.ndarr
         start = top + 1
 
 
-def segment_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
+def segment_hashes(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Hashes of the segments of one set, cut for its own size class and for the one below.
 
-    Segments of few shingles are left out unless the set has so many of them
-    that nothing else might match; the same rule holds for both sets of a pair.
+    Segments without any shingle outside ``common`` (sorted) are left out unless
+    the set has so many of them that nothing else might match; as the same rule
+    holds for both sets of a pair, no link depends on what counts as common.
     """
     if not len(shingles):
         return shingles
     starts, cuts = _levels(percent, 1 << (len(shingles).bit_length() + 1))
     own = int(np.searchsorted(starts, len(shingles), side="right")) - 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
+    rare = np.concatenate([[0], np.cumsum(common[np.searchsorted(common, shingles) - len(common)] != shingles)
+                           if len(common) else np.arange(1, len(shingles) + 1)])
     found = []
     for level in range(max(0, own - 1), own + 1):
         edges, spare = cuts[level]
         bounds = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
-        counts = np.diff(bounds)
-        keys = mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(np.arange(len(counts), dtype=np.uint64)
+        telling = rare[bounds[1:]] > rare[bounds[:-1]]
+        keys = mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(np.arange(len(telling), dtype=np.uint64)
                                                               + np.uint64(level << 32)))
-        telling = counts >= TELLING_SHINGLES
         found.append(keys if (~telling).sum() >= spare else keys[telling])
     return np.concatenate(found)
 
@@ -99,14 +103,19 @@ def _describe(size: int):
     def describe(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column(2), size))
+            common, counts = np.unique(np.concatenate([*sets, np.zeros(0, dtype=np.uint64)]), return_counts=True)
+            common, counts = common[counts >= COMMON_IN_BATCH].view(np.int64), counts[counts >= COMMON_IN_BATCH]
+            # What is common in the batch goes with its first row.
+            pairs = pa.StructArray.from_arrays([pa.array(common), pa.array(counts)], ["shingle", "n"])
+            ends = pa.array([0] + [len(common)] * len(sets), pa.int32())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_set_key(s) for s in sets], pa.int64()), pa.array([_set_key(~s) for s in sets], pa.int64())],
-                ["doc_id", "text_key", "n_shingles", "set_a", "set_b"])
+                pa.array([_set_key(s) for s in sets], pa.int64()), pa.array([_set_key(~s) for s in sets], pa.int64()),
+                pa.ListArray.from_arrays(ends, pairs)], ["doc_id", "text_key", "n_shingles", "set_a", "set_b", "common"])
     return describe
 
 
-def _segment_rows(size: int, percent: int):
+def _segment_rows(size: int, percent: int, common: np.ndarray):
     """One row (key, a) per segment and batch, and direct links (a, b) between the batch's sets that share one.
 
     Rows keep the order of the texts: neighbouring rows of one set compress well.
@@ -114,7 +123,7 @@ def _segment_rows(size: int, percent: int):
     def rows(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column(0), size))
-            segments = [segment_hashes(s, percent) for s in sets]
+            segments = [segment_hashes(s, percent, common) for s in sets]
             if not sum(map(len, segments)):
                 continue
             keys = np.concatenate(segments).view(np.int64)
@@ -202,7 +211,7 @@ def _search(size: int, percent: int):
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
-                          block_shingles: int = 1_000_000) -> DataFrame:
+                          block_shingles: int = 2_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``text_key`` and ``group`` for every row of ``docs(doc_id, text)``.
 
     Two documents are linked when the Jaccard similarity of their sets of
@@ -217,15 +226,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
                         F.col("text").cast("string").alias("text"))
-    rows = staged(texts.mapInArrow(_describe(size), "doc_id long, text_key long, n_shingles long, set_a long, set_b long")
-                  .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    described = staged(texts.mapInArrow(_describe(size), "doc_id long, text_key long, n_shingles long, set_a long, set_b long,"
+                                                         " common array<struct<shingle: long, n: long>>")
+                       .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    rows = described.drop("common")
     sets = staged(rows.where("n_shingles > 0").groupBy("set_a", "set_b")
                   .agg(F.min_by(F.struct("node", "doc_id", "n_shingles"), "node").alias("kept"),
                        F.min("doc_id").alias("first_id"))
                   .select("set_a", "set_b", "first_id", "kept.*"), "distinct-sets")
 
     # Here set_a names a set; should two sets share it, their neighbourhoods are merely searched together.
-    shared = texts.select("text").mapInArrow(_segment_rows(size, percent), "key long, a long, b long")
+    common = (described.select(F.inline("common")).groupBy("shingle").agg(F.sum("n").alias("n"))
+              .orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toPandas()["shingle"].to_numpy(dtype=np.int64))
+    shared = texts.select("text").mapInArrow(_segment_rows(size, percent, np.sort(common.view(np.uint64))),
+                                             "key long, a long, b long")
     lowest = F.min(F.when(F.col("b").isNull(), F.col("a"))).over(Window.partitionBy("key"))
     near = connected_components(shared.select("a", F.coalesce("b", lowest).alias("b")))
 
