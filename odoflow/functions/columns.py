@@ -133,9 +133,9 @@ def exact_sum(c) -> Column:
     Each value is split into whole units and millionths, and both parts are
     summed as longs (exact integer sums that keep Spark's hash aggregate and
     map-side partial aggregation); the total is then rebuilt as a decimal, so
-    rounding it is exact. Values are taken to 6 decimal places.
+    rounding it is exact. Values are taken to 6 decimal places; NaN counts as null.
     """
-    v = col(c)
+    v = F.nanvl(col(c).cast("double"), F.lit(None).cast("double"))
     whole = F.floor(v)
     micros = F.rint((v - whole) * 1_000_000).cast("long")
     return (
@@ -149,6 +149,11 @@ def round_decimal(c, places: int) -> Column:
     return F.bround(col(c), places).cast("double")
 
 
+def rounded_mean(total, count, places: int) -> Column:
+    """A decimal total / count, rounded once, half to even, as a double."""
+    return round_decimal(col(total).cast("decimal(24,6)") / col(count).cast("decimal(12,0)"), places)
+
+
 def safe_pct(num, den) -> Column:
     """100 * num / den, and 0 when den is 0 or null."""
     return F.coalesce(F.try_divide(col(num) * 100.0, col(den)), F.lit(0.0))

@@ -36,30 +36,34 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
 def trips_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalized trips, one row per id, written partitioned by creation month (rerun replaces)."""
     path = _out(spark, "trips_normalized", out_dir)
-    sink.write_table(normalized_trips(open_source(spark, source_dir).trips), path, ["trip_month"])
-    return sink.read_back(spark, path, NORMALIZED_TRIP_COLUMNS)
+    built = normalized_trips(open_source(spark, source_dir).trips)
+    sink.write_table(built, path, ["trip_month"])
+    return sink.read_back(built, path, NORMALIZED_TRIP_COLUMNS)
 
 
 def auth_users_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalized login accounts, one row per id."""
     path = _out(spark, "auth_users_normalized", out_dir)
-    sink.write_table(auth_users_normalize(open_source(spark, source_dir).auth_users), path)
-    return sink.read_back(spark, path, AUTH_COLUMNS)
+    built = auth_users_normalize(open_source(spark, source_dir).auth_users)
+    sink.write_table(built, path)
+    return sink.read_back(built, path, AUTH_COLUMNS)
 
 
 def user_rollup_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The per-user trip rollup most user metrics read."""
     path = _out(spark, "user_rollup", out_dir)
-    sink.write_table(user_rollup(open_source(spark, source_dir).trips), path)
-    return sink.read_back(spark, path, ROLLUP_COLUMNS)
+    built = user_rollup(open_source(spark, source_dir).trips)
+    sink.write_table(built, path)
+    return sink.read_back(built, path, ROLLUP_COLUMNS)
 
 
 def expense_ledger_build(spark: SparkSession, source_dir: str, as_of=None, days: float = 90,
                          out_dir: str | None = None) -> DataFrame:
     """The unified expense ledger, written partitioned by expense type."""
     path = _out(spark, "expense_ledger", out_dir)
-    sink.write_table(ledger(open_source(spark, source_dir), as_of, days), path, ["expense_type"])
-    return sink.read_back(spark, path, LEDGER_COLUMNS)
+    built = ledger(open_source(spark, source_dir), as_of, days)
+    sink.write_table(built, path, ["expense_type"])
+    return sink.read_back(built, path, LEDGER_COLUMNS)
 
 
 def upgrade_events_build(spark: SparkSession, source_dir: str, as_of=None, days: float = 30,
@@ -68,11 +72,11 @@ def upgrade_events_build(spark: SparkSession, source_dir: str, as_of=None, days:
     path = _out(spark, "upgrade_events", out_dir)
     built = events(open_source(spark, source_dir), as_of, days).select("*", F.to_date("event_ts").alias("event_date"))
     sink.write_table(built, path, ["event_date"])
-    return sink.read_back(spark, path, EVENT_COLUMNS)
+    return sink.read_back(built, path, EVENT_COLUMNS)
 
 
 def trips_upsert_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: str | None = None,
-                          checkpoint_dir: str | None = None, files_per_batch: int = 1,
+                          checkpoint_dir: str | None = None, files_per_batch: int | None = None,
                           trigger: dict | None = None) -> DataFrame:
     """Merge the trips export, as a stream of change batches, into versioned snapshots."""
     prepare_session(spark)
@@ -80,7 +84,8 @@ def trips_upsert_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: st
     checkpoint = checkpoint_dir or fresh_path(checkpoint_root(spark), "trips_snapshot")
     changes = feeds.read_stream(spark, f"{source_dir.rstrip('/')}/trips.parquet*", schemas.TRIPS, files_per_batch)
     upserts.start_upserts(changes, root, checkpoint, trigger or {"availableNow": True}).awaitTermination()
-    return upserts.latest_snapshot(spark, root).select(*schemas.TRIP_COLUMNS)
+    merged = upserts.latest_snapshot(spark, root)
+    return spark.createDataFrame([], schemas.TRIPS) if merged is None else merged.select(*schemas.TRIP_COLUMNS)
 
 
 def user_delete_cascade(spark: SparkSession, source_dir: str, predicate: Column | None = None,
@@ -93,7 +98,7 @@ def user_delete_cascade(spark: SparkSession, source_dir: str, predicate: Column
     root = out_dir or fresh_path(output_root(spark), "delete_cascade")
     sink.write_table(kept_profiles, f"{root}/profiles")
     sink.write_table(kept_trips, f"{root}/trips")
-    return sink.read_back(spark, f"{root}/trips", schemas.TRIP_COLUMNS)
+    return sink.read_back(kept_trips, f"{root}/trips", schemas.TRIP_COLUMNS)
 
 
 def trips_table_write(spark: SparkSession, source_dir: str, as_of=None, location: str | None = None,

@@ -18,11 +18,12 @@ def ledger(src: TableSource, as_of=None, days: float | None = 90) -> DataFrame:
     )
 
 
-def ledger_core(src: TableSource, as_of=None, days: float | None = 90) -> DataFrame:
-    """The ledger rows without owner details, for metrics that do not show owners."""
+def ledger_core(src: TableSource, as_of=None, days: float | None = 90, owners: bool = True) -> DataFrame:
+    """The ledger rows without owner details; without ``owners``, missing owners aren't looked up in trips."""
     return expense_ledger_core(
         src.read_optional("gas_expenses"), src.read_optional("maintenance_expenses"),
-        src.read_optional("custom_expenses"), src.read_optional("trip_expenses"), src.trips, as_of, days,
+        src.read_optional("custom_expenses"), src.read_optional("trip_expenses"), src.trips if owners else None,
+        as_of, days,
     )
 
 
@@ -31,15 +32,15 @@ def expense_kpis(spark: SparkSession, source_dir: str, as_of=None, days: float =
 
 
 def expense_type_share(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_type_share(ledger_core(open_source(spark, source_dir), as_of, days))
+    return ops.expense_type_share(ledger_core(open_source(spark, source_dir), as_of, days, owners=False))
 
 
 def expense_daily_trend(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_daily_trend(ledger_core(open_source(spark, source_dir), as_of, days))
+    return ops.expense_daily_trend(ledger_core(open_source(spark, source_dir), as_of, days, owners=False))
 
 
 def expense_type_summary(spark: SparkSession, source_dir: str, as_of=None, days: float = 90) -> DataFrame:
-    return ops.expense_type_summary(ledger_core(open_source(spark, source_dir), as_of, days))
+    return ops.expense_type_summary(ledger_core(open_source(spark, source_dir), as_of, days, owners=False))
 
 
 def top_spenders(spark: SparkSession, source_dir: str, as_of=None, days: float = 90, k: int = 10) -> DataFrame:
@@ -51,3 +52,8 @@ def expense_records(spark: SparkSession, source_dir: str, as_of=None, days: floa
                     limit: int = 100) -> DataFrame:
     src = open_source(spark, source_dir)
     return ops.expense_records(ledger_core(src, as_of, days), src.profiles, limit)
+
+
+def expense_monthly_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per owner, month and expense type over all time, for monthly expense reports."""
+    return ops.expense_monthly_by_user(ledger_core(open_source(spark, source_dir), days=None))

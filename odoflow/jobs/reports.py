@@ -164,8 +164,15 @@ def dashboard_snapshot_refresh(spark: SparkSession, source_dir: str, out_dir: st
     return files.parquet_manifest(spark, written)
 
 
-def sample_data_generate(spark: SparkSession, source_dir: str, scale: float = 1.0, seed: int = 42) -> DataFrame:
-    """Synthetic trips at ``scale`` times the source's users, drawn from the source's distributions."""
+def sample_data_generate(spark: SparkSession, source_dir: str, scale: float = 1.0, seed: int = 42,
+                         out_dir: str | None = None) -> DataFrame:
+    """Synthetic users and trips at ``scale`` times the source's users, drawn from the source's distributions.
+
+    Both are written as tables of an export folder; the trips are returned.
+    """
     src = open_source(spark, source_dir)
-    _, generated_trips = generate_sample(src.profiles, src.trips, scale, seed)
-    return generated_trips
+    root = out_dir or fresh_path(output_root(spark), "sample_data")
+    users, made = generate_sample(src.profiles, src.trips, scale, seed)
+    write_table(users, f"{root}/profiles.parquet")
+    write_table(made, f"{root}/trips.parquet")
+    return spark.read.schema(made.schema).parquet(f"{root}/trips.parquet")

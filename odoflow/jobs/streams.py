@@ -36,9 +36,9 @@ def stream_trip_feed(spark: SparkSession, source_dir: str, sink_dir: str | None
     profiles = TableSource(spark, source_dir).profiles
     feeds.start_batch_folders(
         feeds.distinct_trips_stream(stream, watermark), lambda batch: feeds.feed_rows(batch, profiles),
-        sink, checkpoint, trigger or AVAILABLE_NOW,
+        sink, checkpoint, trigger or AVAILABLE_NOW, "trip_id",
     ).awaitTermination()
-    return spark.read.parquet(sink).drop("batch_id")
+    return feeds.stored_rows(spark, sink, feeds.feed_rows(spark.createDataFrame([], feeds.TRIP_SCHEMA), profiles).schema)
 
 
 def stream_hourly_trips(spark: SparkSession, source_dir: str, sink_dir: str | None = None,
@@ -75,6 +75,7 @@ def stream_upgrade_events_ingest(spark: SparkSession, source_dir: str, sink_dir:
     feeds.start_batch_folders(
         feeds.distinct_log_stream(stream, watermark),
         lambda batch: feeds.enriched_events(batch, src.profiles, src.auth_users),
-        sink, checkpoint, trigger or AVAILABLE_NOW, ["event_date"],
+        sink, checkpoint, trigger or AVAILABLE_NOW, "id", ["event_date"],
     ).awaitTermination()
-    return spark.read.parquet(sink).select(*EVENT_COLUMNS)
+    no_events = feeds.enriched_events(spark.createDataFrame([], feeds.LOG_SCHEMA), src.profiles, src.auth_users)
+    return feeds.stored_rows(spark, sink, no_events.schema).select(*EVENT_COLUMNS)

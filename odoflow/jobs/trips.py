@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from odoflow.operators import fuel, logs, purpose
 from odoflow.sources import open_source
@@ -62,9 +63,17 @@ def trip_log_kpis(spark: SparkSession, source_dir: str, as_of=None, days: float
 def trip_log_details(spark: SparkSession, source_dir: str, as_of=None, days: float = 90, period: str = "day",
                      period_label: str = "all", limit: int = 100) -> DataFrame:
     src = open_source(spark, source_dir)
-    rows = logs.trip_logs(src.trips, src.profiles, src.auth_users, as_of, days)
-    return logs.trip_log_details(rows, period, period_label, limit)
+    newest = logs.newest_logs(logs.log_trips(src.trips, as_of, days), period, period_label, limit)
+    owners = newest.select(F.col("user_id").alias("_owner"))
+    profiles = src.profiles.join(owners, src.profiles["id"] == owners["_owner"], "left_semi")
+    accounts = src.auth_users.join(owners, src.auth_users["id"] == owners["_owner"], "left_semi")
+    return logs.trip_log_details(logs.with_contacts(newest, profiles, accounts), limit=limit)
 
 
 def trips_clean(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return logs.trips_clean(open_source(spark, source_dir).trips, as_of)
+
+
+def trip_purpose_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and miles per owner and purpose category, for reimbursement statements."""
+    return purpose.trip_purpose_by_user(purpose.purpose_classify(open_source(spark, source_dir).trips))

@@ -63,7 +63,7 @@ def expense_type_summary(ledger: DataFrame) -> DataFrame:
     return agg.select(
         "expense_type", "records",
         C.round_decimal("_total", 2).alias("total_amount"),
-        C.round_decimal(F.col("_total") / F.col("records"), 2).alias("avg_amount"),
+        C.rounded_mean("_total", "records", 2).alias("avg_amount"),
         "receipts",
     ).orderBy(F.col("total_amount").desc(), F.col("expense_type").asc())
 
@@ -83,12 +83,12 @@ def top_spenders(ledger: DataFrame, profiles: DataFrame, k: int = 10) -> DataFra
     )
     total = agg.agg(F.sum("_total")).scalar()
     top = agg.orderBy(F.col("_total").desc(), F.col("user_id").asc()).limit(k)
-    ids = F.broadcast(top.select(F.col("user_id").alias("_top_id")))
+    ids = top.select(F.col("user_id").alias("_top_id"))
     owners = profiles.join(ids, profiles["id"] == ids["_top_id"], "left_semi")
     return attach_owner_details(top, owners).select(
         "user_id", "user_display", "subscription_tier", "records",
         C.round_decimal("_total", 2).alias("total_amount"),
-        C.round_decimal(F.col("_total") / F.col("records"), 2).alias("avg_amount"),
+        C.rounded_mean("_total", "records", 2).alias("avg_amount"),
         "receipts",
         F.coalesce(C.round_decimal(F.try_divide(F.col("_total") * 100, total), 1), F.lit(0.0)).alias("share_pct"),
         "_total",
@@ -99,10 +99,20 @@ def expense_records(ledger: DataFrame, profiles: DataFrame, limit: int = 100) ->
     """The newest ledger rows for review and export (amount rounded to the cent)."""
     order = [F.col("created_at").desc(), F.col("expense_type").asc(), F.col("id").asc()]
     newest = ledger.orderBy(*order).limit(limit)
-    ids = F.broadcast(newest.select(F.col("user_id").alias("_top_id")))
+    ids = newest.select(F.col("user_id").alias("_top_id"))
     owners = profiles.join(ids, profiles["id"] == ids["_top_id"], "left_semi")
     return attach_owner_details(newest, owners).select(
         "id", "created_at", "expense_date", "user_display", "subscription_tier", "expense_type",
         "expense_subtype", C.round_half_even("amount", 2).alias("amount"), "vendor", "place_name",
         "trip_id", "has_receipt", "notes",
     ).orderBy(*order)
+
+
+def expense_monthly_by_user(ledger: DataFrame) -> DataFrame:
+    """Records and spend per owner, UTC month (of the expense date, else of creation) and type.
+
+    Expenses without an owner are left out: nobody can report them.
+    """
+    month = C.month_start(F.coalesce("expense_date", "created_at"))
+    return (ledger.where(F.col("user_id") != "").groupBy("user_id", month.alias("month"), "expense_type")
+            .agg(F.count(F.lit(1)).alias("records"), C.round_decimal(C.exact_sum("amount"), 2).alias("total_amount")))

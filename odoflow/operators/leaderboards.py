@@ -1,19 +1,18 @@
 """Leaderboards and the live trip feed.
 
 Each ranking aggregates per user first, keeps its top k with a total order
-(ties by id), and only then attaches contact details: the k ids are broadcast
-(their size is bounded by k) to cut profiles and accounts down with a
-semi-join before the lookup joins, so no dimension table is shuffled.
+(ties by id), and only then attaches contact details: a semi-join with the k
+ids cuts profiles and accounts down before the lookup joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
 from odoflow.plans.accounts import auth_users_normalize
-from odoflow.plans.trips import distinct_trips
+from odoflow.plans.trips import NORMALIZED_MARKER, distinct_trips
 
 _PER_USER_INPUT = ("user_id", "created_at", "actual_distance", "mileage", "start_time", "end_time")
 
@@ -30,8 +29,8 @@ def _per_user_totals(trips: DataFrame, as_of) -> DataFrame:
 
 
 def _bounded_ids(top: DataFrame, column: str) -> DataFrame:
-    """The ids of a top-k frame, marked for broadcast: at most k rows."""
-    return F.broadcast(top.select(F.col(column).alias("_top_id")))
+    """The ids of a top-k frame: at most k rows, which Spark broadcasts while they are small."""
+    return top.select(F.col(column).alias("_top_id"))
 
 
 def top_active_users(trips: DataFrame, profiles: DataFrame, auth_raw: DataFrame, as_of=None,
@@ -127,8 +126,15 @@ def feed_rows(trips: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def latest_trips(trips: DataFrame, limit: int = 20) -> DataFrame:
-    """The ``limit`` newest distinct trips by created_at, ties by id."""
-    t = distinct_trips(trips, *_FEED_INPUT)
+    """The ``limit`` newest distinct trips by created_at, ties by id.
+
+    Copies of a trip share a rank, so every task keeps its newest ranks only and
+    copies are removed from what is left.
+    """
+    newest = Window.orderBy(F.col("created_at").desc(), F.col("id").asc())
+    ranked = trips.select("id", *_FEED_INPUT, *(c for c in (NORMALIZED_MARKER,) if c in trips.columns))
+    ranked = ranked.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") <= limit)
+    t = distinct_trips(ranked, *_FEED_INPUT)
     return t.orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(limit)
 
 

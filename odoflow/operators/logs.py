@@ -110,7 +110,11 @@ def trip_logs(trips: DataFrame, profiles: DataFrame, auth_raw: DataFrame, as_of=
     Fact rows take part in one left join, against the per-user contacts, so
     AQE can split the partitions of a very active owner.
     """
-    logs = log_trips(trips, as_of, days)
+    return with_contacts(log_trips(trips, as_of, days), profiles, auth_raw)
+
+
+def with_contacts(logs: DataFrame, profiles: DataFrame, auth_raw: DataFrame) -> DataFrame:
+    """Trip log rows with their owner's name, email, phone and tier."""
     contacts = owner_contacts(profiles, auth_raw)
     return (
         logs.join(contacts, logs["user_id"] == contacts["_contact_id"], "left")
@@ -163,12 +167,17 @@ def trip_log_kpis(logs: DataFrame, period: str = "day") -> DataFrame:
     )
 
 
+def newest_logs(logs: DataFrame, period: str = "day", period_label: str = "all", limit: int = 100) -> DataFrame:
+    """The newest log rows of one period label ('all' for every period), ties by trip id."""
+    _, label = period_columns(period)
+    rows = logs if period_label == "all" else logs.where(label == F.lit(period_label))
+    return rows.orderBy(F.col("created_at").desc(), F.col("trip_id").asc()).limit(limit)
+
+
 def trip_log_details(logs: DataFrame, period: str = "day", period_label: str = "all",
                      limit: int = 100) -> DataFrame:
     """The newest formatted log rows of one period label ('all' for every period)."""
-    _, label = period_columns(period)
-    rows = logs if period_label == "all" else logs.where(label == F.lit(period_label))
-    newest = rows.orderBy(F.col("created_at").desc(), F.col("trip_id").asc()).limit(limit)
+    newest = newest_logs(logs, period, period_label, limit)
     status = F.when(F.col("status").isNull(), F.lit("Unknown")).otherwise(C.title_case(C.strip_ws("status")))
     return newest.select(
         "trip_id",

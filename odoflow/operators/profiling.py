@@ -6,7 +6,7 @@ per-table aggregates, so one job scans each table once per profile.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,7 +52,6 @@ def table_inventory(spark, tables: dict[str, DataFrame | None], candidates=None)
 
 
 _COMPLEX = (T.StructType, T.ArrayType, T.MapType)
-_VALUE_TYPE = "struct<s:string,l:bigint,d:double,t:timestamp,b:boolean,dt:date>"
 
 
 def _typed_value(c, dtype: T.DataType):
@@ -88,97 +87,38 @@ def _sample_text(v):
                       v["dt"].cast("string"))
 
 
-# Columns with at most this many distinct values (estimated) get their samples
-# from one distinct pass; each task then emits at most this many values per
-# column. Columns with more use successive minimums, which shuffle no values.
-LOW_CARDINALITY = 10_000
-
-
-def _typed_rows(tables: dict[str, DataFrame], wanted=None) -> DataFrame | None:
-    """One row per stored cell: table, column, null flag and typed value (selected columns only)."""
-    parts = []
-    for table, df in tables.items():
-        fields = [f for f in df.schema.fields if wanted is None or (table, f.name) in wanted]
-        if not fields:
-            continue
-        parts.append(df.select(F.inline(F.array(*[
-            F.struct(
-                F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
-                F.col(f.name).isNull().alias("_null"),
-                (F.lit(None).cast(_VALUE_TYPE) if isinstance(f.dataType, _COMPLEX)
-                 else F.when(F.col(f.name).isNotNull(), _typed_value(F.col(f.name), f.dataType))).alias("value"),
-            )
-            for f in fields
-        ]))))
-    return _union_all(parts) if parts else None
-
-
-def column_profile(tables: dict[str, DataFrame], n_samples: int = 3,
-                   low_cardinality: int = LOW_CARDINALITY) -> DataFrame:
+def column_profile(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFrame:
     """Per table column: position, SQL type name, whether nulls occur, the smallest distinct values.
 
-    One scan gives each column's null flag, minimum and estimated distinct
-    count (a bounded list: one row per column, used to plan the rest).
-    Columns with few distinct values get their samples from one distinct
-    pass with a per-column row-number limit. For the others, the k-th
-    smallest value is the minimum of the values above the (k-1)-th, found by
-    scans with map-side partial ``min`` over those columns only, with the
-    per-column values carried between passes broadcast; their values are
-    never shuffled. Struct, array and map columns have no samples.
+    A table takes one scan per sample: the first finds the minimum of every
+    column, each next one the minimum of the values above the last. All are
+    plain aggregates of one row, so no values are shuffled or sorted. Struct,
+    array and map columns have no samples.
     """
-    spark = next(iter(tables.values())).sparkSession
-    keys = ["table_name", "column_name"]
-    stats = _typed_rows(tables).groupBy(*keys).agg(
-        F.bool_or("_null").alias("has_nulls"), F.min("value").alias("_v1"),
-        F.approx_count_distinct("value").alias("_card"),
-    ).collect()
-    meta_rows = [
-        (table, f.name, i + 1, f.dataType.simpleString(), isinstance(f.dataType, _COMPLEX))
-        for table, df in tables.items() for i, f in enumerate(df.schema.fields)
-    ]
-    meta = spark.createDataFrame(
-        meta_rows, "table_name string, column_name string, position int, data_type string, _complex boolean")
-    by_key = {(r.table_name, r.column_name): r for r in stats}
-    simple = {(t, c) for t, c, _, _, complex_type in meta_rows if not complex_type}
-    low = {k for k in simple if k in by_key and by_key[k]._v1 is not None and by_key[k]._card <= low_cardinality}
-    high = {k for k in simple if k in by_key and by_key[k]._v1 is not None} - low
-    texts = []
-    if low:
-        rank = Window.partitionBy(*keys).orderBy(F.col("value").asc())
-        smallest = (_typed_rows(tables, low).where(F.col("value").isNotNull()).select(*keys, "value").distinct()
-                    .withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= n_samples))
-        texts.append(smallest.groupBy(*keys).agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("_rank", _sample_text(F.col("value")).alias("_t")))),
-                        lambda x: x["_t"]).alias("samples")))
-    if high:
-        values = _typed_rows(tables, high).where(F.col("value").isNotNull()).select(*keys, "value")
-        found = spark.createDataFrame(
-            [(t, c, by_key[(t, c)]._v1) for t, c in sorted(high)],
-            f"table_name string, column_name string, _v1 {_VALUE_TYPE}")
-        for k in range(2, n_samples + 1):
-            # One row per column: a bounded broadcast.
-            previous = F.broadcast(
-                found.select(*keys, F.col(f"_v{k - 1}").alias("_prev")).where(F.col("_prev").isNotNull())
-            )
-            above = values.join(previous, keys).where(F.col("value") > F.col("_prev"))
-            found = found.join(above.groupBy(*keys).agg(F.min("value").alias(f"_v{k}")), keys, "left")
-        texts.append(found.select(*keys, F.filter(
-            F.array(*[_sample_text(F.col(f"_v{k}")) for k in range(1, n_samples + 1)]),
-            lambda x: x.isNotNull()).alias("samples")))
-    nulls = spark.createDataFrame(
-        [(r.table_name, r.column_name, bool(r.has_nulls)) for r in stats],
-        "table_name string, column_name string, has_nulls boolean")
-    profiled = meta.join(nulls, keys, "left")
-    if texts:
-        profiled = profiled.join(_union_all(texts), keys, "left")
-    else:
-        profiled = profiled.select("*", F.lit(None).cast("array<string>").alias("samples"))
-    return profiled.select(
-        "table_name", "column_name", "position", "data_type",
-        F.coalesce("has_nulls", F.lit(False)).alias("has_nulls"),
-        F.when(F.col("_complex"), F.lit(None).cast("array<string>"))
-        .otherwise(F.coalesce("samples", F.array().cast("array<string>"))).alias("samples"),
-    ).orderBy("table_name", "position")
+    parts = []
+    for table, df in tables.items():
+        spark, fields = df.sparkSession, df.schema.fields
+        value = {i: F.col(f"`{f.name}`") for i, f in enumerate(fields)}
+        simple = [i for i, f in enumerate(fields) if not isinstance(f.dataType, _COMPLEX)]
+
+        def figures(aggregates):
+            """A one-row aggregate, computed once, as a struct to use in expressions."""
+            found = df.agg(*aggregates)
+            return spark.createDataFrame([found.first()], found.schema).select(F.struct("*")).scalar()
+
+        has_nulls = figures([F.coalesce(F.bool_or(value[i].isNull()), F.lit(False)).alias(f"n{i}") for i in value])
+        smallest = []
+        for k in range(n_samples if simple else 0):
+            above = {i: value[i] if not k else F.when(value[i] > smallest[-1][f"v{i}"], value[i]) for i in simple}
+            smallest.append(figures([F.min(above[i]).alias(f"v{i}") for i in simple]))
+        figures_row = spark.range(1).select(has_nulls.alias("nulls"), *[step.alias(f"s{k}") for k, step in enumerate(smallest)])
+        parts.append(figures_row.select(F.inline(F.array(*[F.struct(
+            F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
+            F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"nulls.n{i}").alias("has_nulls"),
+            (F.filter(F.array(*[_sample_text(_typed_value(F.col(f"s{k}.v{i}"), f.dataType)) for k in range(n_samples)]),
+                      lambda text: text.isNotNull()) if i in simple else F.lit(None)).cast("array<string>").alias("samples"),
+        ) for i, f in enumerate(fields)]))))
+    return _union_all(parts).orderBy("table_name", "position")
 
 
 def numeric_profile(df: DataFrame, columns=None) -> DataFrame:

@@ -137,7 +137,7 @@ def signal_feed(events: DataFrame, profiles: DataFrame, raw_auth: DataFrame, lim
     """
     order = [F.col("event_ts").desc_nulls_last(), F.col("id").asc()]
     newest = events.orderBy(*order).limit(limit)
-    ids = F.broadcast(newest.select(F.col("user_id").alias("_top_id")))
+    ids = newest.select(F.col("user_id").alias("_top_id"))
     prof = profiles.join(ids, profiles["id"] == ids["_top_id"], "left_semi")
     auth = raw_auth.join(ids, raw_auth["id"] == ids["_top_id"], "left_semi")
     enriched = enrich_events(newest, prof, auth)

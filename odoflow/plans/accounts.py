@@ -98,7 +98,7 @@ def registration_source(auth_raw: DataFrame | None, legacy_users: DataFrame | No
     if profiles is not None:
         candidates.append(("profiles", profiles))
     for kind, df in candidates:
-        if df.isEmpty():
+        if (df if kind == "profiles" else df.where(F.col("id").isNotNull())).isEmpty():
             continue
         if kind == "auth":
             users = auth_users_normalize(df).select("id", F.to_date("email_confirmed_at").alias("registration_date"))

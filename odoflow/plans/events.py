@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from odoflow.functions import columns as C
 from odoflow.plans.accounts import owner_contacts
@@ -22,11 +23,13 @@ EVENT_FAMILIES = {"upgrade_intent": "Upgrade Intent", "conversion_event": "Conve
 def parse_metadata(text: Column) -> Column:
     """The metadata JSON object as a struct; text that is not an object gives nulls.
 
-    Parsing is permissive, so malformed text never fails a task.
+    The text is parsed as the only element of an array, which rejects text after
+    the object; malformed text never fails a task.
     """
     is_object = F.regexp_like(text, F.lit(r"^\s*\{"))
-    parsed = F.from_json(text, EVENT_METADATA, {"mode": "PERMISSIVE"})
-    return F.when(is_object, parsed)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(EVENT_METADATA),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(is_object & (F.size(parsed) == 1), F.get(parsed, 0))
 
 
 METADATA_KEYS = [f.name for f in EVENT_METADATA.fields]

@@ -73,12 +73,13 @@ def typed_expenses_normalize(gas: DataFrame | None, maintenance: DataFrame | Non
     return parts
 
 
-def trip_expenses_harmonize(trip_expenses: DataFrame, trips: DataFrame) -> DataFrame:
+def trip_expenses_harmonize(trip_expenses: DataFrame, trips: DataFrame | None) -> DataFrame:
     """Trip expenses in ledger columns, with owners backfilled from their trip.
 
     Amount is the first amount alias, and when that is null or not above 0,
     quantity x unit price (nulls as 0) if both columns exist. A null or blank
-    owner takes the owner of ``trip_id`` (see ``expense_owner_backfill``).
+    owner takes the owner of ``trip_id`` (see ``expense_owner_backfill``), unless
+    ``trips`` is None.
     """
     cols = schema_conform(
         trip_expenses, TRIP_EXPENSE_ALIASES, defaults={"expense_subtype": "Trip Expense"},
@@ -98,7 +99,7 @@ def trip_expenses_harmonize(trip_expenses: DataFrame, trips: DataFrame) -> DataF
         cols["vendor"].alias("vendor"), cols["place_name"].alias("place_name"),
         cols["notes"].alias("notes"), cols["receipt_image_url"].alias("receipt_image_url"),
     )
-    return expense_owner_backfill(base, trips)
+    return base if trips is None else expense_owner_backfill(base, trips)
 
 
 def expense_owner_backfill(expenses: DataFrame, trips: DataFrame) -> DataFrame:
@@ -110,8 +111,10 @@ def expense_owner_backfill(expenses: DataFrame, trips: DataFrame) -> DataFrame:
     """
     needs_owner = C.is_blank("user_id")
     owned = expenses.where(~needs_owner)
-    orphans = expenses.where(needs_owner).drop("user_id")
-    wanted = orphans.select(F.col("trip_id").alias("_wanted")).where(F.col("_wanted").isNotNull()).distinct()
+    orphans = expenses.where(needs_owner & F.col("trip_id").isNotNull()).drop("user_id")
+    # Without a trip there is nothing to look up, and all such rows would meet in one task.
+    tripless = expenses.where(needs_owner & F.col("trip_id").isNull()).withColumn("user_id", F.lit(""))
+    wanted = orphans.select(F.col("trip_id").alias("_wanted")).distinct()
     owners = (
         trips.select(F.col("id").alias("_trip_id"), F.col("user_id").alias("_owner"))
         .join(wanted, F.col("_trip_id") == wanted["_wanted"], "left_semi")
@@ -121,17 +124,18 @@ def expense_owner_backfill(expenses: DataFrame, trips: DataFrame) -> DataFrame:
         *[F.coalesce(F.col("_owner"), F.lit("")).alias("user_id") if c == "user_id" else F.col(c)
           for c in expenses.columns]
     )
-    return owned.unionByName(resolved)
+    return owned.unionByName(resolved).unionByName(tripless)
 
 
 def expense_ledger_core(gas: DataFrame | None, maintenance: DataFrame | None, custom: DataFrame | None,
-                        trip_expenses: DataFrame | None, trips: DataFrame, as_of=None,
+                        trip_expenses: DataFrame | None, trips: DataFrame | None, as_of=None,
                         days: float | None = 90) -> DataFrame:
     """Union of the expense sources that exist, from the last ``days`` by ``created_at``, without owner details.
 
     Amounts are clipped at 0; null ids, notes and receipts become ''; null
     vendor, place and subtype become '-'. Metrics that need no owner name or
-    tier read this frame and skip the profile join altogether.
+    tier read this frame and skip the profile join altogether. Metrics that need
+    no owners at all give no ``trips``.
     """
 
     def window(df):

@@ -15,16 +15,21 @@ from odoflow.sources import schemas
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet; ``overwrite`` replaces the folder, so a rerun replaces the output."""
+    """Write ``df`` as Parquet; ``overwrite`` replaces the folder, so a rerun replaces the output.
+
+    Rows of one partition value meet in few tasks first, so the number of
+    files follows the size of the data.
+    """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_back(written: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """The table ``written`` was stored as; declared columns, also when it has no rows."""
+    return written.sparkSession.read.schema(written.schema).parquet(path).select(*columns)
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -126,7 +131,7 @@ def create_trips_table(spark: SparkSession, name: str, location: str) -> None:
 def append_trips(spark: SparkSession, name: str, trips: DataFrame, as_of) -> None:
     """Append rows to the trips table, filling default ids and times."""
     rows = fill_defaults(trips, as_of).select("*", C.month_start("created_at").alias("created_month"))
-    rows.write.insertInto(name)
+    rows.hint("rebalance", "created_month").write.insertInto(name)
 
 
 def range_filters(column: str, cuts: list[Column]) -> list[Column]:

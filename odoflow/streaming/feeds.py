@@ -12,11 +12,14 @@ micro-batch (idempotent per batch). Row feeds are de-duplicated in the
 stream and joined to their static lookups inside ``foreachBatch``, where each
 micro-batch is a batch DataFrame, so AQE picks broadcast or shuffle joins and
 splits a hot owner's partitions; each batch is written to its own
-``batch_id=<n>`` folder with overwrite, so a replayed batch lands once.
+folder with overwrite, so a replayed batch lands once.
 """
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from odoflow.operators.leaderboards import feed_rows
 from odoflow.operators.signals import timeline_bucket
 from odoflow.plans.events import EVENT_COLUMNS, enrich_events, event_family, event_kind, parse_events, parse_metadata
+from odoflow.sinks.tables import write_table
 from odoflow.sources import schemas
 
 
@@ -110,15 +114,21 @@ def start_complete(view: DataFrame, sink_path: str, checkpoint: str, trigger: di
     )
 
 
-def start_batch_folders(rows: DataFrame, transform, sink_path: str, checkpoint: str, trigger: dict,
+def start_batch_folders(rows: DataFrame, transform, sink_path: str, checkpoint: str, trigger: dict, key: str,
                         partition_by: list[str] | None = None) -> StreamingQuery:
-    """Apply ``transform`` to each micro-batch of ``rows`` as a batch job and write it to
-    ``<sink>/batch_id=<n>`` (overwrite), so a replayed batch replaces its own output."""
+    """Apply ``transform`` to each micro-batch of ``rows`` as a batch job and store each ``key`` once.
+
+    A batch lands in ``<sink>/run=<checkpoint's hash>/batch_id=<n>`` (overwrite),
+    so a replayed batch replaces its own output, and a stream that starts anew
+    with another checkpoint adds only rows the sink doesn't hold yet.
+    """
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = transform(batch).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{sink_path}/batch_id={batch_id}")
+        made = transform(batch)
+        stored = stored_rows(batch.sparkSession, sink_path, f"{key} string, run string")
+        made = made.join(stored.where(F.col("run") != run).select(key), key, "left_anti").select(*made.columns)
+        write_table(made, f"{sink_path}/run={run}/batch_id={batch_id}", partition_by)
 
     return (
         rows.writeStream.outputMode("append").foreachBatch(write)
@@ -126,12 +136,12 @@ def start_batch_folders(rows: DataFrame, transform, sink_path: str, checkpoint:
     )
 
 
-def start_append(view: DataFrame, sink_path: str, checkpoint: str, trigger: dict,
-                 partition_by: list[str] | None = None) -> StreamingQuery:
-    writer = view.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.trigger(**trigger).start(sink_path)
+def stored_rows(spark: SparkSession, sink_path: str, schema) -> DataFrame:
+    """The sink's rows with the given columns; none when nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(sink_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 TRIP_SCHEMA = schemas.TRIPS

@@ -1,9 +1,9 @@
 """Upserting a stream of trip changes into versioned snapshots.
 
 Each micro-batch of arriving rows is merged by id into the latest snapshot
-and written as a new version folder ``version=<batch id>``. The batch id comes
-from the checkpoint, so a batch that is replayed after a failure rewrites the
-same version from the same inputs and leaves it unchanged.
+and written as the next version folder, whatever checkpoint the stream has. A
+batch that is replayed after a failure, or read again under a new checkpoint,
+merges into the same rows.
 """
 
 from __future__ import annotations
@@ -18,27 +18,28 @@ from odoflow.sinks.tables import merge_batch
 from odoflow.sources import schemas
 
 
-def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest version under ``root`` (older than ``before`` when given), or None."""
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The number of the newest version under ``root`` that holds rows, or None."""
     try:
         versioned = T.StructType(schemas.TRIPS.fields + [T.StructField("version", T.LongType(), True)])
         versions = spark.read.schema(versioned).parquet(root)
     except AnalysisException:
         return None
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return spark.read.schema(schemas.TRIPS).parquet(f"{root}/version={newest}")
+    return versions.agg(F.max("version")).first()[0]
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The rows of the newest version under ``root``, or None."""
+    newest = latest_version(spark, root)
+    return None if newest is None else spark.read.schema(schemas.TRIPS).parquet(f"{root}/version={newest}")
 
 
 def upsert_each_batch(root: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = latest_snapshot(spark, root, before=batch_id)
-        merged = merge_batch(current, batch)
-        merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+        newest = latest_version(spark, root)
+        merged = merge_batch(latest_snapshot(spark, root), batch)
+        merged.write.mode("overwrite").parquet(f"{root}/version={0 if newest is None else newest + 1}")
 
     return apply
 

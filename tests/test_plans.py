@@ -43,16 +43,20 @@ def test_leaderboard_broadcasts_only_the_top_ids(spark, sf001):
     assert "TakeOrderedAndProject" in text and "BroadcastHashJoin LeftSemi" in text
 
 
-def test_column_samples_agree_between_both_methods(spark, sf001):
+def test_column_samples_are_the_smallest_distinct_values(spark, sf001):
     from odoflow.operators.profiling import column_profile
     from odoflow.sources import TableSource
-    src = TableSource(spark, sf001)
-    tables = {"trips": src.trips, "auth_users": src.auth_users, "query_log": src.query_log}
-    by_minimums = column_profile(tables, low_cardinality=0)
-    text = plan_text(by_minimums)
-    assert "partial_min(value" in text and "Window" not in text
-    by_distinct = column_profile(tables, low_cardinality=10 ** 9)
-    assert [tuple(r) for r in by_minimums.collect()] == [tuple(r) for r in by_distinct.collect()]
+    log = TableSource(spark, sf001).query_log
+    rows = {r.column_name: r for r in column_profile({"query_log": log}).collect()}
+    names = sorted(r[0] for r in log.select("function").where("function is not null").distinct().collect())
+    assert rows["function"].samples == names[:3]
+    assert rows["function"].has_nulls == (log.where("function is null").count() > 0)
+    assert rows["ok"].samples == ["false", "true"]
+
+
+def test_expense_summaries_without_owners_skip_trips(spark, sf001):
+    for job in (expenses.expense_type_share, expenses.expense_type_summary, expenses.expense_daily_trend):
+        assert "trips.parquet" not in plan_text(job(spark, sf001))
 
 
 def test_per_user_sums_use_hash_aggregation(spark, sf001):
