@@ -6,7 +6,7 @@ repeated window covers is removed.
 
 Equal windows contain the same smallest ``ANCHOR_WORDS``-word hash at the same
 place. The windows around one such anchor travel as one row, so the corpus is
-shuffled once with about a row per seven words, and only anchors that occur
+shuffled once with about a row per eight words, and only anchors that occur
 more than once are opened into single windows. Contexts that repeat within a
 task's slice of text are settled before the shuffle.
 """
@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from odoflow.llm.hashing import mix, text_slices, window_hashes, word_hashes
 
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 6
+# Of a window's hash, which only has to tell windows around the same anchor apart.
+HASH_BYTES = 6
 _BEFORE_ALL = -(1 << 63)
 
 
@@ -51,13 +53,13 @@ def _contexts(size: int):
                 order = np.lexsort((place, owner_key, owner_id, same))
                 repeat = np.zeros(len(order), dtype=bool)
                 repeat[order[1:]] = same[order][1:] == same[order][:-1]
-                opened = windows[at[~np.repeat(repeat, counts)]].view(np.int64)
-                ends = np.append(0, np.cumsum(np.where(repeat, 0, counts)))
+                opened = windows[at[~np.repeat(repeat, counts)]].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+                ends = np.append(0, np.cumsum(np.where(repeat, 0, counts * HASH_BYTES))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.where(repeat, mix(same), grams[anchor[first]]).view(np.int64)),
                     pa.array(owner_id), pa.array(owner_key), pa.array(place, pa.int32()),
                     pa.array(np.where(repeat, counts, 0), pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(opened))],
+                    pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(opened.tobytes())])],
                     ["anchor", "order_id", "text_key", "start", "settled", "windows"])
     return contexts
 
@@ -98,12 +100,14 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumns({"order_id": F.coalesce("doc_id", F.lit(_BEFORE_ALL)), "text_key": F.xxhash64("text")})
     contexts = texts.select("order_id", "text_key", "text").mapInArrow(
-        _contexts(size), "anchor long, order_id long, text_key long, start int, settled int, windows array<long>")
+        _contexts(size), "anchor long, order_id long, text_key long, start int, settled int, windows binary")
     place = F.struct("order_id", "text_key", "start")
     spread = contexts.withColumn("occurrences", F.count("*").over(Window.partitionBy("anchor")))
+    last = (F.length("windows") / HASH_BYTES - 1).cast("int")
     opened = (spread.where("occurrences > 1 or settled > 0")
               .select("anchor", "order_id", "text_key", "start", "settled",
-                      F.posexplode_outer(F.when(F.size("windows") > 0, F.col("windows"))).alias("i", "window"))
+                      "windows", F.explode_outer(F.when(F.length("windows") > 0, F.sequence(F.lit(0), last))).alias("i"))
+              .withColumn("window", F.substring("windows", F.col("i") * HASH_BYTES + 1, F.lit(HASH_BYTES))).drop("windows")
               .withColumn("start", F.col("start") + F.coalesce("i", F.lit(0)))
               .withColumn("earliest", F.min(place).over(Window.partitionBy("anchor", "window"))))
     repeats = (opened.where((F.col("settled") > 0) | (F.col("earliest") != place))
