@@ -99,4 +99,5 @@ def read_training_order(spark, path: str, length: int = 1024) -> DataFrame:
                           number(9).alias("sequence_id"), F.substring("record", HEADER_BYTES + 1, 2 * length).alias("ids"))
     counts = rows.groupBy("shard").agg(F.count("*").alias("n"))
     before = counts.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
-    return rows.join(before, "shard").select((F.col("before") + F.col("position")).alias("slot"), "shard", "position", "sequence_id", "ids")
+    # One row per shard, and shards are as few as tasks.
+    return rows.join(F.broadcast(before), "shard").select((F.col("before") + F.col("position")).alias("slot"), "shard", "position", "sequence_id", "ids")
