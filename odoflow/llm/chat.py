@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, functions as F
 PART_TURNS = 512
 NOT_SPEAKERS = ("system",)
 UNKNOWN = "unknown"
+ROWS_OUT = 500
+OUTPUT = pa.schema([("conv_id", pa.int64()), ("part", pa.int64()), ("assistant", pa.string()), ("text", pa.string()),
+                    ("learn", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 
 
 def render(turns: list[dict], assistant: str) -> tuple[str, list[dict]]:
@@ -31,13 +34,11 @@ def render(turns: list[dict], assistant: str) -> tuple[str, list[dict]]:
 
 def _render(batches):
     for batch in batches:
-        for conv_id, part, turns, speakers in zip(*(column.to_pylist() for column in batch.columns)):
-            rendered = [render(turns, speaker) for speaker in speakers]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([conv_id] * len(speakers), pa.int64()), pa.array([part] * len(speakers), pa.int64()),
-                pa.array(speakers, pa.string()), pa.array([text for text, _ in rendered], pa.string()),
-                pa.array([spans for _, spans in rendered], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                ["conv_id", "part", "assistant", "text", "learn"])
+        for first in range(0, len(batch), ROWS_OUT):
+            rows = [(dialogue["conv_id"], dialogue["part"], speaker, *render(dialogue["turns"], speaker))
+                    for dialogue in batch.slice(first, ROWS_OUT).to_pylist() for speaker in dialogue["speakers"]]
+            columns = list(zip(*rows)) or [()] * len(OUTPUT)
+            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(columns, OUTPUT)], schema=OUTPUT)
 
 
 def rotate_perspectives(conversations: DataFrame) -> DataFrame:
