@@ -138,10 +138,11 @@ def start_batch_folders(rows: DataFrame, transform, sink_path: str, checkpoint:
 
 def stored_rows(spark: SparkSession, sink_path: str, schema) -> DataFrame:
     """The sink's rows with the given columns; none when nothing has been written yet."""
+    nothing = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(sink_path)
+        return spark.read.schema(nothing.schema).parquet(sink_path).select(*nothing.columns)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return nothing
 
 
 TRIP_SCHEMA = schemas.TRIPS
