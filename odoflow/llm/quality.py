@@ -38,13 +38,20 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     docs = docs.withColumns({
         "n_words": F.size("_words").cast("long"), "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        # Sorted by hash, equal windows are neighbours.
-        "_windows": F.array_sort(F.slice(F.transform("_words", lambda w, i: F.struct(
-            F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("hash"), i.alias("at"))),
-            F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))))})
-    docs = docs.withColumn("_repeated", F.array_sort(F.filter(F.transform("_windows", lambda w, i: F.when(
-        (w["hash"] == F.get("_windows", i - 1)["hash"]) | (w["hash"] == F.get("_windows", i + 1)["hash"]), w["at"])),
-        lambda at: at.isNotNull())))
+        "_hashes": F.slice(F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))),
+                           F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0)))})
+    # Plain numbers sort fast and take little memory: half of a window's hash, then its place. Equal halves are neighbours,
+    # and the few windows that have one are compared by their whole hashes.
+    docs = docs.withColumn("_halves", F.sort_array(F.transform(
+        "_hashes", lambda h, i: h.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("long")))))
+    same_half = lambda a, b: F.shiftrightunsigned(a.bitwiseXOR(b), 32) == 0
+    alike = F.filter("_halves", lambda x, i: same_half(x, F.get("_halves", i - 1)) | same_half(x, F.get("_halves", i + 1)))
+    docs = docs.withColumn("_windows", F.sort_array(F.transform(
+        F.transform(alike, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")),
+        lambda at: F.struct(F.get("_hashes", at).alias("hash"), at.alias("at"))))).drop("_hashes", "_halves")
+    repeated = F.filter("_windows", lambda w, i: (w["hash"] == F.get("_windows", i - 1)["hash"])
+                        | (w["hash"] == F.get("_windows", i + 1)["hash"]))
+    docs = docs.withColumn("_repeated", F.sort_array(F.transform(repeated, lambda w: w["at"])))
     covered = F.aggregate(
         F.transform("_repeated", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("_repeated", i + 1) - at, F.lit(3)))),
         F.lit(0), lambda total, n: total + n)
