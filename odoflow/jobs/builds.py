@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odoflow.functions import columns as C
 from odoflow.plans.accounts import AUTH_COLUMNS, auth_users_normalize
 from odoflow.plans.events import EVENT_COLUMNS
 from odoflow.plans.ledger import LEDGER_COLUMNS
@@ -101,6 +102,25 @@ def user_delete_cascade(spark: SparkSession, source_dir: str, predicate: Column
     return sink.read_back(kept_trips, f"{root}/trips", schemas.TRIP_COLUMNS)
 
 
+def profiles_update(spark: SparkSession, source_dir: str, predicate: Column | None = None,
+                    assignments: dict[str, Column] | None = None, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Store the profiles with ``assignments`` applied where ``predicate`` is true.
+
+    Without both, misspelt subscription tiers are repaired: trimmed, lower-cased
+    and stamped with ``as_of``. The result goes to a new folder, so the old table
+    stays readable whatever happens.
+    """
+    profiles = open_source(spark, source_dir).profiles
+    if predicate is None and assignments is None:
+        cleaned = F.lower(C.strip_ws("subscription_tier"))
+        predicate = F.col("subscription_tier") != cleaned
+        assignments = {"subscription_tier": cleaned, "updated_at": C.ts_lit(as_of)}
+    updated = sink.table_update(profiles, assignments or {}, predicate)
+    path = out_dir or fresh_path(output_root(spark), "profiles_updated")
+    sink.write_table(updated, path, mode="errorifexists")
+    return sink.read_back(updated, path, updated.columns)
+
+
 def trips_table_write(spark: SparkSession, source_dir: str, as_of=None, location: str | None = None,
                       table_name: str | None = None) -> DataFrame:
     """Create the trips table if absent (laid out by creation month) and append every trips row."""

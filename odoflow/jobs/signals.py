@@ -50,6 +50,11 @@ def signal_feed(spark: SparkSession, source_dir: str, as_of=None, days: float =
     return ops.signal_feed(events_core(src, as_of, days), src.profiles, src.auth_users, limit)
 
 
+def experiment_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each variant of each experiment converts users, over all time."""
+    return ops.experiment_results(events_core(open_source(spark, source_dir), days=None))
+
+
 def facet_options(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     src = open_source(spark, source_dir)
     return ops.facet_options(events_core(src, as_of, 30), ledger_core(src, as_of, 90), src.profiles)

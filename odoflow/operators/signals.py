@@ -155,6 +155,36 @@ def signal_feed(events: DataFrame, profiles: DataFrame, raw_auth: DataFrame, lim
     ).orderBy(F.col("time").desc_nulls_last(), F.col("id").asc())
 
 
+def experiment_results(events: DataFrame) -> DataFrame:
+    """Users, purchases and difference from ``control`` for each variant of each experiment.
+
+    A user belongs to the variant they saw first in an experiment, and has
+    converted if they completed a premium purchase then or later. ``z_score`` is
+    that of two proportions with pooled variance. Events are cut down to one row
+    per user and experiment before anything is joined.
+    """
+    known = events.where("user_id is not null and event_ts is not null")
+    seen = known.where(~C.is_blank("experiment_name") & ~C.is_blank("experiment_variant"))
+    first = seen.groupBy("experiment_name", "user_id").agg(
+        F.min(F.struct("event_ts", "id", "experiment_variant")).alias("first"))
+    purchases = (known.where(F.col("event_name") == "premium_purchase_completed")
+                 .groupBy("user_id").agg(F.max("event_ts").alias("last_purchase")))
+    counts = (first.join(purchases, "user_id", "left")
+              .groupBy("experiment_name", F.col("first.experiment_variant").alias("experiment_variant"))
+              .agg(F.count(F.lit(1)).alias("users"),
+                   F.count_if(F.col("last_purchase") >= F.col("first.event_ts")).alias("converted_users")))
+    control = counts.where("experiment_variant = 'control'").select(
+        "experiment_name", F.col("users").alias("m"), F.col("converted_users").alias("control_converted"))
+    rate, control_rate = F.col("converted_users") / F.col("users"), F.col("control_converted") / F.col("m")
+    pooled = (F.col("converted_users") + F.col("control_converted")) / (F.col("users") + F.col("m"))
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("users") + 1 / F.col("m")))
+    is_other = F.col("experiment_variant") != "control"
+    return counts.join(control, "experiment_name", "left").select(
+        "experiment_name", "experiment_variant", "users", "converted_users", (100 * rate).alias("conversion_rate"),
+        F.when(is_other, 100 * rate - 100 * control_rate).alias("control_diff"),
+        F.when(is_other & (pooled > 0) & (pooled < 1), (rate - control_rate) / error).alias("z_score"))
+
+
 def facet_options(events: DataFrame, ledger: DataFrame, profiles: DataFrame) -> DataFrame:
     """The distinct non-null values each signal and expense filter offers, ranked per facet.
 
