@@ -18,6 +18,8 @@ SCOPE = 300
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
+# Each match of ASSIGN begins with one of these, in either case.
+ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
@@ -43,7 +45,9 @@ def _near(spans: list[tuple[int, int]], others: list[tuple[int, int]]) -> list[t
 
 def find_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every credential part to report, sorted."""
-    base = [[m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= 6],
+    folded = text.lower()
+    assigns = ASSIGN.finditer(text) if any(word in folded for word in ASSIGN_WORDS) else ()
+    base = [[m.span() for m in assigns if len(m[2]) >= 6],
             [m.span() for m in ACCESS.finditer(text)], [m.span() for m in HEX.finditer(text)]]
     taken = sorted(span for spans in base for span in spans)
     ends = [end for _, end in taken]
@@ -53,8 +57,9 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         at = [bisect_left(ends, start + 1) for start, _ in spans]
         return [span for span, i in zip(spans, at) if i == len(taken) or taken[i][0] >= span[1]]
 
-    accounts, endpoints = free(ACCOUNT), free(ENDPOINT)
-    randoms = free(RANDOM) if base[1] or accounts or endpoints else []
+    randoms = free(RANDOM)
+    # Without any secret there is nothing that accounts and endpoints could complete.
+    accounts, endpoints = (free(ACCOUNT), free(ENDPOINT)) if base[0] or base[2] or randoms else ([], [])
     randoms = _near(randoms, sorted(set(base[1] + accounts))) or _near(randoms, endpoints)
     secrets = sorted(set(base[0] + base[2] + randoms))
     linked = [randoms, _near(accounts, secrets), _near(_near(endpoints, secrets), sorted(set(base[1] + accounts)))]
