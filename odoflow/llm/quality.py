@@ -2,9 +2,10 @@
 
 Each document becomes a vector of transformed text statistics. For every
 language and source a minimum-covariance-determinant estimate finds the mean
-and covariance of the most concentrated three quarters of the vectors, and
-documents far from it by Mahalanobis distance are rejected. All of it is
-DataFrame expressions and aggregates.
+and covariance of the most concentrated three quarters of the vectors. It is
+blended with those of the language and of the whole corpus, which decide where
+a source has few documents. Documents far from it by Mahalanobis distance are
+rejected. All of it is DataFrame expressions and aggregates.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ CORE_SCALE = 1.4
 STEPS = 2
 # Squared distance beyond which a document is rejected; normal vectors pass it once in millions.
 FARTHEST = 40.0
-# Groups with fewer documents say too little about what is usual.
-LEAST_ROWS = 50
+# So many rows of a group's own weigh as much as what is usual in its language, or for a language, in the corpus.
+WIDER_ROWS = 100
+PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
+# Means and covariances of the features.
+MOMENTS = [f"m{i}" for i in range(len(FEATURES))] + [f"c{i}{j}" for i, j in PAIRS]
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
@@ -58,44 +62,75 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_repeat_words", covered.cast("long")).drop("_words", "_lines", "_windows", "_repeated")
 
 
-def _mean_and_factor(core: DataFrame) -> DataFrame:
-    """Per group: the mean and the lower Cholesky factor of the scaled covariance of the rows in ``core``."""
-    n = len(FEATURES)
-    moments = core.groupBy("lang", "source").agg(
-        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(FEATURES)],
-        *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)])
-    for i in range(n):
-        for j in range(i + 1):
-            rest = F.col(f"c{i}{j}") * CORE_SCALE + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)
-            for k in range(j):
-                rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-            moments = moments.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    return moments.select("lang", "source", *[f"m{i}" for i in range(n)], *[f"l{i}{j}" for i in range(n) for j in range(i + 1)])
+def _group(level: int) -> Column:
+    """The key of a row's group: the whole corpus (0), its language (1), or its language and source (2)."""
+    none = F.lit(None).cast("string")
+    return F.struct(F.lit(level).alias("level"), (F.col("lang").cast("string") if level > 0 else none).alias("lang"),
+                    (F.col("source").cast("string") if level > 1 else none).alias("source"))
 
 
-def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """``rows`` with the columns of their language and source in ``groups`` (nulls match)."""
-    groups = groups.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    return rows.join(groups, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")),
-                     "left").drop("_lang", "_source")
+def _with_factor(moments: DataFrame) -> DataFrame:
+    """``moments`` with the lower Cholesky factor of the scaled covariance, and ``spread``, the log of its determinant."""
+    for i, j in PAIRS:
+        rest = F.col(f"c{i}{j}") * CORE_SCALE + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)
+        for k in range(j):
+            rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+        moments = moments.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
+    return moments.withColumn("spread", 2 * sum((F.log(f"l{i}{i}") for i in range(1, len(FEATURES))), F.log("l00")))
 
 
-def _with_distance(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
-    """``vectors`` with their squared Mahalanobis ``distance`` from their group's estimate."""
-    rows = _joined(vectors, estimate)
+def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``rows`` joined to the estimates of their group, with their squared Mahalanobis ``distance`` from each."""
+    rows = rows.join(estimates, "group", "left")
     for i, feature in enumerate(FEATURES):
         rest = F.col(feature) - F.col(f"m{i}")
         for j in range(i):
             rest = rest - F.col(f"l{i}{j}") * F.col(f"z{j}")
         rows = rows.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
-    return rows.select(*vectors.columns, sum((F.col(f"z{i}") * F.col(f"z{i}") for i in range(1, len(FEATURES))),
-                                             F.col("z0") * F.col("z0")).alias("distance"))
+    return rows.withColumn("distance", sum((F.col(f"z{i}") * F.col(f"z{i}") for i in range(1, len(FEATURES))),
+                                           F.col("z0") * F.col("z0")))
 
 
-def _core(rows: DataFrame) -> DataFrame:
-    """The rows nearest to their group's centre, about ``CORE`` of each group."""
-    limits = rows.groupBy("lang", "source").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-    return _joined(rows, limits).where("distance <= limit").drop("limit", "distance")
+def _starts(rows: DataFrame) -> DataFrame:
+    """First estimates of every group: medians with the spread between quartiles."""
+    found = rows.groupBy("group").agg(
+        *[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, x in enumerate(FEATURES)])
+    quartile = lambda i, at: F.element_at(f"q{i}", at)
+    # Normal data has 1.35 standard deviations between its quartiles.
+    by_median = [F.lit("median").alias("start"), *[quartile(i, 2).alias(f"m{i}") for i in range(len(FEATURES))],
+                 *[(((quartile(i, 3) - quartile(i, 1)) / 1.35) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in PAIRS]]
+    return found.select("group", F.inline(F.array(F.struct(*by_median)))).withColumn("rows", F.lit(0).cast("long"))
+
+
+def _concentrated(vectors: DataFrame) -> DataFrame:
+    """``rows`` and ``MOMENTS`` of the most concentrated ``CORE`` of every group, at all three levels."""
+    rows = vectors.select(F.explode(F.array(*[_group(level) for level in range(3)])).alias("group"), *FEATURES)
+    estimates = staged(_with_factor(_starts(rows)), "text-estimates")
+    for _ in range(STEPS):
+        # Both joins meet a small stored table, so the rows themselves are not shuffled.
+        limits = _with_distance(rows, estimates).groupBy("group", "start").agg(
+            F.percentile_approx("distance", CORE, 1000).alias("limit"))
+        limited = staged(estimates.join(limits, ["group", "start"]), "text-limits")
+        estimates = staged(_with_factor(_with_distance(rows, limited).where("distance <= limit").groupBy("group", "start").agg(
+            F.count("*").alias("rows"), *[F.avg(x).alias(f"m{i}") for i, x in enumerate(FEATURES)],
+            *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in PAIRS])), "text-estimates")
+    return estimates.select("group", "rows", *MOMENTS)
+
+
+def _blended(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """An estimate for each of ``groups(lang, source)``: its own, filled up with its language's and the corpus's.
+
+    The wider estimate counts as ``WIDER_ROWS`` rows, so it decides for small
+    groups and hardly matters for large ones.
+    """
+    for level in range(3):
+        own = estimates.withColumnsRenamed({name: f"own_{name}" for name in ("rows", *MOMENTS)})
+        groups = groups.withColumn("group", _group(level)).join(own, "group", "left")
+        n = F.coalesce("own_rows", F.lit(0))
+        groups = groups.select("lang", "source", "group", *[
+            (F.col(f"own_{x}") if level == 0 else
+             (n * F.coalesce(f"own_{x}", F.lit(0.0)) + WIDER_ROWS * F.col(x)) / (n + WIDER_ROWS)).alias(x) for x in MOMENTS])
+    return groups.drop("lang", "source")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -105,8 +140,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     hash of the text, tells rows that share an id. ``base_failed``: under 50
     words, or more than half of the words in repeated 3-word windows. These
     rows take no part in the estimates. ``kept`` is false for them and for
-    outliers. Null texts have no words, null languages and sources form groups
-    of their own, and groups of under ``LEAST_ROWS`` documents have no outliers.
+    outliers. Null texts have no words, and null languages and sources form
+    groups of their own. ``distance`` is null only if every row fails the base
+    rules.
     """
     counted = with_text_statistics(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
                                                "lang", "source", "text")).drop("text")
@@ -117,15 +153,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "symbol_share": F.log1p(100 * F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
         "line_share": F.log1p(F.col("n_dup_lines")) / 2, "repeat_share": F.sqrt(F.col("n_repeat_words") / n)}), "text-statistics")
     vectors = counted.where("not base_failed")
-    middle = vectors.groupBy("lang", "source").agg(
-        F.count("*").alias("rows"), *[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(FEATURES)])
-    start = _joined(vectors, middle.where(F.col("rows") >= LEAST_ROWS)).where("rows is not null").withColumn(
-        "distance", sum(((F.col(x) - F.col(f"m{i}")) / LEAST_SPREAD[i]) ** 2 for i, x in enumerate(FEATURES)))
-    core = _core(start.select(*vectors.columns, "distance"))
-    for _ in range(STEPS):
-        estimate = staged(_mean_and_factor(core), "text-estimate")
-        core = _core(_with_distance(vectors, estimate).where("distance is not null"))
-    judged = _with_distance(counted, staged(_mean_and_factor(core), "text-estimate"))
+    groups = _blended(counted.select("lang", "source").distinct(), _concentrated(vectors))
+    judged = _with_distance(counted.withColumn("group", _group(2)), staged(_with_factor(groups), "text-estimates"))
     return judged.select(
         "doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FARTHEST)).alias("kept"))
