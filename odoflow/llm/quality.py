@@ -17,14 +17,15 @@ from odoflow.llm.staging import staged
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 FEATURES = ("log_words", "word_length", "symbol_share", "line_share", "repeat_share")
-# Smallest spread counted per feature, so that one that hardly varies rejects nothing by itself.
-LEAST_SPREAD = (1.0, 0.5, 0.5, 0.25, 0.25)
+# Added to each spread, as most texts have exactly 0 in the last three: about what one symbol in 450 letters, one repeated
+# line, or one repeated window in 100 words makes. A short or long text alone is no outlier where lengths are much alike.
+LEAST_SPREAD = (0.5, 0.1, 0.2, 0.35, 0.25)
 CORE = 0.75
 # The core's covariance times this estimates that of all vectors (normal data, five features).
 CORE_SCALE = 1.4
 STEPS = 2
-# Squared distance beyond which a document is rejected; normal vectors pass it once in millions.
-FARTHEST = 40.0
+# Squared distance beyond which a document is rejected: the 0.999 quantile of chi-square for five features.
+FARTHEST = 20.515
 # So many rows of a group's own weigh as much as what is usual in its language, or for a language, in the corpus.
 WIDER_ROWS = 100
 PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
