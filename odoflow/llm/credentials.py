@@ -60,7 +60,7 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     randoms = free(RANDOM)
     # Without any secret there is nothing that accounts and endpoints could complete.
     accounts, endpoints = (free(ACCOUNT), free(ENDPOINT)) if base[0] or base[2] or randoms else ([], [])
-    randoms = _near(randoms, sorted(set(base[1] + accounts))) or _near(randoms, endpoints)
+    randoms = sorted({*_near(randoms, sorted(set(base[1] + accounts))), *_near(randoms, endpoints)})
     secrets = sorted(set(base[0] + base[2] + randoms))
     linked = [randoms, _near(accounts, secrets), _near(_near(endpoints, secrets), sorted(set(base[1] + accounts)))]
     return sorted((start, kind, end) for kind, spans in enumerate(base + linked) for start, end in spans)
