@@ -32,6 +32,8 @@ _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _EXACT[97:123]
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+# Letters and digits, and the bytes of all characters beyond ASCII.
+TERM_BYTES = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -49,12 +51,13 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
+                word_bytes: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and each row's first word (one more entry than rows).
 
-    ``fold_case`` treats A-Z as a-z.
+    ``fold_case`` treats A-Z as a-z; ``word_bytes`` tells which of the 256 bytes words consist of.
     """
-    inside = _IS_WORD[data]
+    inside = word_bytes[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
