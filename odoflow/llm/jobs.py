@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from odoflow.llm import chat, credentials, licenses, mixing, packing, quality, repeated_text, similarity_join, topk, training_order
+from odoflow.llm import (chat, credentials, licenses, mixing, packing, quality, ranked_search, repeated_text, similarity_join,
+                         sketch_duplicates, topk, training_order)
 from odoflow.session import checkpoint_root, fresh_path
 
 
@@ -74,3 +75,13 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, source_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to judge by hand whether they give it away."""
+    return ranked_search.rank_documents(_table(spark, source_dir, "benchmark"), _table(spark, source_dir, "documents"))
+
+
+def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their 4-word shingles, and the one of each to keep."""
+    return sketch_duplicates.sketch_duplicate_groups(_table(spark, source_dir, "documents"), size=4, percent=80)
