@@ -85,14 +85,14 @@ def _sketches(size: int):
 
 
 def _runs(percent: int, common: np.ndarray):
-    """A row per set and run of its sketch: ``(run, node)``.
+    """A row ``(run, a, null)`` per run of a batch's sketches and direct links ``(a, a, b)`` between sets of the batch that share one.
 
     Runs of common hashes only are left out where a large set has enough others.
     """
     def runs(batches):
         for batch in batches:
-            names, nodes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
-            for node, n, sketch in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            names, owners = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+            for owner, n, sketch in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 hashes = sketch.values.to_numpy().view(np.uint64)
                 rare = common[np.searchsorted(common, hashes) - len(common)] != hashes if len(common) else np.ones(len(hashes), dtype=bool)
                 for length in run_lengths(percent, n):
@@ -100,8 +100,16 @@ def _runs(percent: int, common: np.ndarray):
                     if n > SKETCH and 2 * rare.sum() >= len(rare):
                         found = found[np.convolve(rare, np.ones(length), "valid") > 0]
                     names.append(found)
-                    nodes.append(np.full(len(found), node))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names).view(np.int64)), pa.array(np.concatenate(nodes))], ["run", "node"])
+                    owners.append(np.full(len(found), owner))
+            names, owners = np.concatenate(names).view(np.int64), np.concatenate(owners)
+            _, first, number = np.unique(names, return_index=True, return_inverse=True)
+            linked = np.unique(np.stack([owners, owners[first][number]], axis=1), axis=0)
+            linked = linked[linked[:, 0] != linked[:, 1]]
+            first = np.sort(first)
+            a = np.concatenate([owners[first], linked[:, 0]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([names[first], linked[:, 0]])), pa.array(a),
+                 pa.array(np.concatenate([owners[first], linked[:, 1]]), mask=np.arange(len(a)) < len(first))], ["run", "a", "b"])
     return runs
 
 
@@ -242,17 +250,20 @@ def sketch_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, b
     described = staged(texts.mapInArrow(_sketches(size), "doc_id long, text_key long, n_shingles long, set_a long, set_b long,"
                                                          " sketch array<long>, common array<struct<hash: long, n: long>>")
                        .withColumn("node", F.monotonically_increasing_id()), "sketches")
-    one_of_each = described.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
-    sets = staged(one_of_each.join(described.select("node", "doc_id", "text_key", "n_shingles", "sketch"), "node"), "distinct-sketches")
+    one = F.min_by(F.struct("node", "doc_id", "text_key", "n_shingles"), "node")
+    sets = staged(described.where("n_shingles > 0").groupBy("set_a", "set_b").agg(one.alias("one"), F.min("doc_id").alias("first_id"))
+                  .select("set_a", "set_b", "first_id", "one.*"), "distinct-sketches")
 
     # At most MOST_COMMON hashes; links don't depend on which they are.
     common = (described.select(F.inline("common")).groupBy("hash").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "hash")
               .limit(MOST_COMMON).select("hash").toPandas()["hash"].to_numpy(dtype=np.int64))
-    runs = sets.select("node", "n_shingles", "sketch").mapInArrow(_runs(percent, np.sort(common.view(np.uint64))), "run long, node long")
-    firsts = runs.groupBy("run").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    near = connected_components(runs.join(firsts, "run").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")))
-    placed = near.join(sets, "node").select("node", "component", "doc_id", "text_key", (F.col("n_shingles") + LOAD_OF_SET).alias("load"))
+    # Here set_a names a set; should two sets share it, their neighbourhoods are merely searched together.
+    runs = described.select("set_a", "n_shingles", "sketch").mapInArrow(_runs(percent, np.sort(common.view(np.uint64))),
+                                                                        "run long, a long, b long")
+    first = F.min(F.when(F.col("b").isNull(), F.col("a"))).over(Window.partitionBy("run"))
+    near = connected_components(runs.select("a", F.coalesce("b", first).alias("b")))
+    placed = near.join(sets, near["node"] == sets["set_a"]).select(
+        sets["node"], "component", "doc_id", "text_key", (F.col("n_shingles") + LOAD_OF_SET).alias("load"))
 
     groups = connected_components(_find_links(texts, placed, size, percent, block))
     named = groups.join(sets.select("node", "first_id"), "node")
