@@ -37,6 +37,8 @@ MOST_COMMON = 200_000
 # What a document costs a task besides its shingles, in shingles.
 LOAD_OF_SET = 200
 SHARED_BY_SLICES = 128
+# Texts are sent to the search only if their number out of so many belongs to a neighbourhood.
+FILTER_SLOTS = 1 << 20
 
 
 def run_lengths(percent: int, n_shingles: int) -> range:
@@ -151,7 +153,9 @@ def linked_pairs(sets: list[np.ndarray], asks: np.ndarray, group: np.ndarray, pe
     for pair in pairs[times * 4 >= SKETCH]:
         compare(*divmod(int(pair), len(sets)))
 
-    # Lists within one group have nothing more to tell.
+    # Members of the largest group are found by the others, and lists within one group have nothing more to tell.
+    if asks.all():
+        asks = group != np.bincount(group).argmax()
     of_post = group[posts]
     mixed = np.minimum.reduceat(of_post, starts[:-1]) != np.maximum.reduceat(of_post, starts[:-1])
     ends = np.cumsum([len(s) for s in sketches])
@@ -195,7 +199,9 @@ def _find_links(texts: DataFrame, placed: DataFrame, size: int, percent: int, bl
     """Links ``(a, b)`` within the neighbourhoods of ``placed(node, component, doc_id, text_key, load)``."""
     def search(dealt: DataFrame) -> DataFrame:
         rows = dealt.select("doc_id", "text_key", "node", "known", "asks", "area", "part", "other")
-        return (texts.join(rows, texts["doc_id"].eqNullSafe(rows["doc_id"]) & (texts["text_key"] == rows["text_key"]))
+        slot = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(FILTER_SLOTS)).alias("slot")
+        wanted = texts.select("*", slot).join(F.broadcast(rows.select(slot).distinct()), "slot", "left_semi")
+        return (wanted.join(rows, wanted["doc_id"].eqNullSafe(rows["doc_id"]) & (wanted["text_key"] == rows["text_key"]))
                 .select("area", "part", "other", "node", "known", "asks", "text")
                 .groupBy("area", "part", "other").applyInArrow(_search(size, percent), "a long, b long"))
 
