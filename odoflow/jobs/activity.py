@@ -79,4 +79,4 @@ def active_users_approx(spark: SparkSession, source_dir: str, as_of=None, days:
 
 
 def pattern_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.user_pattern(open_source(spark, source_dir).trips)
+    return ops.user_pattern(open_source(spark, source_dir).user_history)

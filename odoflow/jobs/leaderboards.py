@@ -10,7 +10,7 @@ from odoflow.sources import open_source
 
 def top_active_users(spark: SparkSession, source_dir: str, as_of=None, limit: int = 10) -> DataFrame:
     src = open_source(spark, source_dir)
-    return ops.top_active_users(src.trips, src.profiles, src.auth_users, as_of, limit)
+    return ops.top_active_users(src.user_history, src.profiles, src.auth_users, as_of, limit)
 
 
 def top_profiles_by_trips(spark: SparkSession, source_dir: str, as_of=None, limit: int = 10) -> DataFrame:

@@ -53,7 +53,25 @@ def _report_frames(spark: SparkSession, source_dir: str, as_of=None) -> dict[str
     }
 
 
-def _write_all(tasks: dict, write, parallelism: int) -> dict[str, str]:
+# How the columns of the reports are shown, where not as plain text or number.
+REPORT_FORMATS = {
+    "datetime": ["created_at", "last_trip", "event_ts", "last_sign_in_at", "email_confirmed_at", "last_trip_at", "first_trip_at",
+                 "first_completed_trip_at", "expense_date"],
+    "money": ["amount", "fuel_cost", "cost_per_mile", "total_reimbursement"],
+    "miles": ["distance", "total_distance"],
+    "minutes": ["duration_mins"],
+    "yesno": ["is_completed", "completed_any_trip", "has_receipt"],
+}
+
+
+def readable(report: DataFrame) -> DataFrame:
+    """The report with formatted values, dashes for missing text and capitalised headers."""
+    formats = {column: kind for kind, columns in REPORT_FORMATS.items() for column in columns if column in report.columns}
+    formats |= {column: "text" for column, kind in report.dtypes if kind == "string"}
+    return files.report_format(report, formats, {c: c.replace("_", " ").title() for c in report.columns})
+
+
+def _write_all(tasks: dict, write, parallelism: int) -> dict[str, int]:
     """Run independent writes as concurrent Spark jobs (each is small next to a cluster)."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = {name: pool.submit(write, name, task) for name, task in tasks.items()}
@@ -62,12 +80,12 @@ def _write_all(tasks: dict, write, parallelism: int) -> dict[str, str]:
 
 def csv_report_exports(spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=None,
                        parallelism: int = 4) -> DataFrame:
-    """Write the nine CSV reports (header, UTF-8, whole tables) and return their manifest."""
+    """Write the nine CSV reports (header, UTF-8, whole tables, values as people read them) and return their manifest."""
     prepare_session(spark)
     root = out_dir or fresh_path(output_root(spark), "csv_reports")
     frames = _report_frames(spark, source_dir, as_of)
-    written = _write_all(frames, lambda name, df: files.csv_export(df, f"{root}/{name}"), parallelism)
-    return files.csv_manifest(spark, written)
+    written = _write_all(frames, lambda name, df: files.csv_export(readable(df), f"{root}/{name}"), parallelism)
+    return files.manifest(spark, root, written)
 
 
 def export_bundle(spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
@@ -144,7 +162,7 @@ def dashboard_snapshot_refresh(spark: SparkSession, source_dir: str, out_dir: st
     Trips are normalized once (written to the checkpoint folder) and shared.
     Jobs whose signature takes a clock get ``as_of``. The metric sets are
     independent, so up to ``parallelism`` of them run as concurrent Spark jobs.
-    The manifest lists each table with its row count read back.
+    The manifest lists each table with its row count.
     """
     prepare_session(spark)
     root = out_dir or fresh_path(output_root(spark), "dashboard")
@@ -161,7 +179,7 @@ def dashboard_snapshot_refresh(spark: SparkSession, source_dir: str, out_dir: st
         return files.write_parquet(job(spark, source, **clock), f"{root}/{name}")
 
     written = _write_all(DASHBOARD_METRICS, write, parallelism)
-    return files.parquet_manifest(spark, written)
+    return files.manifest(spark, root, written)
 
 
 def sample_data_generate(spark: SparkSession, source_dir: str, scale: float = 1.0, seed: int = 42,

@@ -26,15 +26,15 @@ def user_segments(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame
 
 
 def user_lifetime_value(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return ops.user_lifetime_value(open_source(spark, source_dir).trips, as_of)
+    return ops.user_lifetime_value(open_source(spark, source_dir).user_history, as_of)
 
 
 def churn_probability(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return ops.churn_probability(open_source(spark, source_dir).trips, as_of)
+    return ops.churn_probability(open_source(spark, source_dir).user_history, as_of)
 
 
 def user_engagement_score(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return ops.user_engagement_score(open_source(spark, source_dir).trips, as_of)
+    return ops.user_engagement_score(open_source(spark, source_dir).user_history, as_of)
 
 
 def metric_alerts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:

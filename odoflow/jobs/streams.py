@@ -9,10 +9,12 @@ Passing the same ``sink_dir`` and ``checkpoint_dir`` again resumes the query;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from odoflow.plans.events import EVENT_COLUMNS
 from odoflow.session import checkpoint_root, fresh_path, output_root, prepare_session
 from odoflow.sources import TableSource
+from odoflow.sinks.parted import PartedTable, day_of
 from odoflow.streaming import feeds
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -34,11 +36,13 @@ def stream_trip_feed(spark: SparkSession, source_dir: str, sink_dir: str | None
     sink, checkpoint = _paths(spark, "trip_feed", sink_dir, checkpoint_dir)
     stream = feeds.read_stream(spark, _table_glob(source_dir, "trips"), feeds.TRIP_SCHEMA, files_per_batch)
     profiles = TableSource(spark, source_dir).profiles
-    feeds.start_batch_folders(
+    rows = feeds.feed_rows(spark.createDataFrame([], feeds.TRIP_SCHEMA), profiles)
+    table = PartedTable(spark, sink, rows.schema, day_of("time"))
+    feeds.start_rows(
         feeds.distinct_trips_stream(stream, watermark), lambda batch: feeds.feed_rows(batch, profiles),
-        sink, checkpoint, trigger or AVAILABLE_NOW, "trip_id",
+        table, "trip_id", checkpoint, trigger or AVAILABLE_NOW,
     ).awaitTermination()
-    return feeds.stored_rows(spark, sink, feeds.feed_rows(spark.createDataFrame([], feeds.TRIP_SCHEMA), profiles).schema)
+    return table.read()
 
 
 def stream_hourly_trips(spark: SparkSession, source_dir: str, sink_dir: str | None = None,
@@ -47,9 +51,10 @@ def stream_hourly_trips(spark: SparkSession, source_dir: str, sink_dir: str | No
     prepare_session(spark)
     sink, checkpoint = _paths(spark, "hourly_trips", sink_dir, checkpoint_dir)
     stream = feeds.read_stream(spark, _table_glob(source_dir, "trips"), feeds.TRIP_SCHEMA, files_per_batch)
-    feeds.start_complete(feeds.hourly_trips(stream, watermark), sink, checkpoint,
-                         trigger or AVAILABLE_NOW).awaitTermination()
-    return spark.read.parquet(sink)
+    view = feeds.hourly_trips(stream, watermark)
+    table = PartedTable(spark, sink, view.schema, day_of("hour_start"))
+    feeds.start_counts(view, table, ["hour_start"], checkpoint, trigger or AVAILABLE_NOW).awaitTermination()
+    return table.read()
 
 
 def stream_signal_timeline(spark: SparkSession, source_dir: str, granularity: str = "hour",
@@ -59,9 +64,10 @@ def stream_signal_timeline(spark: SparkSession, source_dir: str, granularity: st
     prepare_session(spark)
     sink, checkpoint = _paths(spark, "signal_timeline", sink_dir, checkpoint_dir)
     stream = feeds.read_stream(spark, _table_glob(source_dir, "upgrade_intent_log"), feeds.LOG_SCHEMA, files_per_batch)
-    feeds.start_complete(feeds.signal_timeline(stream, granularity, watermark), sink, checkpoint,
-                         trigger or AVAILABLE_NOW).awaitTermination()
-    return spark.read.parquet(sink)
+    view = feeds.signal_timeline(stream, granularity, watermark)
+    table = PartedTable(spark, sink, view.schema, day_of("bucket_start"))
+    feeds.start_counts(view, table, ["bucket_start", "event_family"], checkpoint, trigger or AVAILABLE_NOW).awaitTermination()
+    return table.read()
 
 
 def stream_upgrade_events_ingest(spark: SparkSession, source_dir: str, sink_dir: str | None = None,
@@ -72,10 +78,11 @@ def stream_upgrade_events_ingest(spark: SparkSession, source_dir: str, sink_dir:
     src = TableSource(spark, source_dir)
     stream = feeds.read_stream(spark, _table_glob(source_dir, "upgrade_intent_log"), feeds.LOG_SCHEMA,
                                files_per_batch)
-    feeds.start_batch_folders(
+    no_events = feeds.enriched_events(spark.createDataFrame([], feeds.LOG_SCHEMA), src.profiles, src.auth_users)
+    table = PartedTable(spark, sink, no_events.schema, F.col("event_date"))
+    feeds.start_rows(
         feeds.distinct_log_stream(stream, watermark),
         lambda batch: feeds.enriched_events(batch, src.profiles, src.auth_users),
-        sink, checkpoint, trigger or AVAILABLE_NOW, "id", ["event_date"],
+        table, "id", checkpoint, trigger or AVAILABLE_NOW,
     ).awaitTermination()
-    no_events = feeds.enriched_events(spark.createDataFrame([], feeds.LOG_SCHEMA), src.profiles, src.auth_users)
-    return feeds.stored_rows(spark, sink, no_events.schema).select(*EVENT_COLUMNS)
+    return table.read().select(*EVENT_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
-from odoflow.plans.trips import distinct_trips, user_rollup
+from odoflow.plans.trips import distinct_trips, lookback_filter, user_totals
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -28,12 +28,12 @@ def total_users(profiles: DataFrame) -> DataFrame:
 
 def active_users(trips: DataFrame, as_of=None, days: float = 30) -> DataFrame:
     """Distinct trip owners in the last ``days``, with or without a profile."""
-    return trips.where(C.since("created_at", as_of, days)).agg(F.count_distinct("user_id").alias("active_users"))
+    return lookback_filter(trips, "created_at", as_of, days).agg(F.count_distinct("user_id").alias("active_users"))
 
 
 def user_summary_stats(profiles: DataFrame, trips: DataFrame, as_of=None) -> DataFrame:
     """All profiles, and distinct trip owners in the last 24 hours, 7 and 30 days."""
-    recent = trips.where(C.since("created_at", as_of, 30)).select("user_id", "created_at")
+    recent = lookback_filter(trips, "created_at", as_of, 30).select("user_id", "created_at")
 
     def owners_since(days):
         return F.count_distinct(F.when(C.since("created_at", as_of, days), F.col("user_id")))
@@ -161,7 +161,7 @@ def user_mileage_totals(profiles: DataFrame, trips: DataFrame) -> DataFrame:
 def daily_active_users(trips: DataFrame, as_of=None, days: float = 30) -> DataFrame:
     """Distinct trip owners per UTC day of the window; days without trips are absent."""
     return (
-        trips.where(C.since("created_at", as_of, days))
+        lookback_filter(trips, "created_at", as_of, days)
         .groupBy(C.utc_date("created_at").alias("date"))
         .agg(F.count_distinct("user_id").alias("active_users"))
         .orderBy("date")
@@ -170,8 +170,7 @@ def daily_active_users(trips: DataFrame, as_of=None, days: float = 30) -> DataFr
 
 def daily_activity_summary(trips: DataFrame, as_of=None, days: float = 7) -> DataFrame:
     """Users, trips and miles per UTC day of the last week, newest first."""
-    t = distinct_trips(trips, "user_id", "created_at", "actual_distance", "mileage",
-                       since=C.since("created_at", as_of, days))
+    t = distinct_trips(lookback_filter(trips, "created_at", as_of, days), "user_id", "created_at", "actual_distance", "mileage")
     return (
         t.groupBy(C.utc_date("created_at").alias("trip_date"))
         .agg(
@@ -185,7 +184,7 @@ def daily_activity_summary(trips: DataFrame, as_of=None, days: float = 7) -> Dat
 
 def usage_heatmap(trips: DataFrame, as_of=None, days: float = 30) -> DataFrame:
     """Trips per hour of day (rows) and weekday (columns Monday to Sunday), gaps 0."""
-    t = distinct_trips(trips, "created_at", since=C.since("created_at", as_of, days))
+    t = distinct_trips(lookback_filter(trips, "created_at", as_of, days), "created_at")
     day = C.weekday_name("created_at")
     return (
         t.groupBy(F.hour("created_at").alias("hour"))
@@ -199,7 +198,7 @@ def trips_by_weekday_and_hour(trips: DataFrame, as_of=None, days: float = 30) ->
 
     One grouping-sets aggregate computes both dimensions in a single pass.
     """
-    t = distinct_trips(trips, "created_at", since=C.since("created_at", as_of, days)).select(
+    t = distinct_trips(lookback_filter(trips, "created_at", as_of, days), "created_at").select(
         C.weekday_name("created_at").alias("_weekday"),
         C.weekday_number("created_at").alias("_weekday_number"),
         F.hour("created_at").alias("_hour"),
@@ -271,11 +270,9 @@ def pattern_monthly(trips: DataFrame) -> DataFrame:
     )
 
 
-def user_pattern(trips: DataFrame) -> DataFrame:
+def user_pattern(history: DataFrame) -> DataFrame:
     """Per user: trips, total distance and duration, first and last trip."""
-    return user_rollup(trips).select(
-        "user_id", "trip_count", "total_distance", "total_duration_min", "first_trip_at", "last_trip_at"
-    )
+    return user_totals(history)
 
 
 def cumulative_signups(profiles: DataFrame, n: int = 30) -> DataFrame:
@@ -308,7 +305,7 @@ def active_users_approx(trips: DataFrame, as_of=None, days: float = 365, rsd: fl
     HyperLogLog++ sketches merge across partitions without shuffling user ids;
     ``trips`` is the exact trip count after copy removal.
     """
-    t = distinct_trips(trips, "user_id", "created_at", since=C.since("created_at", as_of, days))
+    t = distinct_trips(lookback_filter(trips, "created_at", as_of, days), "user_id", "created_at")
     return (
         t.rollup(C.utc_date("created_at").alias("date"))
         .agg(

@@ -109,10 +109,15 @@ def expense_records(ledger: DataFrame, profiles: DataFrame, limit: int = 100) ->
 
 
 def expense_monthly_by_user(ledger: DataFrame) -> DataFrame:
-    """Records and spend per owner, UTC month (of the expense date, else of creation) and type.
+    """Per owner and UTC month (of the expense date, else of creation): spend of each type, their total and the records.
 
-    Expenses without an owner are left out: nobody can report them.
+    Expenses whose owner is unknown form the rows of user ''.
     """
     month = C.month_start(F.coalesce("expense_date", "created_at"))
-    return (ledger.where(F.col("user_id") != "").groupBy("user_id", month.alias("month"), "expense_type")
-            .agg(F.count(F.lit(1)).alias("records"), C.round_decimal(C.exact_sum("amount"), 2).alias("total_amount")))
+
+    def spent(kind):
+        return F.coalesce(F.sum(F.when(F.col("expense_type") == kind, F.col("amount"))), F.lit(0.0))
+
+    return ledger.groupBy("user_id", month.alias("month")).agg(
+        *[spent(kind).alias(f"{kind.lower()}_amount") for kind in ("Gas", "Maintenance", "Custom", "Trip")],
+        F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("records"))

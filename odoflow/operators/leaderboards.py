@@ -12,20 +12,8 @@ from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
 from odoflow.plans.accounts import auth_users_normalize
-from odoflow.plans.trips import NORMALIZED_MARKER, distinct_trips
+from odoflow.plans.trips import NORMALIZED_MARKER, distinct_trips, user_totals
 
-_PER_USER_INPUT = ("user_id", "created_at", "actual_distance", "mileage", "start_time", "end_time")
-
-
-def _per_user_totals(trips: DataFrame, as_of) -> DataFrame:
-    t = distinct_trips(trips, *_PER_USER_INPUT)
-    return t.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum(C.trip_distance()).alias("total_distance"),
-        F.coalesce(F.sum(C.trip_duration()), F.lit(0.0)).alias("total_duration_min"),
-        F.min("created_at").alias("first_trip_at"),
-        F.max("created_at").alias("last_trip_at"),
-    )
 
 
 def _bounded_ids(top: DataFrame, column: str) -> DataFrame:
@@ -41,7 +29,7 @@ def top_active_users(trips: DataFrame, profiles: DataFrame, auth_raw: DataFrame,
     comes from the owner's login account when the owner has a profile; owners
     without a profile stay, with null contact fields.
     """
-    per_user = _per_user_totals(trips, as_of).select(
+    per_user = user_totals(trips).select(
         "user_id", "trip_count", "total_distance", "total_duration_min",
         C.elapsed_days("last_trip_at", as_of).alias("days_since_last_trip"),
         C.elapsed_days("first_trip_at", as_of).alias("_days_since_first"),
@@ -70,7 +58,7 @@ def top_profiles_by_trips(profiles: DataFrame, trips: DataFrame, as_of=None, lim
     Weeks are whole: trips / max(1, floor(days since first trip / 7)); 0 with
     no trips.
     """
-    per_user = _per_user_totals(trips, as_of)
+    per_user = user_totals(trips)
     prof = profiles.select(F.col("id").alias("user_id"), "full_name", "phone_number", "subscription_tier")
     joined = prof.join(per_user, "user_id", "left")
     count = F.coalesce("trip_count", F.lit(0)).cast("bigint")
@@ -129,8 +117,12 @@ def latest_trips(trips: DataFrame, limit: int = 20) -> DataFrame:
     """The ``limit`` newest distinct trips by created_at, ties by id.
 
     Copies of a trip share a rank, so every task keeps its newest ranks only and
-    copies are removed from what is left.
+    copies are removed from what is left. Spark does so up to a limit of 1,000;
+    beyond it, copies are removed first and every task sorts its own newest rows.
     """
+    if limit > 1_000:
+        t = distinct_trips(trips, *_FEED_INPUT)
+        return t.orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(limit)
     newest = Window.orderBy(F.col("created_at").desc(), F.col("id").asc())
     ranked = trips.select("id", *_FEED_INPUT, *(c for c in (NORMALIZED_MARKER,) if c in trips.columns))
     ranked = ranked.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") <= limit)

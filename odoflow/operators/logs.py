@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
 from odoflow.plans.accounts import auth_users_normalize, owner_contacts
-from odoflow.plans.trips import distinct_trips, user_rollup
+from odoflow.plans.trips import distinct_trips, lookback_filter, user_rollup
 
 NEW_USER_COLUMNS = [
     "id", "email", "provider", "created_at", "email_confirmed_at", "last_sign_in_at", "full_name",
@@ -92,7 +92,7 @@ _LOG_INPUT = ("user_id", "created_at", "status", "actual_distance", "mileage", "
 
 def log_trips(trips: DataFrame, as_of=None, days: float = 90) -> DataFrame:
     """Distinct trips of the window with status, completion, distance and duration."""
-    t = distinct_trips(trips, *_LOG_INPUT, since=C.since("created_at", as_of, days))
+    t = distinct_trips(lookback_filter(trips, "created_at", as_of, days), *_LOG_INPUT)
     return t.select(
         F.col("id").alias("trip_id"), "user_id", "created_at",
         F.coalesce("status", F.lit("unknown")).alias("status"),

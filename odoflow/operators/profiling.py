@@ -90,32 +90,39 @@ def _sample_text(v):
 def column_profile(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFrame:
     """Per table column: position, SQL type name, whether nulls occur, the smallest distinct values.
 
-    A table takes one scan per sample: the first finds the minimum of every
-    column, each next one the minimum of the values above the last. All are
+    A table takes one scan per sample: the first finds nulls and the minimum of
+    every column, each next one the minimum of the values above the last. All are
     plain aggregates of one row, so no values are shuffled or sorted. Struct,
     array and map columns have no samples.
     """
     parts = []
     for table, df in tables.items():
         spark, fields = df.sparkSession, df.schema.fields
-        value = {i: F.col(f"`{f.name}`") for i, f in enumerate(fields)}
+        # Times stay numbers on their way through Python, whose local zone must not matter.
+        is_time = {i: isinstance(f.dataType, T.TimestampType) for i, f in enumerate(fields)}
+        value = {i: F.unix_micros(f"`{f.name}`") if is_time[i] else F.col(f"`{f.name}`") for i, f in enumerate(fields)}
         simple = [i for i, f in enumerate(fields) if not isinstance(f.dataType, _COMPLEX)]
+        nulls = [F.coalesce(F.bool_or(value[i].isNull()), F.lit(False)).alias(f"n{i}") for i in value]
 
         def figures(aggregates):
             """A one-row aggregate, computed once, as a struct to use in expressions."""
             found = df.agg(*aggregates)
             return spark.createDataFrame([found.first()], found.schema).select(F.struct("*")).scalar()
 
-        has_nulls = figures([F.coalesce(F.bool_or(value[i].isNull()), F.lit(False)).alias(f"n{i}") for i in value])
         smallest = []
-        for k in range(n_samples if simple else 0):
+        for k in range(n_samples if simple else 1):
             above = {i: value[i] if not k else F.when(value[i] > smallest[-1][f"v{i}"], value[i]) for i in simple}
-            smallest.append(figures([F.min(above[i]).alias(f"v{i}") for i in simple]))
-        figures_row = spark.range(1).select(has_nulls.alias("nulls"), *[step.alias(f"s{k}") for k, step in enumerate(smallest)])
+            smallest.append(figures([F.min(above[i]).alias(f"v{i}") for i in simple] + (nulls if not k else [])))
+        figures_row = spark.range(1).select(*[step.alias(f"s{k}") for k, step in enumerate(smallest)])
+
+        def sample(k, i):
+            stored = F.col(f"s{k}.v{i}")
+            return _sample_text(_typed_value(F.timestamp_micros(stored) if is_time[i] else stored, fields[i].dataType))
+
         parts.append(figures_row.select(F.inline(F.array(*[F.struct(
             F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
-            F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"nulls.n{i}").alias("has_nulls"),
-            (F.filter(F.array(*[_sample_text(_typed_value(F.col(f"s{k}.v{i}"), f.dataType)) for k in range(n_samples)]),
+            F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"s0.n{i}").alias("has_nulls"),
+            (F.filter(F.array(*[sample(k, i) for k in range(n_samples)]),
                       lambda text: text.isNotNull()) if i in simple else F.lit(None)).cast("array<string>").alias("samples"),
         ) for i, f in enumerate(fields)]))))
     return _union_all(parts).orderBy("table_name", "position")

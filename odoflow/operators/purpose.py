@@ -85,7 +85,7 @@ def top_purposes(classified: DataFrame, k: int = 10) -> DataFrame:
 
 
 def trip_purpose_by_user(classified: DataFrame) -> DataFrame:
-    """Trips, miles and reimbursement per owner and purpose category; trips without an owner are left out."""
-    return (classified.where(F.col("user_id").isNotNull()).groupBy("user_id", "purpose_category")
-            .agg(F.count(F.lit(1)).alias("trips"), C.round_decimal(C.exact_sum("distance"), 1).alias("total_distance"),
-                 C.round_decimal(C.exact_sum("reimbursement"), 2).alias("total_reimbursement")))
+    """Trips, miles and reimbursement per owner and purpose category; the sums over owners are those of all trips."""
+    return classified.groupBy("user_id", "purpose_category").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("distance").alias("total_miles"),
+        F.sum("reimbursement").alias("total_reimbursement"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
-from odoflow.plans.trips import distinct_trips
+from odoflow.plans.trips import distinct_trips, lookback_filter
 
 # Monthly price in USD of each subscription tier, in display order. Tier text
 # must match exactly; any other tier, or none, pays nothing.
@@ -93,7 +93,7 @@ def _period_counts(df: DataFrame, ts: str, metric: str, as_of, periods) -> DataF
 def period_growth(profiles: DataFrame, trips: DataFrame, as_of=None, periods=(7, 30, 90)) -> DataFrame:
     """Growth of new profiles and trips: last N days against the N days before."""
     horizon = 2 * max(periods)
-    t = distinct_trips(trips, "created_at", since=C.since("created_at", as_of, horizon))
+    t = distinct_trips(lookback_filter(trips, "created_at", as_of, horizon), "created_at")
     p = profiles.where(C.since("created_at", as_of, horizon)).select("created_at")
     out = _period_counts(p, "created_at", "users", as_of, periods).unionByName(
         _period_counts(t, "created_at", "trips", as_of, periods)

@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
 from odoflow.operators.activity import engagement_kpis
-from odoflow.plans.trips import distinct_trips
+from odoflow.plans.trips import MONTHLY_MARKER, TOTALS_INPUT, distinct_trips, lookback_filter, user_totals
 
-_USER_INPUT = ("user_id", "created_at", "actual_distance", "mileage", "start_time", "end_time")
 
+def _totals(history: DataFrame, as_of) -> DataFrame:
+    return user_totals(history).withColumn("days_inactive", C.elapsed_days("last_trip_at", as_of))
 
-def _per_user(trips: DataFrame, as_of, signed_duration: bool = False) -> DataFrame:
-    t = distinct_trips(trips, *_USER_INPUT)
-    duration = C.trip_duration("signed" if signed_duration else "positive")
+
+def _with_signed_durations(trips: DataFrame, as_of) -> DataFrame:
+    t = distinct_trips(trips, *TOTALS_INPUT)
+    duration = C.trip_duration("signed")
     return t.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum(C.trip_distance()).alias("total_distance"),
         F.avg(C.trip_distance()).alias("avg_distance"),
         F.coalesce(F.sum(duration), F.lit(0.0)).alias("total_duration"),
         F.avg(duration).alias("avg_duration"),
-        F.min("created_at").alias("first_trip_at"),
         F.max("created_at").alias("last_trip_at"),
     ).withColumn("days_inactive", C.elapsed_days("last_trip_at", as_of))
 
@@ -54,7 +55,7 @@ def lapsed_users(trips: DataFrame, as_of=None, long: float = 30, short: float =
     A user is lapsed when their latest trip of the long window is older than
     the short window: one aggregate instead of a set difference of two scans.
     """
-    recent = trips.where(C.since("created_at", as_of, long))
+    recent = lookback_filter(trips, "created_at", as_of, long)
     last = recent.groupBy("user_id").agg(F.max("created_at").alias("_last"))
     return last.where(F.col("_last") < C.days_before(as_of, short)).select("user_id")
 
@@ -73,7 +74,7 @@ def _weekly_growth(window_trips: DataFrame) -> DataFrame:
 
 def predictive_metrics(trips: DataFrame, as_of=None) -> DataFrame:
     """Lapsed users, churn risk rate, week-on-week growth, engagement score, next-week forecast."""
-    window = distinct_trips(trips, "user_id", "created_at", since=C.since("created_at", as_of, 30))
+    window = distinct_trips(lookback_filter(trips, "created_at", as_of, 30), "user_id", "created_at")
     per_user = window.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_trips"), F.max("created_at").alias("_last")
     )
@@ -106,7 +107,7 @@ SEGMENT_RULES = [
 
 def user_segments(trips: DataFrame, as_of=None) -> DataFrame:
     """Every trip owner with an activity score and a segment (first matching rule, else New)."""
-    per_user = _per_user(trips, as_of, signed_duration=True)
+    per_user = _with_signed_durations(trips, as_of)
     largest = per_user.agg(F.max("total_distance")).scalar()
     n, i = F.col("trip_count"), F.col("days_inactive")
     share = F.when(largest > 0, F.col("total_distance") * 100.0 / largest).otherwise(F.lit(0.0))
@@ -120,12 +121,12 @@ def user_segments(trips: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def user_lifetime_value(trips: DataFrame, as_of=None) -> DataFrame:
+def user_lifetime_value(history: DataFrame, as_of=None) -> DataFrame:
     """Per-user lifetime figures and estimated value = 0.5 trips + 0.1 miles + 0.2 active days."""
-    per_user = _per_user(trips, as_of)
+    per_user = _totals(history, as_of)
     days_active = (C.days_between("first_trip_at", "last_trip_at") + 1).cast("bigint")
     return per_user.select(
-        "user_id", "trip_count", "total_distance", F.col("total_duration").alias("total_duration_min"),
+        "user_id", "trip_count", "total_distance", "total_duration_min",
         "first_trip_at", "last_trip_at", days_active.alias("days_active"),
     ).select(
         "*",
@@ -141,9 +142,10 @@ def user_lifetime_value(trips: DataFrame, as_of=None) -> DataFrame:
 CHURN_STEPS = [(7, 0.05), (14, 0.15), (30, 0.40), (60, 0.75)]
 
 
-def churn_probability(trips: DataFrame, as_of=None) -> DataFrame:
+def churn_probability(history: DataFrame, as_of=None) -> DataFrame:
     """Per owner: days inactive and the step-rule churn probability."""
-    last = trips.groupBy("user_id").agg(F.max("created_at").alias("_last"))
+    latest = "last_trip_at" if MONTHLY_MARKER in history.columns else "created_at"
+    last = history.groupBy("user_id").agg(F.max(latest).alias("_last"))
     days = C.elapsed_days("_last", as_of)
     prob = F.lit(0.95)
     for bound, p in reversed(CHURN_STEPS):
@@ -151,9 +153,9 @@ def churn_probability(trips: DataFrame, as_of=None) -> DataFrame:
     return last.select("user_id", days.alias("days_inactive"), prob.alias("churn_probability"))
 
 
-def user_engagement_score(trips: DataFrame, as_of=None) -> DataFrame:
+def user_engagement_score(history: DataFrame, as_of=None) -> DataFrame:
     """Per-owner 0-100 score from trip volume, frequency, recency and distance (rounded to 0.1)."""
-    per_user = _per_user(trips, as_of)
+    per_user = _totals(history, as_of)
     n, x = F.col("trip_count"), F.col("total_distance")
     d = (C.days_between("first_trip_at", "last_trip_at") + 1).cast("bigint")
     i = F.col("days_inactive")

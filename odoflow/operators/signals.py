@@ -7,12 +7,13 @@ aggregating, or to the newest rows of a feed only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odoflow.functions import columns as C
 from odoflow.plans.accounts import owner_contacts
 from odoflow.plans.events import enrich_events
+from odoflow.plans.numbering import numbered
 
 UPGRADE_INTENT, CONVERSION_EVENT = "upgrade_intent", "conversion_event"
 
@@ -204,6 +205,5 @@ def facet_options(events: DataFrame, ledger: DataFrame, profiles: DataFrame) ->
     ]))).unionByName(ledger.select(F.lit("expense_type").alias("facet"), F.col("expense_type").alias("value")))
     values = plain.unionByName(signal_tiers).unionByName(expense_tiers)
     distinct = values.where(F.col("value").isNotNull()).distinct()
-    # Ranks values within a facet; a facet's window holds its output rows only.
-    order = Window.partitionBy("facet").orderBy(F.col("value").asc())
-    return distinct.select("facet", "value", F.row_number().over(order).cast("int").alias("position"))
+    # Features are free text, so a facet can have any number of values.
+    return numbered(distinct, "facet", "value", within="facet").select("facet", "value", F.col("row_number").cast("int").alias("position"))

@@ -23,6 +23,10 @@ from odoflow.operators.activity import user_trip_stats
 from odoflow.session import as_micros
 
 
+# Profiles are ranked within so many groups first; only the best of each meet in one task.
+RANKING_GROUPS = 1024
+
+
 def _functions(as_of_micros: int) -> list[str]:
     now = f"timestamp_micros({as_of_micros}L)"
     return [
@@ -41,7 +45,9 @@ def _functions(as_of_micros: int) -> list[str]:
         RETURNS TABLE (user_id STRING, full_name STRING, trip_count BIGINT, total_distance DOUBLE,
                        last_trip_date TIMESTAMP, trips_per_week DOUBLE)
         RETURN SELECT user_id, full_name, trip_count, total_distance, last_trip_date, trips_per_week
-               FROM (SELECT s.*, row_number() OVER (ORDER BY trip_count DESC, user_id) AS rank, lim AS keep
+               FROM (SELECT b.*, row_number() OVER (ORDER BY trip_count DESC, user_id) AS rank
+                     FROM (SELECT s.*, lim AS keep, row_number() OVER (PARTITION BY pmod(xxhash64(user_id), {RANKING_GROUPS})
+                                                                       ORDER BY trip_count DESC, user_id) AS group_rank
                      FROM (SELECT p.id AS user_id, p.full_name, coalesce(t.trips, 0) AS trip_count,
                                   coalesce(t.distance, 0D) AS total_distance, t.last_trip AS last_trip_date,
                                   CASE WHEN t.trips IS NULL THEN 0D ELSE t.trips / greatest(1,
@@ -54,7 +60,8 @@ def _functions(as_of_micros: int) -> list[str]:
                                       FROM (SELECT DISTINCT id, user_id, created_at, actual_distance, mileage
                                             FROM trips)
                                       GROUP BY user_id) t
-                             ON p.id = t.user_id) s)
+                             ON p.id = t.user_id) s) b
+                     WHERE group_rank <= keep)
                WHERE rank <= keep""",
         """CREATE OR REPLACE TEMPORARY FUNCTION cohort_retention_monthly()
         RETURNS TABLE (cohort_month DATE, month_number INT, users_count BIGINT, retention_rate DOUBLE)

@@ -17,20 +17,20 @@ from odoflow.functions import columns as C
 
 # A column only normalized trips carry: frames that have it hold one row per id.
 NORMALIZED_MARKER = "status_norm"
+# The creation month, by which normalized trips are laid out in storage.
+STORED_MONTH = "trip_month"
 
 
-def distinct_trips(trips: DataFrame, *columns: str, since=None) -> DataFrame:
+def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """One row per trip id with ``id`` plus ``columns``.
 
-    ``since`` is an optional lookback predicate, applied before the shuffle so
-    it reaches the file scan. Normalized trips (written by the ingest job) are
-    already one row per id and skip the copy removal and its shuffle.
+    Normalized trips (written by the ingest job) are already one row per id and
+    skip the copy removal and its shuffle.
     """
-    df = trips if since is None else trips.where(since)
     keep = ["id"] + [c for c in dict.fromkeys(columns) if c != "id"]
     if NORMALIZED_MARKER in trips.columns:
-        return df.select(*keep)
-    return df.select(*keep).distinct()
+        return trips.select(*keep)
+    return trips.select(*keep).distinct()
 
 
 def lookback_filter(df: DataFrame, ts: str, as_of=None, days: float | None = None,
@@ -38,13 +38,23 @@ def lookback_filter(df: DataFrame, ts: str, as_of=None, days: float | None = Non
     """Rows of the last ``days`` (``ts >= as_of - days``, open upper end), or of the
     half-open range ``as_of - start_days <= ts < as_of - end_days``.
 
-    The predicates compare the stored column with literals, so they reach the scan.
+    The predicates compare the stored column with literals, so they reach the
+    scan. Normalized trips are stored by creation month: for them the months of
+    the window are chosen too, so Spark opens no folder outside of it.
     """
-    if days is not None:
-        return df.where(C.since(ts, as_of, days))
-    if start_days is None or end_days is None:
+    if days is None and (start_days is None or end_days is None):
         raise ValueError("give days, or start_days and end_days")
-    return df.where(C.between_days(ts, as_of, start_days, end_days))
+    first = C.days_before(as_of, days if days is not None else start_days)
+    window = F.col(ts) >= first
+    by_month = ts == "created_at" and STORED_MONTH in df.columns
+    if by_month:
+        window &= F.col(STORED_MONTH) >= C.month_start(first)
+    if days is None:
+        end = C.days_before(as_of, end_days)
+        window &= F.col(ts) < end
+        if by_month:
+            window &= F.col(STORED_MONTH) <= C.month_start(end)
+    return df.where(window)
 
 
 def trip_status_normalize(trips: DataFrame) -> DataFrame:
@@ -67,13 +77,46 @@ def normalized_trips(trips: DataFrame) -> DataFrame:
         C.trip_duration().alias("duration_min"),
         C.status_norm().alias("status_norm"),
         C.is_completed().alias("is_completed"),
-        C.month_start("created_at").alias("trip_month"),
+        C.month_start("created_at").alias(STORED_MONTH),
     )
 
 
 ROLLUP_INPUT = ("user_id", "created_at", "actual_distance", "mileage", "start_time", "end_time", "status")
 
 
+TOTALS_INPUT = ("user_id", "created_at", "actual_distance", "mileage", "start_time", "end_time")
+# A column only per-month user totals carry.
+MONTHLY_MARKER = "month_trips"
+
+
+def user_months(trips: DataFrame) -> DataFrame:
+    """Per owner and creation month: trips, miles, minutes, first and last trip. Months of a user add up to ``user_totals``."""
+    t = distinct_trips(trips, *TOTALS_INPUT)
+    return t.groupBy("user_id", C.month_start("created_at").alias(STORED_MONTH)).agg(
+        F.count(F.lit(1)).alias(MONTHLY_MARKER),
+        F.sum(C.trip_distance()).alias("distance"),
+        F.coalesce(F.sum(C.trip_duration()), F.lit(0.0)).alias("duration_min"),
+        F.min("created_at").alias("first_trip_at"),
+        F.max("created_at").alias("last_trip_at"),
+    )
+
+
+def user_totals(history: DataFrame) -> DataFrame:
+    """Per owner: all-time trips, miles, minutes, first and last trip, from trips or from stored ``user_months``."""
+    if MONTHLY_MARKER in history.columns:
+        months, count, distance, duration = history, F.sum(MONTHLY_MARKER), F.col("distance"), F.col("duration_min")
+        first, last = "first_trip_at", "last_trip_at"
+    else:
+        months, count, distance, duration = (distinct_trips(history, *TOTALS_INPUT), F.count(F.lit(1)), C.trip_distance(),
+                                             C.trip_duration())
+        first = last = "created_at"
+    return months.groupBy("user_id").agg(
+        count.alias("trip_count"), F.sum(distance).alias("total_distance"),
+        F.coalesce(F.sum(duration), F.lit(0.0)).alias("total_duration_min"),
+        F.min(first).alias("first_trip_at"), F.max(last).alias("last_trip_at"),
+    )
+
+
 def user_rollup(trips: DataFrame) -> DataFrame:
     """Per trip owner: counts, totals and first, last and first completed trip times.
 

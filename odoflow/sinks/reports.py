@@ -1,12 +1,12 @@
 """Report files: CSV exports, bundles, a JSON document and metric tables.
 
-Writers keep Spark's parallel part files (no funnelling through one task);
-manifests are read back from the written files.
+Writers keep Spark's parallel part files (no funnelling through one task) and
+count their rows while they write, so manifests need no second look at the files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +54,15 @@ def report_format(df: DataFrame, spec: dict[str, str], headers: dict[str, str] |
     ])
 
 
-def csv_export(df: DataFrame, path: str) -> str:
-    """UTF-8 CSV with a header, quotes escaped by doubling, text kept as is (no trimming).
+def counted_write(df: DataFrame, write) -> int:
+    """Run ``write(df)`` and return the number of rows that it wrote, observed on the way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]
+
+
+def csv_export(df: DataFrame, path: str) -> int:
+    """UTF-8 CSV with a header, quotes escaped by doubling, text kept as is (no trimming); returns the number of rows.
 
     Timestamps are written as UTC ISO text. Nested columns, which CSV cannot
     hold, are written as JSON text.
@@ -65,57 +72,32 @@ def csv_export(df: DataFrame, path: str) -> str:
         if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)) else F.col(f.name)
         for f in df.schema.fields
     ])
-    (flat.write.mode("overwrite")
-     .option("header", True).option("encoding", "UTF-8").option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .csv(path))
-    return path
-
-
-def write_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def _manifest(spark: SparkSession, counted: list[DataFrame]) -> DataFrame:
-    if not counted:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    out = counted[0]
-    for df in counted[1:]:
-        out = out.unionByName(df)
-    return out
-
-
-def csv_manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
-    """``name, path, rows`` of written CSV reports (rows counted from the files)."""
-    return _manifest(spark, [
-        spark.read.option("header", True).option("multiLine", True).csv(path)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("name"), F.lit(path).alias("path"), "rows")
-        for name, path in written.items()
-    ])
+    return counted_write(flat, lambda rows: (
+        rows.write.mode("overwrite")
+        .option("header", True).option("encoding", "UTF-8").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .csv(path)))
 
 
-def parquet_manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
-    """``name, path, rows`` of written Parquet tables."""
-    return _manifest(spark, [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("name"), F.lit(path).alias("path"), "rows")
-        for name, path in written.items()
-    ])
+def write_parquet(df: DataFrame, path: str) -> int:
+    return counted_write(df, lambda rows: rows.write.mode("overwrite").parquet(path))
+
+
+def manifest(spark: SparkSession, root: str, written: dict[str, int]) -> DataFrame:
+    """``name, path, rows`` of the files written under ``root``."""
+    return spark.createDataFrame([(name, f"{root}/{name}", rows) for name, rows in written.items()], MANIFEST_SCHEMA)
 
 
 def write_bundle(spark: SparkSession, frames: dict[str, DataFrame], root: str, as_of=None) -> DataFrame:
     """Write each frame as CSV under ``root`` plus a one-row JSON manifest with the generation time."""
-    written = {name: csv_export(df, f"{root}/{name}") for name, df in frames.items()}
-    counts = csv_manifest(spark, written)
-    manifest = counts.agg(
+    counts = manifest(spark, root, {name: csv_export(df, f"{root}/{name}") for name, df in frames.items()})
+    summary = counts.agg(
         F.current_timestamp().alias("generated_at"),
         C.ts_lit(as_of).alias("as_of"),
         F.collect_list(F.struct("name", "path", "rows")).alias("files"),
     )
-    manifest.write.mode("overwrite").json(f"{root}/manifest")
+    summary.write.mode("overwrite").json(f"{root}/manifest")
     return counts
 
 

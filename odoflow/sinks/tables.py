@@ -6,6 +6,9 @@ Parquet files are immutable, so every change produces a new snapshot folder
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,16 +51,13 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(latest.alias("_v")).select("id", *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
-def merge_batch(snapshot: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """The snapshot with a batch of inserts and updates applied by id.
 
     Applying the same batch twice gives the same snapshot: the merge keeps the
     latest version per id, and a repeated row ties with itself.
     """
-    rows = batch.select(*schemas.TRIP_COLUMNS)
-    if snapshot is not None:
-        rows = snapshot.select(*schemas.TRIP_COLUMNS).unionByName(rows)
-    return latest_versions(rows)
+    return latest_versions(snapshot.select(*schemas.TRIP_COLUMNS).unionByName(batch.select(*schemas.TRIP_COLUMNS)))
 
 
 def table_update(df: DataFrame, assignments: dict[str, Column], predicate: Column) -> DataFrame:
@@ -120,18 +120,36 @@ def table_create(spark: SparkSession, name: str, schema, location: str, partitio
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{parts} LOCATION '{location}'")
 
 
-TRIPS_TABLE_SCHEMA = T.StructType(schemas.TRIPS.fields + [T.StructField("created_month", T.DateType(), True)])
+TRIPS_TABLE_SCHEMA = T.StructType(schemas.TRIPS.fields + [T.StructField("load_id", T.StringType(), True),
+                                                          T.StructField("created_month", T.DateType(), True)])
 
 
 def create_trips_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the trips table at ``location``, laid out by creation month, unless it exists."""
-    table_create(spark, name, TRIPS_TABLE_SCHEMA, location, ["created_month"])
+    """Create the trips table at ``location``, laid out by load and creation month, unless it exists."""
+    table_create(spark, name, TRIPS_TABLE_SCHEMA, location, ["load_id", "created_month"])
+
+
+def committed_loads(spark: SparkSession, name: str) -> set[str]:
+    """The loads that the table holds, read from its list of partitions."""
+    return {unquote(row[0].split("/")[0].removeprefix("load_id=")) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
 
 
-def append_trips(spark: SparkSession, name: str, trips: DataFrame, as_of) -> None:
-    """Append rows to the trips table, filling default ids and times."""
-    rows = fill_defaults(trips, as_of).select("*", C.month_start("created_at").alias("created_month"))
-    rows.hint("rebalance", "created_month").write.insertInto(name)
+def append_trips(spark: SparkSession, name: str, trips: DataFrame, as_of, load_id: str | None = None) -> bool:
+    """Append rows to the trips table, filling default ids and times; tells whether it did.
+
+    The partitions of a load enter the table's list when all its rows are
+    written. A load that is in the list adds nothing when it is repeated, and
+    one that broke off is written anew. Without a ``load_id`` every call is a
+    load of its own.
+    """
+    load_id = load_id or uuid.uuid4().hex
+    if load_id in committed_loads(spark, name):
+        return False
+    rows = fill_defaults(trips, as_of).select("*", C.month_start("created_at").alias("created_month")).hint("rebalance", "created_month")
+    quoted = load_id.replace("\\", "\\\\").replace("'", "\\'")
+    # Overwrites what a broken run of this load may have left, and no other load.
+    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (load_id = '{quoted}', created_month) SELECT * FROM {{rows}}", rows=rows)
+    return True
 
 
 def range_filters(column: str, cuts: list[Column]) -> list[Column]:

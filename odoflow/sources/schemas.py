@@ -72,6 +72,10 @@ QUERY_LOG = _schema(("function", S), ("execution_time", D), ("timestamp", TS), (
 # Legacy users table of the first schema version.
 LEGACY_USERS = _schema(("id", S), ("email", S), ("name", S), ("created_at", TS), ("updated_at", TS))
 
+# Stored totals of each user's trips per creation month.
+USER_MONTHS = _schema(("user_id", S), ("trip_month", T.DateType()), ("month_trips", L), ("distance", D),
+                      ("duration_min", D), ("first_trip_at", TS), ("last_trip_at", TS))
+
 # Tables read with a declared schema. trip_expenses has an open schema: its
 # columns vary between exports and are resolved by alias after reading.
 DECLARED = {

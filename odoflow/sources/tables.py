@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from odoflow.functions.columns import coerce_numeric
 from odoflow.session import prepare_session
 from odoflow.sources import schemas
 
@@ -24,7 +25,7 @@ class TableSource:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, fmt: str = "parquet",
-                 overrides: dict[str, str] | None = None):
+                 overrides: dict[str, str | DataFrame] | None = None):
         self.spark = prepare_session(spark)
         self.base_dir = base_dir.rstrip("/")
         self.fmt = fmt
@@ -36,18 +37,23 @@ class TableSource:
     def read(self, name: str) -> DataFrame:
         """Read a table; declared tables get their schema, others keep the stored one.
 
+        NaN counts as a missing number and becomes null here, so totals and
+        fallbacks further on need not think of it.
         A table given in ``overrides`` is a table this package wrote (for
-        example the normalized trips) and is read with its stored schema.
+        example the normalized trips): a path, read with its stored schema, or a
+        DataFrame.
         """
         if name in self.overrides:
-            return self.spark.read.parquet(self.overrides[name])
+            given = self.overrides[name]
+            return given if isinstance(given, DataFrame) else self.spark.read.parquet(given)
         reader = self.spark.read.format(self.fmt)
         declared = schemas.DECLARED.get(name)
         if declared is not None:
             reader = reader.schema(declared)
         elif self.fmt == "csv":
             reader = reader.option("header", True).option("inferSchema", True)
-        return reader.load(self.path(name))
+        table = reader.load(self.path(name))
+        return table.select(*[coerce_numeric(f"`{c}`").alias(c) if kind == "double" else f"`{c}`" for c, kind in table.dtypes])
 
     def read_optional(self, name: str) -> DataFrame | None:
         """Read a table, or return None when it does not exist."""
@@ -75,6 +81,11 @@ class TableSource:
     def trips(self) -> DataFrame:
         return self.read("trips")
 
+    @property
+    def user_history(self) -> DataFrame:
+        """What all-time figures of users are counted from: stored ``user_months`` if given, else the trips."""
+        return self.read("user_months") if "user_months" in self.overrides else self.trips
+
     @cached_property
     def gas_expenses(self) -> DataFrame:
         return self.read("gas_expenses")

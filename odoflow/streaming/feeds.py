@@ -7,19 +7,17 @@ de-duplication state is bounded and rows later than the watermark may be
 dropped. Progress and state live in the checkpoint, so a stopped query
 resumes without loss or duplicates.
 
-Aggregated views run in complete mode and replace their sink table on every
-micro-batch (idempotent per batch). Row feeds are de-duplicated in the
-stream and joined to their static lookups inside ``foreachBatch``, where each
-micro-batch is a batch DataFrame, so AQE picks broadcast or shuffle joins and
-splits a hot owner's partitions; each batch is written to its own
-folder with overwrite, so a replayed batch lands once.
+All sinks are tables laid out by day. Aggregated views run in update mode: a
+micro-batch brings the new counts of the buckets it changed, and only their
+days are rewritten. Row feeds are de-duplicated in the stream and joined to
+their static lookups inside ``foreachBatch``, where each micro-batch is a batch
+DataFrame, so AQE picks broadcast or shuffle joins and splits a hot owner's
+partitions; rows are added to the days they belong to, after a look at the ids
+already stored there. Each batch becomes visible in one step and counts once.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from odoflow.operators.leaderboards import feed_rows
 from odoflow.operators.signals import timeline_bucket
 from odoflow.plans.events import EVENT_COLUMNS, enrich_events, event_family, event_kind, parse_events, parse_metadata
-from odoflow.sinks.tables import write_table
+from odoflow.sinks.parted import PartedTable, replace_rows
 from odoflow.sources import schemas
 
 
@@ -96,39 +94,25 @@ def upgrade_events(log_stream: DataFrame, profiles: DataFrame, raw_auth: DataFra
     return enriched_events(distinct_log_stream(log_stream, watermark), profiles, raw_auth)
 
 
-def replace_table_each_batch(path: str):
-    """foreachBatch writer that replaces the sink table with the batch (complete mode)."""
+def start_counts(view: DataFrame, sink: PartedTable, keys: list[str], checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Keep the counts of ``view`` in ``sink``: changed rows take the place of those with the same ``keys``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+        sink.merge(batch, replace_rows(*keys), (checkpoint, batch_id))
 
-
-def start_complete(view: DataFrame, sink_path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     return (
-        view.writeStream.outputMode("complete")
-        .foreachBatch(replace_table_each_batch(sink_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
+        view.writeStream.outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
 
 
-def start_batch_folders(rows: DataFrame, transform, sink_path: str, checkpoint: str, trigger: dict, key: str,
-                        partition_by: list[str] | None = None) -> StreamingQuery:
+def start_rows(rows: DataFrame, transform, sink: PartedTable, key: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Apply ``transform`` to each micro-batch of ``rows`` as a batch job and store each ``key`` once.
 
-    A batch lands in ``<sink>/run=<checkpoint's hash>/batch_id=<n>`` (overwrite),
-    so a replayed batch replaces its own output, and a stream that starts anew
-    with another checkpoint adds only rows the sink doesn't hold yet.
+    A stream that starts anew with another checkpoint adds only rows that the
+    sink doesn't hold yet; copies of a row must lie in one part of it.
     """
-    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        made = transform(batch)
-        stored = stored_rows(batch.sparkSession, sink_path, f"{key} string, run string")
-        made = made.join(stored.where(F.col("run") != run).select(key), key, "left_anti").select(*made.columns)
-        write_table(made, f"{sink_path}/run={run}/batch_id={batch_id}", partition_by)
+        sink.add_new(transform(batch), key, (checkpoint, batch_id))
 
     return (
         rows.writeStream.outputMode("append").foreachBatch(write)
@@ -136,14 +120,5 @@ def start_batch_folders(rows: DataFrame, transform, sink_path: str, checkpoint:
     )
 
 
-def stored_rows(spark: SparkSession, sink_path: str, schema) -> DataFrame:
-    """The sink's rows with the given columns; none when nothing has been written yet."""
-    nothing = spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(nothing.schema).parquet(sink_path).select(*nothing.columns)
-    except AnalysisException:
-        return nothing
-
-
 TRIP_SCHEMA = schemas.TRIPS
 LOG_SCHEMA = schemas.UPGRADE_INTENT_LOG

@@ -1,52 +1,38 @@
-"""Upserting a stream of trip changes into versioned snapshots.
+"""Upserting a stream of trip changes into one stored snapshot.
 
-Each micro-batch of arriving rows is merged by id into the latest snapshot
-and written as the next version folder, whatever checkpoint the stream has. A
-batch that is replayed after a failure, or read again under a new checkpoint,
+The snapshot lies in hash buckets of the trip id. Each micro-batch is merged by
+id into the buckets that its ids fall into, and published as the next version.
+A batch that is replayed after a failure, or read again under a new checkpoint,
 merges into the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from odoflow.sinks.parted import PartedTable, id_bucket
 from odoflow.sinks.tables import merge_batch
 from odoflow.sources import schemas
 
+# Choose as many as give a bucket some hundred megabytes; the number stays for the life of a snapshot.
+BUCKETS = 32
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The number of the newest version under ``root`` that holds rows, or None."""
-    try:
-        versioned = T.StructType(schemas.TRIPS.fields + [T.StructField("version", T.LongType(), True)])
-        versions = spark.read.schema(versioned).parquet(root)
-    except AnalysisException:
-        return None
-    return versions.agg(F.max("version")).first()[0]
 
+def trips_snapshot(spark: SparkSession, root: str, buckets: int = BUCKETS) -> PartedTable:
+    return PartedTable(spark, root, schemas.TRIPS, id_bucket("id", buckets))
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The rows of the newest version under ``root``, or None."""
-    newest = latest_version(spark, root)
-    return None if newest is None else spark.read.schema(schemas.TRIPS).parquet(f"{root}/version={newest}")
 
-
-def upsert_each_batch(root: str):
+def upsert_each_batch(root: str, buckets: int = BUCKETS):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = latest_version(spark, root)
-        merged = merge_batch(latest_snapshot(spark, root), batch)
-        merged.write.mode("overwrite").parquet(f"{root}/version={0 if newest is None else newest + 1}")
+        trips_snapshot(batch.sparkSession, root, buckets).merge(batch, merge_batch)
 
     return apply
 
 
-def start_upserts(changes: DataFrame, root: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def start_upserts(changes: DataFrame, root: str, checkpoint: str, trigger: dict, buckets: int = BUCKETS) -> StreamingQuery:
     return (
-        changes.writeStream.foreachBatch(upsert_each_batch(root))
+        changes.writeStream.foreachBatch(upsert_each_batch(root, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -129,3 +129,18 @@ def test_normalized_trips_skip_the_copy_removal(spark, sf001, scratch_dir):
     from tests.frames import compare, spark_rows
     assert not compare(spark_rows(ops.trip_statistics(TableSource(spark, sf001).trips))[1],
                        spark_rows(ops.trip_statistics(normalized))[1])
+
+
+def test_samples_of_times_do_not_depend_on_the_local_zone(spark, monkeypatch):
+    import time
+
+    from odoflow.operators.profiling import column_profile
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        # Three instants an hour apart, around the end of daylight-saving time there.
+        hours = spark.range(3).selectExpr("timestamp_seconds(1762059600 + 3600 * id) AS at")
+        assert column_profile({"t": hours}).first().samples == ["2025-11-02 05:00:00", "2025-11-02 06:00:00", "2025-11-02 07:00:00"]
+    finally:
+        monkeypatch.undo()
+        time.tzset()

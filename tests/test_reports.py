@@ -23,7 +23,9 @@ def test_csv_export_round_trip_keeps_odd_text(spark, scratch_dir):
     # Made-up rows with quotes, commas, line breaks and padding.
     rows = [("a", 'say "hi", then go', 1.5), ("b", "  padded  ", None), ("c", "two\nlines", -2.0), ("d", None, 0.0)]
     df = spark.createDataFrame(rows, "k string, text string, v double")
-    path = csv_export(df, f"{scratch_dir}/out")
+    path = f"{scratch_dir}/out"
+    assert csv_export(df, path) == len(rows) and csv_export(df.where("k = 'none'"), f"{scratch_dir}/empty") == 0
+    assert csv_export(df.limit(0), f"{scratch_dir}/nothing") == 0
     back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(df.schema).csv(path)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
@@ -53,6 +55,9 @@ def test_csv_reports_and_bundle_manifests(spark, sf0001, scratch_dir):
     manifest = {r.name: r.rows for r in reports.csv_report_exports(spark, sf0001, f"{scratch_dir}/csv").collect()}
     assert len(manifest) == 9
     assert manifest["trip_logs"] == trips.trip_logs(spark, sf0001).count()
+    shown = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{scratch_dir}/csv/trip_logs")
+    assert "Trip Id" in shown.columns and shown.where(~F.col("Distance").rlike(r"^-?[0-9]+\.[0-9] mi$")).isEmpty()
+    assert {r[0] for r in shown.select("Is Completed").distinct().collect()} <= {"Yes", "No", "-"}
     bundle = {r.name: r.rows for r in reports.export_bundle(spark, sf0001, f"{scratch_dir}/bundle").collect()}
     assert bundle["metrics"] == 1 and bundle["users_summary"] == TableSource(spark, sf0001).profiles.count()
 

@@ -45,13 +45,12 @@ def test_experiment_score(spark):
 
 def test_profiles_update_repairs_tiers_once(spark, sf001, scratch_dir):
     before = {r.id: r for r in open_source(spark, sf001).profiles.collect()}
-    builds.profiles_update(spark, sf001, out_dir=f"{scratch_dir}/first")
-    after = {r.id: r for r in spark.read.parquet(f"{scratch_dir}/first").collect()}
+    after = {r.id: r for r in builds.profiles_update(spark, sf001, out_dir=f"{scratch_dir}/first").collect()}
     assert after.keys() == before.keys()
     changed = [i for i in before if before[i] != after[i]]
     assert changed and all(after[i].subscription_tier == before[i].subscription_tier.strip().lower() for i in changed)
     assert all(r.subscription_tier is None or r.subscription_tier == r.subscription_tier.strip().lower() for r in after.values())
-    again = spark.read.parquet(f"{scratch_dir}/first")
+    again = builds.profiles_update(spark, sf001, F.lit(False), {}, out_dir=f"{scratch_dir}/first")
     assert again.where(F.col("subscription_tier") != F.lower(C.strip_ws("subscription_tier"))).isEmpty()
 
 

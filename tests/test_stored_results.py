@@ -73,7 +73,7 @@ def test_generated_users_are_written_with_their_trips(spark, sf0001, scratch_dir
 
 def test_per_owner_statements_add_up(spark, sf0001):
     by_purpose, classified = trips.trip_purpose_by_user(spark, sf0001), trips.purpose_classify(spark, sf0001)
-    assert by_purpose.agg(F.sum("trips")).first()[0] == classified.where("user_id is not null").count()
+    assert by_purpose.agg(F.sum("trips")).first()[0] == classified.count()
     monthly = expenses.expense_monthly_by_user(spark, sf0001)
     ledger = expenses.ledger_core(expenses.open_source(spark, sf0001), days=None)
-    assert monthly.agg(F.sum("records")).first()[0] == ledger.where("user_id <> ''").count()
+    assert monthly.agg(F.sum("records")).first()[0] == ledger.count()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from odoflow.jobs import builds
 from odoflow.sinks import tables as sink
+from odoflow.sinks.parted import PartedTable, id_bucket
 from odoflow.sources import schemas
 from odoflow.streaming import upserts
 from tests.frames import compare, spark_rows
@@ -37,9 +38,9 @@ def test_merge_keeps_latest_version_and_is_idempotent(spark, scratch_dir):
     apply = upserts.upsert_each_batch(root)
     apply(first, 0)
     apply(second, 1)
-    once = spark_rows(upserts.latest_snapshot(spark, root).select("id", "status"))[1]
+    once = spark_rows(upserts.trips_snapshot(spark, root).read().select("id", "status"))[1]
     apply(second, 1)
-    twice = spark_rows(upserts.latest_snapshot(spark, root).select("id", "status"))[1]
+    twice = spark_rows(upserts.trips_snapshot(spark, root).read().select("id", "status"))[1]
     assert sorted(once) == [("a", "completed"), ("b", "planned"), ("c", "active")]
     assert sorted(twice) == sorted(once)
 
@@ -75,6 +76,24 @@ def test_table_write_creates_once_and_fills_defaults(spark, scratch_dir):
     assert got.where(F.col("user_id") == "u1").select(F.min("created_at")).first()[0] == as_of.replace(tzinfo=None)
 
 
+def test_a_repeated_load_adds_nothing(spark, sf0001, scratch_dir):
+    for load_id, loads in (("2025/01: first", 1), ("2025/01: first", 1), ("second", 2)):
+        got = builds.trips_table_write(spark, sf0001, None, f"{scratch_dir}/loads", "trips_by_load", load_id)
+        assert got.count() == loads * spark.read.parquet(f"{sf0001}/trips.parquet").count()
+
+
+def test_an_update_rewrites_only_buckets_with_a_match(spark, sf0001, scratch_dir):
+    store = f"{scratch_dir}/profiles"
+    before = {r.id: r.full_name for r in builds.profiles_update(spark, sf0001, out_dir=store).collect()}
+    one = sorted(before)[0]
+    table = PartedTable(spark, store, schemas.PROFILES, id_bucket("id", builds.PROFILE_BUCKETS))
+    old = table.version().parts
+    builds.profiles_update(spark, sf0001, F.col("id") == one, {"full_name": F.lit("Made Up")}, out_dir=store)
+    new = table.version().parts
+    assert len([part for part in new if new[part] != old[part]]) == 1
+    assert {r.id: r.full_name for r in table.read().collect()} == before | {one: "Made Up"}
+
+
 def test_parallel_load_returns_every_row_for_any_partition_count(spark, sf0001):
     source = spark.read.schema(schemas.TRIPS).parquet(f"{sf0001}/trips.parquet")
     with_nulls = source.unionByName(trip_rows(spark, [{"id": "n1"}, {"id": "n2"}]))
