@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoflow.operators import fuel, logs, purpose
+from odoflow.operators import fuel, logs, purpose, routes
 from odoflow.sources import open_source
 
 
@@ -77,3 +77,8 @@ def trips_clean(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
 def trip_purpose_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and miles per owner and purpose category, for reimbursement statements."""
     return purpose.trip_purpose_by_user(purpose.purpose_classify(open_source(spark, source_dir).trips))
+
+
+def route_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driven against planned routes: lengths, and how far the driver strayed from the plan."""
+    return routes.route_accuracy(open_source(spark, source_dir).trips)
