@@ -99,7 +99,7 @@ def _length_class(n: Column) -> Column:
 def _template_table(spark) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("template")) for name, text in _templates()])
     return (spark.range(1).select(F.inline(rows)).withColumn("words", F.split(normalized(F.col("template")), " "))
-            .select("license", (F.size("words") - 1).alias("size"), _bigrams(F.col("words")).alias("bigrams")))
+            .select("license", _bigrams(F.col("words")).alias("bigrams")).withColumn("size", F.size("bigrams")))
 
 
 def _without_signs(text: Column) -> Column:
@@ -131,15 +131,16 @@ def scan_licenses(docs: DataFrame, percent: int = 80) -> DataFrame:
     # A template is compared with texts of these classes of length only.
     classes = (templates.withColumn("class", F.explode(F.sequence(_length_class(F.col("least")), _length_class(F.col("most")))))
                .groupBy("class").agg(F.collect_list(F.struct("license", "bigrams", "least", "most")).alias("templates")))
-    # The words are split before the parts become rows, so that no filter on their number splits them again.
-    parts = F.transform(_parts(F.col("text"), F.col("bare")), lambda part: F.struct(
+    # Bigrams are formed before the parts become rows, so that no filter on their number forms them again.
+    words = F.transform(_parts(F.col("text"), F.col("bare")), lambda part: F.struct(
         part.alias("notice"), F.split(normalized(part), " ").alias("words")))
+    parts = F.transform(words, lambda part: F.struct(part["notice"].alias("notice"), _bigrams(part["words"]).alias("own")))
     rows = (docs.select("doc_id", "text", _without_signs(F.col("text")).alias("bare"))
             .select("doc_id", F.posexplode(parts).alias("at", "part")).select("doc_id", "at", "part.*"))
-    matches = (rows.withColumn("n", F.size("words") - 1).where("n > 0").withColumn("class", _length_class(F.col("n")))
+    matches = (rows.withColumn("n", F.size("own")).where("n > 0").withColumn("class", _length_class(F.col("n")))
                .join(F.broadcast(classes), "class")
                .withColumn("near", F.filter("templates", lambda t: F.col("n").between(t["least"], t["most"]))).where(F.size("near") > 0)
-               .withColumn("own", _bigrams(F.col("words"))).select("doc_id", "at", "notice", "n", "own", F.explode("near").alias("template"))
+               .select("doc_id", "at", "notice", "n", "own", F.explode("near").alias("template"))
                .withColumn("dice", 2 * F.size(F.array_intersect("own", "template.bigrams")) / (F.size("own") + F.size("template.bigrams")))
                .where(F.col("dice") * 100 >= percent))
     closest = (matches.groupBy("doc_id", "notice").agg(F.min(F.struct(-F.col("dice"), "template.license", "at")).alias("best"))
