@@ -45,19 +45,17 @@ def metric_alerts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame
     return ops.metric_alerts(src.profiles, src.trips, as_of)
 
 
-def churn_forecast(spark: SparkSession, source_dir: str, as_of="2025-12-02T00:00:00Z", model_dir: str | None = None) -> DataFrame:
+def churn_forecast(spark: SparkSession, source_dir: str, as_of="2025-12-02T00:00:00Z", model_dir: str | None = None,
+                   train: bool = True) -> DataFrame:
     """The chance of each active user to log no trip in the 30 days from ``as_of``, learned from earlier trips.
 
-    The trained model is stored in ``model_dir``, a new folder; ``score_churn``
-    applies it later without training.
+    The trained model is stored in ``model_dir``, a new folder. Without ``train``,
+    the model stored there is applied.
     """
     trips = open_source(spark, source_dir).trips
+    if not train:
+        return forecast.churn_scores(trips, PipelineModel.load(model_dir), as_of)
     model = forecast.train_churn_model(trips, as_of)
     if model is not None:
         model.write().save(model_dir or fresh_path(output_root(spark), "churn_model"))
     return forecast.churn_scores(trips, model, as_of)
-
-
-def score_churn(spark: SparkSession, source_dir: str, model_dir: str, as_of=None) -> DataFrame:
-    """``churn_forecast`` with a stored model."""
-    return forecast.churn_scores(open_source(spark, source_dir).trips, PipelineModel.load(model_dir), as_of)

@@ -27,7 +27,7 @@ def test_forecast_agrees_with_the_month_after(spark, scratch_dir):
     assert BinaryClassificationEvaluator(rawPredictionCol="churn_probability").evaluate(judged) > 0.8
     mean, share = judged.agg(F.avg("churn_probability"), F.avg("label")).first()
     assert abs(mean - share) < 0.1
-    again = {r.user_id: r.churn_probability for r in scoring.score_churn(spark, folder, f"{scratch_dir}/model", AS_OF).collect()}
+    again = {r.user_id: r.churn_probability for r in scoring.churn_forecast(spark, folder, AS_OF, f"{scratch_dir}/model", train=False).collect()}
     assert again == pytest.approx({r.user_id: r.churn_probability for r in scores.collect()})
 
 
