@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from odoflow.llm.hashing import mix
-from odoflow.llm.staging import staged
+from odoflow.llm.staging import staged, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -133,6 +133,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Rows equal in ``doc_id`` and text each get their mean number of copies.
     """
     plan = plan_mix(docs, **options).groupBy("doc_id", "text_key").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-    plan = plan.where("copies > 0").select(F.struct("*").alias("_plan"))
-    key = docs["doc_id"].eqNullSafe(F.col("_plan.doc_id")) & (F.xxhash64(docs["text"]) == F.col("_plan.text_key"))
-    return docs.join(plan, key).withColumn("_plan", F.explode(F.array_repeat(F.lit(0), F.col("_plan.copies")))).drop("_plan")
+    name = unused_name(docs, "plan")
+    plan = plan.where("copies > 0").select(F.struct("*").alias(name))
+    key = docs["doc_id"].eqNullSafe(F.col(f"{name}.doc_id")) & (F.xxhash64(docs["text"]) == F.col(f"{name}.text_key"))
+    return docs.join(plan, key).withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(f"{name}.copies")))).drop(name)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from odoflow.llm.staging import staged
+from odoflow.llm.staging import staged, unused_name
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -163,6 +163,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass ``judge_quality``."""
-    rejected = judge_quality(docs).where("not kept").select(F.struct("doc_id", "text_key").alias("_rejected"))
-    same = docs["doc_id"].eqNullSafe(F.col("_rejected.doc_id")) & (F.xxhash64(docs["text"]) == F.col("_rejected.text_key"))
+    name = unused_name(docs, "rejected")
+    rejected = judge_quality(docs).where("not kept").select(F.struct("doc_id", "text_key").alias(name))
+    same = docs["doc_id"].eqNullSafe(F.col(f"{name}.doc_id")) & (F.xxhash64(docs["text"]) == F.col(f"{name}.text_key"))
     return docs.join(rejected, same, "left_anti")

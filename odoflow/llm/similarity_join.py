@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from odoflow.llm.components import connected_components
 from odoflow.llm.hashing import mix, text_slices, window_hashes, word_hashes
-from odoflow.llm.staging import staged
+from odoflow.llm.staging import staged, unused_name
 
 # Shingles in this many sets of one batch are common, and the most frequent of
 # them are kept: a segment made of common shingles says little about a text.
@@ -282,6 +282,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
 def keep_one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of every group of near duplicates, the one with the smallest ``doc_id``."""
     kept = near_duplicate_groups(docs, **options).groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("kept"))
-    key = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_key": F.xxhash64("text")}
-    chosen = kept.select(F.coalesce("kept.doc_id", F.lit(-1)).alias("_id"), F.col("kept.text_key").alias("_key"))
-    return docs.withColumns(key).join(chosen, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).drop("_id", "_key")
+    names = [unused_name(docs, "id_or_none"), unused_name(docs, "text_key")]
+    key = dict(zip(names, [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.xxhash64("text")]))
+    chosen = kept.select(F.coalesce("kept.doc_id", F.lit(-1)).alias(names[0]), F.col("kept.text_key").alias(names[1]))
+    return docs.withColumns(key).join(chosen, names, "left_semi").dropDuplicates(names).drop(*names)

@@ -17,3 +17,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(checkpoint_root(spark), name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, led by as many underscores as it takes to differ from all columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
