@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odoflow.operators import expenses as ops
+from odoflow.operators import audits, expenses as ops
 from odoflow.plans.ledger import expense_ledger, expense_ledger_core
 from odoflow.sources import TableSource, open_source
 
@@ -57,3 +57,8 @@ def expense_records(spark: SparkSession, source_dir: str, as_of=None, days: floa
 def expense_monthly_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend per owner, month and expense type over all time, for monthly expense reports."""
     return ops.expense_monthly_by_user(ledger_core(open_source(spark, source_dir), days=None))
+
+
+def expense_audit(spark: SparkSession, source_dir: str, factor: float = 10) -> DataFrame:
+    """Expenses to check before paying: amounts far above the usual, and purchases that seem entered twice."""
+    return audits.expense_audit(ledger_core(open_source(spark, source_dir), days=None), factor)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from odoflow.operators import forecast
+from odoflow.operators import budget, forecast
 from odoflow.operators import scoring as ops
 from odoflow.session import fresh_path, output_root
 from odoflow.sources import open_source
@@ -59,3 +59,15 @@ def churn_forecast(spark: SparkSession, source_dir: str, as_of="2025-12-02T00:00
     if model is not None:
         model.write().save(model_dir or fresh_path(output_root(spark), "churn_model"))
     return forecast.churn_scores(trips, model, as_of)
+
+
+def reimbursement_forecast(spark: SparkSession, source_dir: str, as_of="2025-12-02T00:00:00Z", model_dir: str | None = None) -> DataFrame:
+    """What each active user will be reimbursed in the 30 days from ``as_of``, learned from earlier trips, for budgeting.
+
+    The trained model is stored in ``model_dir``, a new folder.
+    """
+    trips = open_source(spark, source_dir).trips
+    model = budget.train_reimbursement_model(trips, as_of)
+    if model is not None:
+        model.write().save(model_dir or fresh_path(output_root(spark), "reimbursement_model"))
+    return budget.expected_reimbursements(trips, model, as_of)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from odoflow.jobs.expenses import ledger_core
-from odoflow.operators import signals as ops
+from odoflow.operators import attribution, signals as ops
 from odoflow.plans.events import upgrade_events, upgrade_events_core
+from odoflow.plans.staging import staged
+from odoflow.session import fresh_path, output_root
 from odoflow.sources import TableSource, open_source
 
 
@@ -58,3 +60,14 @@ def experiment_results(spark: SparkSession, source_dir: str) -> DataFrame:
 def facet_options(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     src = open_source(spark, source_dir)
     return ops.facet_options(events_core(src, as_of, 30), ledger_core(src, as_of, 90), src.profiles)
+
+
+def purchase_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each premium purchase with the upgrade prompt that preceded it.
+
+    The purchases that each feature is credited with are written to a new
+    ``purchases_by_feature`` folder under the output folder.
+    """
+    purchases = staged(attribution.purchase_attribution(events_core(open_source(spark, source_dir), days=None)), "purchases")
+    attribution.purchases_by_feature(purchases).write.parquet(fresh_path(output_root(spark), "purchases_by_feature"))
+    return purchases

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoflow.operators import fuel, logs, purpose, routes
+from odoflow.operators import audits, fuel, logs, purpose, routes
 from odoflow.sources import open_source
 
 
@@ -82,3 +82,8 @@ def trip_purpose_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
 def route_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Driven against planned routes: lengths, and how far the driver strayed from the plan."""
     return routes.route_accuracy(open_source(spark, source_dir).trips)
+
+
+def overlapping_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that one user logged for the same time, to audit reimbursement claims."""
+    return audits.overlapping_trips(open_source(spark, source_dir).trips)
