@@ -10,6 +10,8 @@ rejected. All of it is DataFrame expressions and aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from odoflow.llm.staging import staged, unused_name
@@ -23,7 +25,8 @@ LEAST_SPREAD = (0.5, 0.1, 0.2, 0.35, 0.25)
 CORE = 0.75
 # The core's covariance times this estimates that of all vectors (normal data, five features).
 CORE_SCALE = 1.4
-STEPS = 2
+# A fall of the determinant's logarithm by less than this ends the search for a more concentrated core.
+LEAST_FALL = 0.01
 # Squared distance beyond which a document is rejected: the 0.999 quantile of chi-square for five features.
 FARTHEST = 20.515
 # So many rows of a group's own weigh as much as what is usual in its language, or for a language, in the corpus.
@@ -93,29 +96,51 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _starts(rows: DataFrame) -> DataFrame:
-    """First estimates of every group: medians with the spread between quartiles."""
+    """Two first estimates of every group: medians with the spread between quartiles, and plain means and covariances."""
     found = rows.groupBy("group").agg(
-        *[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, x in enumerate(FEATURES)])
+        *[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, x in enumerate(FEATURES)],
+        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(FEATURES)],
+        *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in PAIRS])
     quartile = lambda i, at: F.element_at(f"q{i}", at)
     # Normal data has 1.35 standard deviations between its quartiles.
     by_median = [F.lit("median").alias("start"), *[quartile(i, 2).alias(f"m{i}") for i in range(len(FEATURES))],
                  *[(((quartile(i, 3) - quartile(i, 1)) / 1.35) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in PAIRS]]
-    return found.select("group", F.inline(F.array(F.struct(*by_median)))).withColumn("rows", F.lit(0).cast("long"))
+    by_mean = [F.lit("mean").alias("start"), *[F.col(x) for x in MOMENTS]]
+    return found.select("group", F.inline(F.array(F.struct(*by_median), F.struct(*by_mean))))
+
+
+def _concentrated_once(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The estimates that the ``CORE`` of each group's rows nearest to the given ones make, for every start."""
+    # Both joins meet a small stored table, so the rows themselves are not shuffled.
+    limits = _with_distance(rows, estimates).where("start is not null").groupBy("group", "start").agg(
+        F.percentile_approx("distance", CORE, 1000).alias("limit"))
+    limited = staged(estimates.join(limits, ["group", "start"]), "text-limits")
+    return _with_factor(_with_distance(rows, limited).where("distance <= limit").groupBy("group", "start").agg(
+        F.count("*").alias("rows"), *[F.avg(x).alias(f"m{i}") for i, x in enumerate(FEATURES)],
+        *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in PAIRS]))
 
 
 def _concentrated(vectors: DataFrame) -> DataFrame:
-    """``rows`` and ``MOMENTS`` of the most concentrated ``CORE`` of every group, at all three levels."""
+    """``rows`` and ``MOMENTS`` of the most concentrated ``CORE`` of every group, at all three levels.
+
+    From each start, rows are chosen anew until the determinant of their
+    covariance falls no more; the start that ends with the smaller one counts.
+    """
     rows = vectors.select(F.explode(F.array(*[_group(level) for level in range(3)])).alias("group"), *FEATURES)
-    estimates = staged(_with_factor(_starts(rows)), "text-estimates")
-    for _ in range(STEPS):
-        # Both joins meet a small stored table, so the rows themselves are not shuffled.
-        limits = _with_distance(rows, estimates).groupBy("group", "start").agg(
-            F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        limited = staged(estimates.join(limits, ["group", "start"]), "text-limits")
-        estimates = staged(_with_factor(_with_distance(rows, limited).where("distance <= limit").groupBy("group", "start").agg(
-            F.count("*").alias("rows"), *[F.avg(x).alias(f"m{i}") for i, x in enumerate(FEATURES)],
-            *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in PAIRS])), "text-estimates")
-    return estimates.select("group", "rows", *MOMENTS)
+    moving = staged(_concentrated_once(rows, staged(_with_factor(_starts(rows)), "text-estimates")), "text-estimates")
+    ended = []
+    while not moving.isEmpty():
+        before = moving.select("group", "start", F.struct(*moving.columns).alias("before"))
+        after = _concentrated_once(rows, moving)
+        after = after.select("group", "start", F.struct(*moving.columns).alias("after"))
+        falls = F.coalesce(F.col("after.spread") < F.col("before.spread") - LEAST_FALL, F.lit(False))
+        compared = staged(before.join(after, ["group", "start"], "left").withColumn("falls", falls), "text-estimates")
+        ended.append(compared.where("not falls").select("before.*"))
+        moving = compared.where("falls").select("after.*")
+    if not ended:
+        return moving.select("group", "rows", *MOMENTS)
+    best = reduce(DataFrame.unionByName, ended).groupBy("group").agg(F.min_by(F.struct("rows", *MOMENTS), F.struct("spread", "start")).alias("best"))
+    return best.select("group", "best.*")
 
 
 def _blended(groups: DataFrame, estimates: DataFrame) -> DataFrame:
