@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from odoflow.llm.components import connected_components
+from odoflow.plans.components import connected_components
 from odoflow.llm.hashing import mix, text_slices, window_hashes, word_hashes
 from odoflow.llm.staging import staged, unused_name
 
@@ -35,6 +35,8 @@ COMMON_IN_BATCH = 4
 MOST_COMMON = 500_000
 # DivideSkip's weight of a merged entry against a probe.
 SKIP_WEIGHT = 0.01
+# With many candidates, merging the long lists too takes less time than this much for each probe.
+PROBE_WEIGHT = 20
 
 
 def shingle_sets(texts: pa.Array, size: int):
@@ -165,6 +167,12 @@ def linked_pairs(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> lis
     group = np.arange(n)
     ends = np.cumsum(sizes)
     links = []
+
+    def listed(chosen: np.ndarray) -> np.ndarray:
+        """The sets in the chosen lists, one after the other."""
+        spans = lengths[chosen]
+        return posts[np.repeat(starts[chosen] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())]
+
     for query in range(n):
         lists = number[ends[query] - sizes[query]:ends[query]]
         lists = lists[lengths[lists] > 1]
@@ -174,19 +182,19 @@ def linked_pairs(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> lis
         lists = lists[np.argsort(-lengths[lists], kind="stable")]
         n_long = min(least - 1, int(least / (SKIP_WEIGHT * np.log2(lengths[lists[0]]) + 1)))
         long, short = lists[:n_long], lists[n_long:]
-        spans = lengths[short]
-        merged = posts[np.repeat(starts[short] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())]
-        counts = np.bincount(merged, minlength=n)
+        counts = np.bincount(listed(short), minlength=n)
         wanted = counts >= max(1, least - n_long)
         wanted &= (sides == 0) if across else (np.arange(n) < query)
         wanted &= (group != group[query]) & (sizes * 100 >= sizes[query] * percent) & (sizes * percent <= 100 * sizes[query])
-        for other in np.flatnonzero(wanted):
-            if group[other] == group[query]:
-                continue
-            probes = long * n + other
-            at = np.searchsorted(entries, probes)
-            shared = counts[other] + np.count_nonzero(entries[np.minimum(at, len(entries) - 1)] == probes)
-            if 100 * shared >= percent * (sizes[query] + sizes[other] - shared):
+        others = np.flatnonzero(wanted)
+        if len(others) * len(long) * PROBE_WEIGHT < lengths[long].sum():
+            probes = long[:, None] * n + others
+            at = np.minimum(np.searchsorted(entries, probes), len(entries) - 1)
+            shared = counts[others] + np.count_nonzero(entries[at] == probes, axis=0)
+        else:
+            shared = (counts + np.bincount(listed(long), minlength=n))[others]
+        for other in others[100 * shared >= percent * (sizes[query] + sizes[others] - shared)]:
+            if group[other] != group[query]:
                 links.append((query, int(other)))
                 group[group == group[query]] = group[other]
     return links
