@@ -53,12 +53,14 @@ def churn_forecast(spark: SparkSession, source_dir: str, as_of="2025-12-02T00:00
     the model stored there is applied.
     """
     trips = open_source(spark, source_dir).trips
-    if not train:
-        return forecast.churn_scores(trips, PipelineModel.load(model_dir), as_of)
-    model = forecast.train_churn_model(trips, as_of)
-    if model is not None:
-        model.write().save(model_dir or fresh_path(output_root(spark), "churn_model"))
-    return forecast.churn_scores(trips, model, as_of)
+    if train:
+        model = forecast.train_churn_model(trips, as_of)
+        if model is None:
+            return forecast.churn_scores(trips, None, as_of)
+        model_dir = model_dir or fresh_path(output_root(spark), "churn_model")
+        model.write().save(model_dir)
+    # A freshly trained model keeps its training summary and thereby the session, which tasks can't always be sent.
+    return forecast.churn_scores(trips, PipelineModel.load(model_dir), as_of)
 
 
 def reimbursement_forecast(spark: SparkSession, source_dir: str, as_of="2025-12-02T00:00:00Z", model_dir: str | None = None) -> DataFrame:

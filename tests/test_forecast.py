@@ -7,6 +7,7 @@ import math
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from odoflow.jobs import scoring
@@ -39,6 +40,18 @@ def test_later_trips_do_not_influence_the_forecast(spark, sf001):
     assert with_future == pytest.approx(without, abs=1e-6) and with_future
 
 
+def test_forecast_works_after_rows_were_counted_in_the_session(spark, sf0001):
+    # Made-up trips: each user drives every third day and stops at some time, or never.
+    trips = spark.range(40).selectExpr("concat('u', id) AS user_id", "explode(sequence(1 + 7 * id, 400, 3)) AS ago").selectExpr(
+        "concat(user_id, '-', ago) AS id", "user_id", "timestamp '2025-12-02 00:00:00' - make_dt_interval(ago) AS created_at")
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    scores = scoring.churn_forecast(spark, TableSource(spark, sf0001, overrides={"trips": trips}), AS_OF).collect()
+    assert sorted(r.user_id for r in scores) == sorted(f"u{i}" for i in range(13))
+    assert all(0 <= r.churn_probability <= 1 for r in scores)
+
+
 def test_without_examples_nobody_is_judged(spark, sf0001):
     trips = TableSource(spark, sf0001).trips
     assert forecast.train_churn_model(trips.limit(0), AS_OF) is None
