@@ -37,6 +37,10 @@ MOST_COMMON = 200_000
 # What a document costs a task besides its shingles, in shingles.
 LOAD_OF_SET = 200
 SHARED_BY_SLICES = 128
+# So many of a set's candidates are compared one by one, the most promising first; if more remain, their overlaps are counted at once.
+COMPARED_SINGLY = 8
+# Comparing two sets takes about as long as counting so many entries of inverted lists.
+ENTRIES_PER_COMPARISON = 10_000
 # Texts are sent to the search only if their number out of so many belongs to a neighbourhood.
 FILTER_SLOTS = 1 << 20
 
@@ -128,6 +132,33 @@ def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(one) + len(other) - shared)
 
 
+class InvertedLists:
+    """For each hash in ``sets``, the sets that hold it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        hashes = np.concatenate(sets)
+        order = np.argsort(hashes, kind="stable")
+        hashes = hashes[order]
+        lists = np.cumsum(np.diff(hashes, prepend=hashes[0] ^ np.uint64(1)) != 0) - 1
+        self.posts = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])[order]
+        self.starts = np.searchsorted(lists, np.arange(lists[-1] + 2))
+        self.number = np.empty(len(order), dtype=np.int32)
+        self.number[order] = lists
+        self.ends = np.cumsum([0, *map(len, sets)])
+
+    def of(self, i: int) -> np.ndarray:
+        """The lists that set ``i`` stands in."""
+        return self.number[self.ends[i]:self.ends[i + 1]]
+
+    def entries(self, lists: np.ndarray) -> int:
+        return int((self.starts[lists + 1] - self.starts[lists]).sum())
+
+    def overlaps(self, lists: np.ndarray) -> np.ndarray:
+        """How many of ``lists`` each set stands in."""
+        found = [self.posts[start:end] for start, end in zip(self.starts[lists].tolist(), self.starts[lists + 1].tolist())]
+        return np.bincount(np.concatenate(found), minlength=len(self.ends) - 1)
+
+
 def linked_pairs(sets: list[np.ndarray], asks: np.ndarray, group: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar ``sets`` of which at least one ``asks`` and that are not in one ``group`` yet."""
     group, links = group.copy(), []
@@ -135,20 +166,21 @@ def linked_pairs(sets: list[np.ndarray], asks: np.ndarray, group: np.ndarray, pe
     sizes = np.array([len(s) for s in sets])
     # Six standard deviations of an estimate from so many hashes.
     least = max(0.0, percent / 100 - 6 * math.sqrt(percent * (100 - percent)) / 100 / math.sqrt(SKETCH))
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sketches])
-    hashes = np.concatenate(sketches)
-    order = np.argsort(hashes, kind="stable")
-    number = np.empty(len(hashes), dtype=np.int64)
-    number[order] = np.cumsum(np.diff(hashes[order], prepend=hashes[order[0]] ^ np.uint64(1)) != 0) - 1
-    posts, starts = owner[order], np.searchsorted(number[order], np.arange(number.max() + 2))
+    index, full = InvertedLists(sketches), None
+
+    def link(i: int, j: int) -> None:
+        links.append((i, j))
+        group[group == group[i]] = group[j]
 
     def compare(i: int, j: int) -> None:
         if group[i] != group[j] and estimated_similarity(sketches[i], sketches[j]) >= least and similar(sets[i], sets[j], percent):
-            links.append((i, j))
-            group[group == group[i]] = group[j]
+            link(i, j)
 
     # Near copies stand next to each other in most of their lists.
-    beside = np.flatnonzero((np.diff(number[order]) == 0) & (asks[posts[1:]] | asks[posts[:-1]]))
+    posts = index.posts.astype(np.int64)
+    same_list = np.ones(len(posts) - 1, dtype=bool)
+    same_list[index.starts[1:-1] - 1] = False
+    beside = np.flatnonzero(same_list & (asks[posts[1:]] | asks[posts[:-1]]))
     pairs, times = np.unique(posts[beside] * len(sets) + posts[beside + 1], return_counts=True)
     for pair in pairs[times * 4 >= SKETCH]:
         compare(*divmod(int(pair), len(sets)))
@@ -157,21 +189,33 @@ def linked_pairs(sets: list[np.ndarray], asks: np.ndarray, group: np.ndarray, pe
     if asks.all():
         asks = group != np.bincount(group).argmax()
     of_post = group[posts]
-    mixed = np.minimum.reduceat(of_post, starts[:-1]) != np.maximum.reduceat(of_post, starts[:-1])
-    ends = np.cumsum([len(s) for s in sketches])
+    mixed = np.minimum.reduceat(of_post, index.starts[:-1]) != np.maximum.reduceat(of_post, index.starts[:-1])
+    places = np.arange(len(sets))
     for query in np.flatnonzero(asks):
-        lists = number[ends[query] - len(sketches[query]):ends[query]]
+        lists = index.of(query)
         lists = lists[mixed[lists]]
         if len(lists) == 0:
             continue
-        spans = starts[lists + 1] - starts[lists]
-        others, overlaps = np.unique(posts[np.repeat(starts[lists] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())],
-                                     return_counts=True)
+        overlaps = index.overlaps(lists)
         # Lists left out hold only this set's own group.
-        near = ((group[others] != group[query]) & (~asks[others] | (others < query))
-                & (overlaps >= least * np.minimum(SKETCH, np.maximum(sizes[others], sizes[query])))
-                & (100 * np.minimum(sizes[others], sizes[query]) >= percent * np.maximum(sizes[others], sizes[query])))
-        for other in others[near][np.argsort(-overlaps[near], kind="stable")]:
+        near = np.flatnonzero(
+            (overlaps > 0) & (group != group[query]) & (~asks | (places < query))
+            & (overlaps >= least * np.minimum(SKETCH, np.maximum(sizes, sizes[query])))
+            & (100 * np.minimum(sizes, sizes[query]) >= percent * np.maximum(sizes, sizes[query])))
+        near = near[np.argsort(-overlaps[near], kind="stable")]
+        for other in near[:COMPARED_SINGLY]:
+            compare(int(query), int(other))
+        near = near[COMPARED_SINGLY:]
+        near = near[group[near] != group[query]]
+        if len(near) > COMPARED_SINGLY:
+            full = full or InvertedLists(sets)
+            if full.entries(full.of(query)) < len(near) * ENTRIES_PER_COMPARISON:
+                shared = full.overlaps(full.of(query))[near]
+                for other in near[100 * shared >= percent * (sizes[query] + sizes[near] - shared)]:
+                    if group[other] != group[query]:
+                        link(int(query), int(other))
+                continue
+        for other in near:
             compare(int(query), int(other))
     return links
 

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from odoflow.llm.sketch_duplicates import run_lengths, sketch_duplicate_groups
+from odoflow.llm import sketch_duplicates
+from odoflow.llm.sketch_duplicates import linked_pairs, run_lengths, similar, sketch_duplicate_groups
 
 SCHEMA = "doc_id long, text string, node string, component long, load int"
 
@@ -75,3 +77,28 @@ def test_similar_short_sets_always_share_a_run():
                 smaller = 2 * union - differing - larger
                 if 0 < smaller <= union:
                     assert any(n <= longest for n in set(run_lengths(percent, larger)) & set(run_lengths(percent, smaller)))
+
+
+def test_many_alike_but_unlinked_sets_are_not_compared_one_by_one(monkeypatch):
+    draw = np.random.default_rng(5)
+    base = draw.integers(0, 1 << 63, 150, dtype=np.uint64)
+    sets = []
+    for changed in draw.integers(5, 40, 200):
+        one = base.copy()
+        one[draw.choice(150, changed, replace=False)] = draw.integers(0, 1 << 63, changed, dtype=np.uint64)
+        sets.append(np.sort(one))
+    compared = []
+    monkeypatch.setattr(sketch_duplicates, "estimated_similarity",
+                        lambda *pair, estimate=sketch_duplicates.estimated_similarity: compared.append(1) or estimate(*pair))
+    links = linked_pairs(sets, np.ones(200, dtype=bool), np.arange(200), 80)
+    assert len(compared) < 200 * 12
+
+    def groups(pairs):
+        group = np.arange(200)
+        for i, j in pairs:
+            group[group == group[i]] = group[j]
+        return [int(np.flatnonzero(group == g)[0]) for g in group]
+
+    assert all(similar(sets[i], sets[j], 80) for i, j in links)
+    assert groups(links) == groups((i, j) for i in range(200) for j in range(i) if similar(sets[i], sets[j], 80))
+    assert 1 < len(set(groups(links))) < 200
