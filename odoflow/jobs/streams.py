@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from odoflow.plans.events import EVENT_COLUMNS
 from odoflow.session import checkpoint_root, fresh_path, output_root, prepare_session
 from odoflow.sources import TableSource
-from odoflow.sinks.parted import PartedTable, day_of
+from odoflow.sinks.parted import PartedTable, day_of, month_of
 from odoflow.streaming import feeds
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -37,7 +37,7 @@ def stream_trip_feed(spark: SparkSession, source_dir: str, sink_dir: str | None
     stream = feeds.read_stream(spark, _table_glob(source_dir, "trips"), feeds.TRIP_SCHEMA, files_per_batch)
     profiles = TableSource(spark, source_dir).profiles
     rows = feeds.feed_rows(spark.createDataFrame([], feeds.TRIP_SCHEMA), profiles)
-    table = PartedTable(spark, sink, rows.schema, day_of("time"))
+    table = PartedTable(spark, sink, rows.schema, month_of("time"))
     feeds.start_rows(
         feeds.distinct_trips_stream(stream, watermark), lambda batch: feeds.feed_rows(batch, profiles),
         table, "trip_id", checkpoint, trigger or AVAILABLE_NOW,

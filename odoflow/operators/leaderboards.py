@@ -91,7 +91,7 @@ def top_users_by_mileage(profiles: DataFrame, trips: DataFrame, limit: int = 5)
     )
 
 
-_FEED_INPUT = ("user_id", "created_at", "actual_distance", "mileage", "start_time", "end_time")
+FEED_INPUT = ("user_id", "created_at", "actual_distance", "mileage", "start_time", "end_time")
 
 
 def feed_rows(trips: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -121,12 +121,12 @@ def latest_trips(trips: DataFrame, limit: int = 20) -> DataFrame:
     beyond it, copies are removed first and every task sorts its own newest rows.
     """
     if limit > 1_000:
-        t = distinct_trips(trips, *_FEED_INPUT)
+        t = distinct_trips(trips, *FEED_INPUT)
         return t.orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(limit)
     newest = Window.orderBy(F.col("created_at").desc(), F.col("id").asc())
-    ranked = trips.select("id", *_FEED_INPUT, *(c for c in (NORMALIZED_MARKER,) if c in trips.columns))
+    ranked = trips.select("id", *FEED_INPUT, *(c for c in (NORMALIZED_MARKER,) if c in trips.columns))
     ranked = ranked.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") <= limit)
-    t = distinct_trips(ranked, *_FEED_INPUT)
+    t = distinct_trips(ranked, *FEED_INPUT)
     return t.orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(limit)
 
 

@@ -7,13 +7,13 @@ de-duplication state is bounded and rows later than the watermark may be
 dropped. Progress and state live in the checkpoint, so a stopped query
 resumes without loss or duplicates.
 
-All sinks are tables laid out by day. Aggregated views run in update mode: a
-micro-batch brings the new counts of the buckets it changed, and only their
-days are rewritten. Row feeds are de-duplicated in the stream and joined to
+All sinks are tables laid out by time. Aggregated views lie in days and run in
+update mode: a micro-batch brings the new counts of the buckets it changed, and
+only their days are rewritten. Row feeds are de-duplicated in the stream and joined to
 their static lookups inside ``foreachBatch``, where each micro-batch is a batch
 DataFrame, so AQE picks broadcast or shuffle joins and splits a hot owner's
-partitions; rows are added to the days they belong to, after a look at the ids
-already stored there. Each batch becomes visible in one step and counts once.
+partitions; rows are added to the months they belong to, after a look at the ids
+already stored there. Years of history thus make some dozens of files, not one a day. Each batch becomes visible in one step and counts once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from odoflow.operators.leaderboards import feed_rows
+from odoflow.operators.leaderboards import FEED_INPUT, feed_rows
 from odoflow.operators.signals import timeline_bucket
 from odoflow.plans.events import EVENT_COLUMNS, enrich_events, event_family, event_kind, parse_events, parse_metadata
 from odoflow.sinks.parted import PartedTable, replace_rows
@@ -47,8 +47,8 @@ def _distinct_ids(stream: DataFrame, ts: str, watermark: str | None) -> DataFram
 
 
 def distinct_trips_stream(trip_stream: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Each distinct arriving trip once, however often it is re-sent."""
-    return _distinct_ids(trip_stream, "created_at", watermark)
+    """The feed's columns of each distinct arriving trip once, however often it is re-sent."""
+    return _distinct_ids(trip_stream.select("id", *FEED_INPUT), "created_at", watermark)
 
 
 def trip_feed(trip_stream: DataFrame, profiles: DataFrame, watermark: str | None = None) -> DataFrame:

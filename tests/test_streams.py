@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -92,3 +93,12 @@ def test_daily_timeline_and_watermark_bound(spark, sf0001, arriving, scratch_dir
     full = spark.read.parquet(f"{sf0001}/trips.parquet").select("id").distinct().count()
     total = bounded.agg(F.sum("trips")).first()[0]
     assert 0 < total <= full
+
+
+@pytest.mark.parametrize("job,table,time", [
+    (streams.stream_trip_feed, "trips", "created_at"),
+])
+def test_row_feeds_make_one_folder_a_month(spark, arriving, scratch_dir, job, table, time):
+    job(spark, arriving, f"{scratch_dir}/sink", f"{scratch_dir}/ck")
+    months = spark.read.parquet(*glob.glob(f"{arriving}/{table}.parquet.*")).select(F.trunc(time, "month")).distinct().count()
+    assert len(glob.glob(f"{scratch_dir}/sink/data/*/_part=*")) == months
