@@ -9,7 +9,6 @@ Passing the same ``sink_dir`` and ``checkpoint_dir`` again resumes the query;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from odoflow.plans.events import EVENT_COLUMNS
 from odoflow.session import checkpoint_root, fresh_path, output_root, prepare_session
@@ -79,7 +78,7 @@ def stream_upgrade_events_ingest(spark: SparkSession, source_dir: str, sink_dir:
     stream = feeds.read_stream(spark, _table_glob(source_dir, "upgrade_intent_log"), feeds.LOG_SCHEMA,
                                files_per_batch)
     no_events = feeds.enriched_events(spark.createDataFrame([], feeds.LOG_SCHEMA), src.profiles, src.auth_users)
-    table = PartedTable(spark, sink, no_events.schema, F.col("event_date"))
+    table = PartedTable(spark, sink, no_events.schema, month_of("event_date"))
     feeds.start_rows(
         feeds.distinct_log_stream(stream, watermark),
         lambda batch: feeds.enriched_events(batch, src.profiles, src.auth_users),

@@ -97,6 +97,7 @@ def test_daily_timeline_and_watermark_bound(spark, sf0001, arriving, scratch_dir
 
 @pytest.mark.parametrize("job,table,time", [
     (streams.stream_trip_feed, "trips", "created_at"),
+    (streams.stream_upgrade_events_ingest, "upgrade_intent_log", "timestamp"),
 ])
 def test_row_feeds_make_one_folder_a_month(spark, arriving, scratch_dir, job, table, time):
     job(spark, arriving, f"{scratch_dir}/sink", f"{scratch_dir}/ck")
